@@ -4,7 +4,9 @@ Each job reads and rewrites only the partitions that a delivery touches. Running
 stop or with the same delivery, leaves the same table.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isohyet.operators import merging
@@ -12,8 +14,29 @@ from isohyet.operators.features import feature_table
 from isohyet.operators.station_days import pivot_elements, to_station_days
 from isohyet.schemas import DAY_KEY, MONTH, READING_KEY, STATIONS
 from isohyet.session import checkpointed
+from isohyet.sources import filesystem, text_files
 from isohyet.sources.parquet import KeyedTable, write_table
-from isohyet.sources.tables import table_path
+from isohyet.sources.tables import read_table, table_path
+
+
+def apply_delivery(
+    spark: SparkSession, years: Iterable[int], landing: str, output: str, name: str = "delivery"
+) -> DataFrame:
+    """Merge landed files into the stored stations, archive and features; return the new features.
+
+    The station file is optional. Stations in it are refreshed too, as they may have moved.
+    """
+    filesystem.require(spark, table_path(output, "features"), "stored feature table")
+    files = text_files.find_yearly_files(spark, landing, years)
+    delivery = checkpointed(text_files.read_observation_files(spark, files.values()))
+    station_file, relisted = f"{landing}/{text_files.STATION_FILE}", None
+    if filesystem.exists(spark, station_file):
+        merge_station_file(text_files.read_station_lines(spark, station_file), output)
+        relisted = text_files.read_station_file(spark, station_file)
+    merge_delivery(delivery, output, name)
+    archive = read_table(spark, output, "observations")
+    stations = _stations_table(spark, output).read()
+    return refresh_features(archive, delivery, stations, output, relisted)
 
 
 def store_archive(observations: DataFrame, output: str) -> DataFrame:
@@ -47,15 +70,23 @@ def _quarantine(observations: DataFrame, output: str, name: str) -> None:
     write_table(merging.unkeyed_readings(observations), f"{output}/quarantine/source={name}")
 
 
+def store_stations(stations: DataFrame, output: str) -> DataFrame:
+    return _stations_table(stations.sparkSession, output).overwrite(stations)
+
+
 def merge_station_file(lines: DataFrame, output: str) -> DataFrame:
     """Upsert the lines of a station file into the stored register, and return it with actions."""
-    table = KeyedTable(lines.sparkSession, table_path(output, "stations"), STATIONS, ["station_id"])
+    table = _stations_table(lines.sparkSession, output)
     merged = merging.merge_stations(table.read(), lines)
     merged = write_table(merged, table_path(output, "station_changes"))
     table.rewrite(merged.drop("action"))
     return merged
 
 
+def _stations_table(spark: SparkSession, output: str) -> KeyedTable:
+    return KeyedTable(spark, table_path(output, "stations"), STATIONS, ["station_id"])
+
+
 def store_features(archive: DataFrame, stations: DataFrame, output: str) -> DataFrame:
     """Build and store the feature table of a whole archive, by year."""
     features = _by_year(feature_table(to_station_days(merging.keyed_readings(archive), stations)))
@@ -63,17 +94,22 @@ def store_features(archive: DataFrame, stations: DataFrame, output: str) -> Data
 
 
 def refresh_features(
-    archive: DataFrame, delivery: DataFrame, stations: DataFrame, output: str
+    archive: DataFrame,
+    delivery: DataFrame,
+    stations: DataFrame,
+    output: str,
+    relisted: DataFrame | None = None,
 ) -> DataFrame:
     """Bring the stored feature table up to date, and return the rows inserted or updated.
 
-    Features are recomputed for the delivered stations only. It makes no difference whether
-    ``archive`` already contains the delivery.
+    Features are recomputed only for the stations that have delivered readings or are ``relisted``.
+    It makes no difference whether ``archive`` already contains the delivery.
     """
     delivered_days = checkpointed(pivot_elements(merging.keyed_readings(delivery)))
-    touched = write_table(
-        delivered_days.select("station_id").distinct(), table_path(output, "refreshed_stations")
-    )
+    ids = delivered_days.select("station_id")
+    if relisted is not None:
+        ids = ids.union(relisted.select("station_id"))
+    touched = write_table(ids.distinct(), table_path(output, "refreshed_stations"))
     series = merging.delivered_series(archive, delivered_days, touched)
     fresh = feature_table(to_station_days(series, stations))
     table = _features_table(_by_year(fresh), output)

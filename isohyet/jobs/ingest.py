@@ -46,7 +46,7 @@ def ingest(spark: SparkSession, years: Iterable[int], landing: str, output: str)
     is dropped. Landed files are left alone, so after a stop the same call completes all tables.
     """
     stations = read_station_file(spark, f"{landing}/{STATION_FILE}")
-    files = _landed_files(spark, landing, years)
+    files = find_yearly_files(spark, landing, years)
     stations = write_table(stations, table_path(output, "stations"))
     readings = _enriched(read_observation_files(spark, files.values()), stations)
     stored = write_table(readings, table_path(output, "observations"), MONTH)
@@ -67,7 +67,7 @@ def ingest_incrementally(
     ledger_path = f"{output}/ingested_files.json"
     ledger = {int(year): seen for year, seen in filesystem.read_json(spark, ledger_path).items()}
     unfinished = [year for year, seen in ledger.items() if seen is None]
-    files = _landed_files(spark, landing, {*years, *unfinished})
+    files = find_yearly_files(spark, landing, {*years, *unfinished})
     versions = {year: filesystem.fingerprint(spark, path) for year, path in files.items()}
     due = {year: files[year] for year in files if force or ledger.get(year) != versions[year]}
     log.info("taking in %s, skipping %s", sorted(due), sorted(files.keys() - due.keys()))
@@ -86,16 +86,6 @@ def ingest_incrementally(
     return summary.read()
 
 
-def _landed_files(spark: SparkSession, landing: str, years: Iterable[int]) -> dict[int, str]:
-    years = sorted(years)
-    files = find_yearly_files(spark, landing, years)
-    if not files:
-        raise FileNotFoundError(f"no file of readings for any of {years} in {landing}")
-    if missing := [year for year in years if year not in files]:
-        log.warning("skipping years without a file: %s", missing)
-    return files
-
-
 def _enriched(observations: DataFrame, stations: DataFrame) -> DataFrame:
     return enrich(stamp_ingestion(clean_readings(observations)), stations)
 

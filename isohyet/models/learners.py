@@ -27,6 +27,8 @@ from isohyet.operators.scaling import SCALED_VECTOR
 from isohyet.session import checkpointed, concurrently
 
 MAX_ROWS_PER_TASK = 500_000
+# Gains below this are rounding noise. Splitting on them would cost a pass and change nothing.
+NOISE_GAIN = 1e-9
 
 
 def training_tasks(rows: int, rows_for_one_task: int) -> int:
@@ -83,12 +85,12 @@ class BoostedTrees:
     """
 
     name: ClassVar[str] = "boosted"
-    rows_for_one_task: ClassVar[int] = 20_000
+    rows_for_one_task: ClassVar[int] = 50_000
 
     rounds: int = 100
     depth: int = 5
     learning_rate: float = 0.1
-    bins: int = 256
+    bins: int = 128
     seed: int = SEED
 
     def fit(self, rows: DataFrame, sizes: ClassSizes) -> list[Model]:
@@ -110,6 +112,8 @@ class BoostedTrees:
                 maxDepth=self.depth,
                 stepSize=self.learning_rate,
                 maxBins=self.bins,
+                minInfoGain=NOISE_GAIN,
+                checkpointInterval=5,
                 seed=self.seed,
             )
             return _only_probability(booster.fit(remaining), f"_link_{position}")

@@ -12,15 +12,28 @@ from isohyet.functions.readings import UNIT_DIVISORS, converted_value, passed_qu
 from isohyet.operators.joins import join_stations
 
 
+def has_text_dates(observations: DataFrame) -> bool:
+    return dict(observations.dtypes)["date"] == "string"
+
+
 def parse_dates(observations: DataFrame) -> DataFrame:
     """Turn a text ``date`` into a date, null if it is invalid, and add ``year`` and ``month``."""
-    if dict(observations.dtypes)["date"] == "string":
+    if has_text_dates(observations):
         observations = observations.withColumn("date", parse_day(F.col("date")))
     elif {"year", "month"} <= set(observations.columns):
         return observations
     return observations.withColumns({"year": F.year("date"), "month": F.month("date")})
 
 
+def keep_dated(observations: DataFrame) -> DataFrame:
+    """``parse_dates`` for only the rows that have a station and a valid date."""
+    if has_text_dates(observations):
+        # Spark would copy the parser into the filter. Behind a generator it runs once per row.
+        parsed_once = F.explode(F.array(parse_day(F.col("date"))))
+        observations = observations.withColumn("date", parsed_once)
+    return parse_dates(observations).where("station_id IS NOT NULL AND date IS NOT NULL")
+
+
 def convert_units(
     observations: DataFrame, divisors: Mapping[str, float] = UNIT_DIVISORS
 ) -> DataFrame:

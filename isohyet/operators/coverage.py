@@ -77,7 +77,7 @@ def volume_overview(spans: DataFrame) -> DataFrame:
 
 def station_gaps(readings: DataFrame) -> DataFrame:
     """Each run of unreported days that lies between two reported days of a station."""
-    days = readings.select(*DAY_KEY).distinct().dropna()
+    days = readings.where(F.col("station_id").isNotNull()).select(*DAY_KEY).distinct()
     previous = F.lag("date").over(Window.partitionBy("station_id").orderBy("date"))
     return days.select(
         "station_id",

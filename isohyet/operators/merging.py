@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.functions.parsing import parse_day
-from isohyet.operators.cleaning import parse_dates
+from isohyet.operators.cleaning import has_text_dates, keep_dated, parse_dates
 from isohyet.operators.joins import join_stations
 from isohyet.operators.quality import deduplicate
 from isohyet.operators.station_days import pivot_elements
@@ -18,13 +18,13 @@ def _action(is_new: Column, differs: Column) -> Column:
 
 def keyed_readings(observations: DataFrame) -> DataFrame:
     """The readings that can be merged: those with a station, valid date, element and value."""
-    return parse_dates(observations).dropna(subset=[*READING_KEY, "value"])
+    return keep_dated(observations).where("element IS NOT NULL AND value IS NOT NULL")
 
 
 def unkeyed_readings(observations: DataFrame) -> DataFrame:
     """All other readings, as they were sent, with the first unusable field as ``reason``."""
     fields = {name: F.col(name) for name in (*READING_KEY, "value")}
-    if dict(observations.dtypes)["date"] == "string":
+    if has_text_dates(observations):
         fields["date"] = parse_day(F.col("date"))
     reason = F.coalesce(*(F.when(field.isNull(), name) for name, field in fields.items()))
     return observations.withColumn("reason", reason).where(F.col("reason").isNotNull())
@@ -80,7 +80,7 @@ def delivered_series(
     archive: DataFrame, delivered_days: DataFrame, touched: DataFrame
 ) -> DataFrame:
     """The whole daily series of the ``touched`` stations, delivered values taking precedence."""
-    archived_days = pivot_elements(join_stations(keyed_readings(archive), touched, "left_semi"))
+    archived_days = pivot_elements(keyed_readings(join_stations(archive, touched, "left_semi")))
     old = archived_days.withColumnsRenamed({name: f"old_{name}" for name in MEASURES})
     return delivered_days.join(old, list(DAY_KEY), "full").select(
         *DAY_KEY, *(F.coalesce(name, f"old_{name}").alias(name) for name in MEASURES)

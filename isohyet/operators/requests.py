@@ -32,12 +32,13 @@ def validate_requests(requests: DataFrame) -> DataFrame:
 
 def align_features(requests: DataFrame, names: Sequence[str] = FEATURES) -> DataFrame:
     """Turn the ``features`` map into an array in model order, and count the gaps filled with 0."""
-    sent = F.array(*(nan_to_null(F.try_element_at("features", F.lit(name))) for name in names))
-    return requests.withColumn("features", sent).withColumns(
-        {
-            "features": F.transform("features", lambda value: F.coalesce(value, F.lit(0.0))),
-            "filled_count": len(names) - F.size(F.array_compact("features")),
-        }
+    usable = F.map_filter(
+        "features", lambda name, value: name.isin(*names) & nan_to_null(value).isNotNull()
+    )
+    values = (F.zeroifnull(F.col("features")[name]) for name in names)
+    filled = len(names) - F.zeroifnull(F.array_size(F.map_keys("features")))
+    return requests.withColumn("features", usable).withColumns(
+        {"features": F.array(*values), "filled_count": filled}
     )
 
 

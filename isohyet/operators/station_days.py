@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.functions.numeric import nan_to_null
-from isohyet.operators.cleaning import convert_units, parse_dates
+from isohyet.operators.cleaning import convert_units, keep_dated
 from isohyet.schemas import COORDINATES, DAY_KEY, MEASURES
 
 
@@ -14,7 +14,7 @@ def pivot_elements(readings: DataFrame, *carried: str) -> DataFrame:
     The lowest value wins, so row order and repeats do not matter, and a station that re-sends its
     days is reduced before the shuffle. ``carried`` columns are kept in the same way.
     """
-    dated = parse_dates(readings)
+    dated = keep_dated(readings)
     if "value_converted" not in dated.columns:
         dated = convert_units(dated)
     lowest = [
@@ -22,7 +22,7 @@ def pivot_elements(readings: DataFrame, *carried: str) -> DataFrame:
         for measure in MEASURES
     ]
     kept = [F.min(name).alias(name) for name in carried]
-    return dated.dropna(subset=DAY_KEY).groupBy(*DAY_KEY).agg(*kept, *lowest)
+    return dated.groupBy(*DAY_KEY).agg(*kept, *lowest)
 
 
 def to_station_days(table: DataFrame, stations: DataFrame | None = None) -> DataFrame:
@@ -36,7 +36,7 @@ def to_station_days(table: DataFrame, stations: DataFrame | None = None) -> Data
     if "element" in table.columns:
         days = pivot_elements(table, *(COORDINATES if stations is None else ()))
     else:
-        days = parse_dates(table).withColumnsRenamed({name.upper(): name for name in MEASURES})
+        days = keep_dated(table).withColumnsRenamed({name.upper(): name for name in MEASURES})
     if stations is not None:
         positions = stations.select("station_id", *COORDINATES)
         days = days.drop(*COORDINATES).join(positions, "station_id", "left")

@@ -68,6 +68,10 @@ QUALITY_PASS_RATE = f"""
 SELECT quality_passed, count(*) AS row_count, 100 * count(*) / sum(count(*)) OVER () AS percentage
 FROM {READINGS} GROUP BY quality_passed"""
 
+TOP_QUALITY_FAILURES = f"""
+SELECT {rank("count(*)", "element", "qflag")} AS rank, element, qflag, count(*) AS row_count
+FROM observations WHERE qflag <> '' GROUP BY element, qflag QUALIFY rank <= 10"""
+
 
 def monthly_summary(readings: str) -> str:
     return f"""

@@ -12,7 +12,7 @@ from isohyet.schemas import MONTH
 from isohyet.sources import text_files
 from isohyet.sources.filesystem import scratch_folder
 from isohyet.sources.parquet import write_table
-from isohyet.sources.tables import read_rain_grid, read_table, table_path
+from isohyet.sources.tables import read_rain_grid, read_table
 
 log = logging.getLogger(__name__)
 
@@ -98,7 +98,7 @@ def merge_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_station_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the delivered station file into a stored copy of the register."""
     output = scratch_folder(spark, "register")
-    write_table(read_table(spark, data_dir, "stations"), table_path(output, "stations"))
+    delivery.store_stations(read_table(spark, data_dir, "stations"), output)
     return delivery.merge_station_file(read_table(spark, data_dir, "station_lines"), output)
 
 

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from isohyet.models.scoring import outcomes
-from isohyet.operators.events import SPELL_EVENTS, exact_thresholds
 from isohyet.plans import inputs
 from isohyet.schemas import MONTH
 from isohyet.sources.filesystem import scratch_folder
 from isohyet.sources.tables import read_station_days, read_table, stream_table
 from isohyet.sources.text_files import parse_observation_lines, parse_station_lines
-from isohyet.streaming.alerts import start_spell_alerts
+from isohyet.streaming.alerts import fixed_thresholds, start_spell_alerts
 from isohyet.streaming.readings import start_ingest, start_monthly_summary, start_station_days
 from isohyet.streaming.scoring import start_scoring
 from isohyet.streaming.sinks import wait_for
@@ -39,9 +38,10 @@ def stream_station_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_spell_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise and extend heatwave and cold-spell alerts, with thresholds fixed beforehand."""
-    thresholds = exact_thresholds(read_station_days(spark, data_dir), SPELL_EVENTS)
+    output = scratch_folder(spark, "stream")
+    thresholds = fixed_thresholds(read_station_days(spark, data_dir), output)
     days = stream_table(spark, data_dir, "station_days")
-    [alerts] = wait_for(start_spell_alerts(days, thresholds, scratch_folder(spark, "stream")))
+    [alerts] = wait_for(start_spell_alerts(days, thresholds, output))
     return alerts.drop("bucket")
 
 

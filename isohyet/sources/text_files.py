@@ -5,6 +5,7 @@ folder ``file_year=2024`` of parts. Gzip cannot be split, so large years should
 parts.
 """
 
+import logging
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,8 @@ from isohyet import schemas
 from isohyet.functions.parsing import parse_decimal, parse_integer
 from isohyet.sources import filesystem
 
+log = logging.getLogger(__name__)
+
 STATION_FILE = "stations.txt"
 
 # The fields of a station line: first character, counted from 1, and length.
@@ -91,12 +94,19 @@ def read_station_file(spark: SparkSession, path: str) -> DataFrame:
 
 
 def find_yearly_files(spark: SparkSession, folder: str, years: Iterable[int]) -> dict[int, str]:
-    """The landed file of each year that has one. An unpacked file wins over its archive."""
-    found = {}
+    """The landed file of each year, an unpacked one before its archive.
+
+    A year without a file is skipped, but it is an error if there is none at all.
+    """
+    years, found = sorted(years), {}
     for year in years:
-        paths = filesystem.matching(spark, f"{folder}/{{{year}.csv,{year}.csv.gz,file_year={year}}}")
-        if paths:
+        names = f"{year}.csv,{year}.csv.gz,file_year={year}"
+        if paths := filesystem.matching(spark, f"{folder}/{{{names}}}"):
             found[year] = paths[0]
+        else:
+            log.warning("skipping %d, which has no file in %s", year, folder)
+    if not found:
+        raise FileNotFoundError(f"no file of readings for any of {years} in {folder}")
     return found
 
 

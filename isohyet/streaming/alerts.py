@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isohyet.operators.events import SPELL_DAYS, Thresholds, extreme_days, spells
+from isohyet.operators.events import (
+    SPELL_DAYS,
+    SPELL_EVENTS,
+    Thresholds,
+    exact_thresholds,
+    extreme_days,
+    spells,
+)
+from isohyet.sources import filesystem
 from isohyet.sources.parquet import KeyedTable
 from isohyet.sources.tables import table_path
 from isohyet.streaming.sinks import LiveTable, merge_into_table
@@ -12,6 +20,16 @@ SERIES = ("station_id", "event")
 BUCKETS = 16
 
 
+def fixed_thresholds(history: DataFrame, output: str) -> Thresholds:
+    """The heat and cold thresholds of ``history``, computed once and reused by every restart."""
+    spark, path = history.sparkSession, f"{output}/spell_thresholds.json"
+    thresholds = filesystem.read_json(spark, path)
+    if not thresholds:
+        thresholds = exact_thresholds(history, SPELL_EVENTS)
+        filesystem.write_json(spark, path, thresholds)
+    return thresholds
+
+
 def start_spell_alerts(
     days: DataFrame,
     thresholds: Thresholds,
