@@ -88,8 +88,8 @@ def _stations_table(spark: SparkSession, output: str) -> KeyedTable:
 
 
 def store_features(archive: DataFrame, stations: DataFrame, output: str) -> DataFrame:
-    """Build and store the feature table of a whole archive, by year."""
-    features = _by_year(feature_table(to_station_days(merging.keyed_readings(archive), stations)))
+    """Build and store the feature table of a whole archive, by year and month."""
+    features = _with_year(feature_table(to_station_days(merging.keyed_readings(archive), stations)))
     return _features_table(features, output).overwrite(features)
 
 
@@ -112,18 +112,18 @@ def refresh_features(
     touched = write_table(ids.distinct(), table_path(output, "refreshed_stations"))
     series = merging.delivered_series(archive, delivered_days, touched)
     fresh = feature_table(to_station_days(series, stations))
-    table = _features_table(_by_year(fresh), output)
+    table = _features_table(_with_year(fresh), output)
     stored = table.read().join(touched, "station_id", "left_semi")
     changes = merging.feature_changes(stored, fresh)
     changes = write_table(changes, table_path(output, "feature_changes"))
-    table.upsert(_by_year(changes))
+    table.upsert(_with_year(changes))
     return changes
 
 
-def _by_year(features: DataFrame) -> DataFrame:
+def _with_year(features: DataFrame) -> DataFrame:
     return features.withColumn("year", F.year("date"))
 
 
 def _features_table(features: DataFrame, output: str) -> KeyedTable:
     path = table_path(output, "features")
-    return KeyedTable(features.sparkSession, path, features.schema, DAY_KEY, ["year"])
+    return KeyedTable(features.sparkSession, path, features.schema, DAY_KEY, MONTH)

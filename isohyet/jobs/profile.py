@@ -14,8 +14,7 @@ from isohyet.functions.readings import (
     temperature_outside,
 )
 from isohyet.operators import area, climate, coverage, quality, volume
-from isohyet.operators.cleaning import clean_readings, enrich, preview_rows, stamp_ingestion
-from isohyet.operators.joins import join_stations
+from isohyet.operators.cleaning import clean_readings, stamp_ingestion
 from isohyet.operators.tallies import count_rows, side_by_side, tally
 from isohyet.schemas import COORDINATES, MONTH, READING_KEY
 from isohyet.sources import filesystem
@@ -36,7 +35,8 @@ def profile_archive(spark: SparkSession, data_dir: str, output: str) -> DataFram
     scans = {
         "value_counts": tally(readings, *VALUE_KEY),
         "station_records": coverage.station_records(readings),
-        "column_profile": quality.column_profile(enrich(_stamped(readings), stations)),
+        "column_profile": quality.enriched_column_profile(_stamped(readings), stations),
+        "station_column_profile": quality.column_profile(stations),
         "observation_preview": observations.limit(5),
         "station_preview": stations.limit(5),
     }
@@ -70,15 +70,12 @@ def profile_area(
     members = area.area_stations(stations, box)
     names = _country_names(spark, data_dir)
 
-    local = area.area_readings(readings, members)
-    own_columns = _stamped(readings).drop(*stations.columns[1:])
-    enriched = join_stations(own_columns, members.select(*stations.columns), "inner")
-    shown = enriched.select(*READING_KEY, "value_converted", "name", *COORDINATES)
+    listed = members.select(*stations.columns)
+    spans = coverage.station_spans(readings, "element").join(listed, "station_id", "left_semi")
     scans = {
-        "value_counts": tally(local, "region", *VALUE_KEY),
-        "station_elements": coverage.station_spans(local, "element"),
-        "column_profile": quality.column_profile(enriched),
-        "observation_preview": preview_rows(shown, 10),
+        "value_counts": tally(area.area_readings(readings, members), "region", *VALUE_KEY),
+        "station_elements": spans,
+        "column_profile": quality.enriched_column_profile(_stamped(readings), listed, "inner"),
         "stations": area.attach_country_name(members, names),
     }
     stored = save_tables(spark, output, scans)
@@ -92,6 +89,7 @@ def profile_area(
     )
     reports = _value_reports(values) | {
         "headline": headline,
+        "observation_preview": _area_preview(readings, members, spans),
         "regions": area.region_distribution(spans, members),
         "top_countries_by_observations": area.top_countries_by_observations(spans, members, names),
         "top_countries_by_stations": area.top_countries_by_stations(members, names),
@@ -103,6 +101,15 @@ def profile_area(
     return save_tables(spark, output, reports)["headline"]
 
 
+def _area_preview(
+    readings: DataFrame, members: DataFrame, spans: DataFrame, count: int = 10
+) -> DataFrame:
+    """Any readings of the area with name and position. That many reporting stations hold enough."""
+    places = members.join(spans, "station_id", "left_semi").select("station_id", "name", *COORDINATES)
+    shown = readings.select(*READING_KEY, "value_converted")
+    return shown.join(F.broadcast(places.limit(count)), "station_id").limit(count)
+
+
 def _stamped(readings: DataFrame) -> DataFrame:
     return readings if "ingestion_timestamp" in readings.columns else stamp_ingestion(readings)
 

@@ -64,6 +64,7 @@ def confusion_matrix(cases: DataFrame) -> DataFrame:
     """Cases per true and predicted class, with zeros in the cells that never occur."""
     counts = outcome_counts(cases)
     classes = F.array_union(F.collect_set("label"), F.collect_set("prediction"))
+    # Reading row_count here too lets Spark share one scan and shuffle between cells and counts.
     cells = (
         counts.where(F.col("row_count") > 0)
         .groupBy("model_name")
@@ -126,7 +127,8 @@ def roc_steps(cases: DataFrame) -> DataFrame:
         "model_name", "label", F.posexplode("probability").alias("class_index", "score")
     )
     # Running totals rise along their order, and the curve starts at the highest score.
-    falling = with_quantile_buckets(scores.withColumn("falling", 0.0 - F.col("score")), "falling")
+    scores = scores.withColumn("falling", 0.0 - F.col("score")).where("falling IS NOT NULL")
+    falling = with_quantile_buckets(scores, "falling")
     is_positive = F.col("label") == F.col("class_index")
     steps = falling.groupBy("model_name", "class_index", BUCKET, "falling").agg(
         F.count_if(is_positive).alias("positives"), F.count_if(~is_positive).alias("negatives")

@@ -1,5 +1,7 @@
 """Defects of the archive: repeats, gaps in columns, failed checks and impossible values."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -77,18 +79,36 @@ def temperature_outliers(
 
 def column_profile(table: DataFrame) -> DataFrame:
     """Per column: its type, its nulls and whether its name suggests personal data. One scan."""
-    counts = table.agg(
-        F.count("*").alias("rows"), F.array(*map(F.count, table.columns)).alias("filled")
+    return _describe_columns(table, table.dtypes, list(map(F.count, table.columns)))
+
+
+def enriched_column_profile(readings: DataFrame, stations: DataFrame, how: str = "left") -> DataFrame:
+    """``column_profile`` of readings joined to stations, which joins only counts per station."""
+    details = stations.drop("station_id")
+    readings = readings.drop(*details.columns)
+    per_station = readings.groupBy("station_id").agg(
+        F.count("*").alias("row_count"),
+        *(F.count(name).alias(f"{name}_count") for name in readings.columns),
     )
-    names, types = zip(*table.dtypes)
+    joined = per_station.join(stations, "station_id", how)
+    filled = [F.zeroifnull(F.sum(f"{name}_count")) for name in readings.columns]
+    filled += [count_rows(joined, F.col(name).isNotNull()) for name in details.columns]
+    return _describe_columns(joined, readings.dtypes + details.dtypes, filled)
+
+
+def _describe_columns(
+    rows: DataFrame, columns: Sequence[tuple[str, str]], filled: Sequence[Column]
+) -> DataFrame:
+    """A profile from the names and types of columns, and aggregates that count their values."""
+    counts = rows.agg(count_rows(rows).alias("rows"), F.array(*filled).alias("filled"))
+    name, data_type = (F.lit(list(texts))[F.col("index")] for texts in zip(*columns))
     nulls = F.col("rows") - F.col("filled")
-    column_name = F.lit(list(names))[F.col("index")]
     return counts.select("rows", F.posexplode("filled").alias("index", "filled")).select(
-        column_name.alias("column_name"),
-        F.lit(list(types))[F.col("index")].alias("data_type"),
+        name.alias("column_name"),
+        data_type.alias("data_type"),
         nulls.alias("null_count"),
         F.zeroifnull(percentage(nulls, F.col("rows"))).alias("null_percentage"),
-        F.lower(column_name).rlike("|".join(SENSITIVE_WORDS)).alias("sensitive_name"),
+        F.lower(name).rlike("|".join(SENSITIVE_WORDS)).alias("sensitive_name"),
     )
 
 

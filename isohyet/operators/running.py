@@ -69,8 +69,9 @@ def running_totals(
         name: F.col(f"_{name}_before") + F.sum(amount).over(within)
         for name, amount in amounts.items()
     }
+    # The join's shuffle is the one that the window needs, so a broadcast would save nothing.
     return (
-        bucketed.join(offsets, [*group, BUCKET])
+        bucketed.join(offsets.hint("shuffle_hash"), [*group, BUCKET])
         .withColumns(totals)
         .drop(BUCKET, *(f"_{name}_before" for name in amounts))
     )

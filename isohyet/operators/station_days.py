@@ -25,6 +25,13 @@ def pivot_elements(readings: DataFrame, *carried: str) -> DataFrame:
     return dated.groupBy(*DAY_KEY).agg(*kept, *lowest)
 
 
+def with_positions(days: DataFrame, stations: DataFrame) -> DataFrame:
+    """Station-days with the register's coordinates, which are null for unlisted stations."""
+    positions = stations.select("station_id", *COORDINATES)
+    placed = days.select(*DAY_KEY, *MEASURES).join(positions, "station_id", "left")
+    return placed.select(*DAY_KEY, *COORDINATES, *MEASURES)
+
+
 def to_station_days(table: DataFrame, stations: DataFrame | None = None) -> DataFrame:
     """Bring long or wide input into the standard wide form, with null for NaN.
 
@@ -38,7 +45,6 @@ def to_station_days(table: DataFrame, stations: DataFrame | None = None) -> Data
     else:
         days = keep_dated(table).withColumnsRenamed({name.upper(): name for name in MEASURES})
     if stations is not None:
-        positions = stations.select("station_id", *COORDINATES)
-        days = days.drop(*COORDINATES).join(positions, "station_id", "left")
+        days = with_positions(days, stations)
     numbers = [nan_to_null(name).alias(name) for name in (*COORDINATES, *MEASURES)]
     return days.select("station_id", F.col("date").cast("date"), *numbers)

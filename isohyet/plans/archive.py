@@ -83,7 +83,8 @@ def temperature_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, nulls and sensitive-looking names of the columns of the enriched table."""
-    return quality.column_profile(cleaning.stamp_ingestion(enrich_with_stations(spark, data_dir)))
+    readings = cleaning.stamp_ingestion(inputs.readings(spark, data_dir))
+    return quality.enriched_column_profile(readings, read_table(spark, data_dir, "stations"))
 
 
 def quality_pass_rate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from isohyet.jobs.labelling import label_archive, label_series, store_area_days
-from isohyet.operators import events, features, rain_grid
+from isohyet.operators import events, features, rain_grid, station_days
 from isohyet.operators.events import FLAGS, LabelRules
 from isohyet.operators.features import Frame
-from isohyet.operators.station_days import to_station_days
 from isohyet.schemas import ANOMALY_FEATURES, DAY_KEY
 from isohyet.session import small_frame
 from isohyet.sources.filesystem import scratch_folder
@@ -30,13 +29,13 @@ def _stored_labels(spark: SparkSession, data_dir: str, rules: LabelRules) -> Dat
 
 def pivot_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive as one row per station and day, with position, temperatures and rain."""
-    stations = read_table(spark, data_dir, "stations")
-    return to_station_days(read_table(spark, data_dir, "observations"), stations)
+    days = station_days.pivot_elements(read_table(spark, data_dir, "observations"))
+    return station_days.with_positions(days, read_table(spark, data_dir, "stations"))
 
 
 def standardize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide input in the standard form that features are built from."""
-    return to_station_days(read_table(spark, data_dir, "station_days"))
+    return station_days.to_station_days(read_table(spark, data_dir, "station_days"))
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,17 +44,22 @@ def pivoted(readings: str) -> str:
 
 def station_days(readings: str) -> str:
     return f"""
-    SELECT station_id, date, {known("latitude")} AS latitude,
-      {known("longitude")} AS longitude, tmax, tmin, prcp
+    SELECT station_id, date, latitude, longitude, tmax, tmin, prcp
     FROM ({pivoted(readings)}) LEFT JOIN stations USING (station_id)"""
 
 
+def _without_nan(days: str) -> str:
+    names = ("latitude", "longitude", "tmax", "tmin", "prcp")
+    numbers = ", ".join(f"{known(name)} AS {name}" for name in names)
+    return f"SELECT station_id, date, {numbers} FROM ({days})"
+
+
 def features(days: str, frame: str = _PRIOR_ROWS) -> str:
     return f"""
     SELECT *, {_rolling(frame)}, {_ROW_LAGS},
       round(tmax - avg(tmax) {_over(frame, 30)}, 6) AS tmax_anomaly,
       round(tmin - avg(tmin) {_over(frame, 30)}, 6) AS tmin_anomaly, {_CALENDAR}
-    FROM ({days})"""
+    FROM ({_without_nan(days)})"""
 
 
 def _thresholds(table: str) -> str:
@@ -78,10 +83,7 @@ def _flagged(table: str) -> str:
 
 PIVOT_ELEMENTS = station_days(READINGS)
 
-STANDARDIZE_COLUMNS = f"""
-SELECT station_id, date, {known("latitude")} AS latitude, {known("longitude")} AS longitude,
-  {known("tmax")} AS tmax, {known("tmin")} AS tmin, {known("prcp")} AS prcp
-FROM station_days"""
+STANDARDIZE_COLUMNS = _without_nan("FROM station_days")
 
 _DAYS = f"({STANDARDIZE_COLUMNS})"
 
@@ -96,9 +98,9 @@ LAG_FEATURES = f"SELECT station_id, date, {_ROW_LAGS} FROM {_DAYS}"
 ROLLING_CALENDAR_DAYS = f"""
 SELECT station_id, date, {_rolling(_PRIOR_DAYS)}, {_DAY_LAGS} FROM {_DAYS}"""
 
-FEATURE_TABLE = features(STANDARDIZE_COLUMNS)
+FEATURE_TABLE = features("FROM station_days")
 
-FEATURE_TABLE_INCLUSIVE = features(STANDARDIZE_COLUMNS, _INCLUSIVE_ROWS)
+FEATURE_TABLE_INCLUSIVE = features("FROM station_days", _INCLUSIVE_ROWS)
 
 TEMPERATURE_ANOMALIES = f"""
 SELECT station_id, date, tmax_anomaly, tmin_anomaly FROM ({FEATURE_TABLE})"""

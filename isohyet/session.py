@@ -18,7 +18,11 @@ Result = TypeVar("Result")
 
 def build_session(name: str, settings: dict[str, str] | None = None) -> SparkSession:
     """A session in UTC. The master and resources come from ``settings`` or ``spark-submit``."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    defaults = {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        "spark.ui.enabled": "false",
+    }
     return SparkSession.builder.appName(name).config(map=defaults | (settings or {})).getOrCreate()
 
 

@@ -46,7 +46,10 @@ def fingerprint(spark: SparkSession, path: str) -> str:
 
 
 def write_json(spark: SparkSession, path: str, document: dict[str, Any]) -> None:
+    """Overwrite a small JSON document. It gets no checksum file, so it can be edited by hand."""
     files, location = _locate(spark, path)
+    if files.getUri().getScheme() == "file":
+        files = files.getRawFileSystem()
     stream = files.create(location, True)
     try:
         stream.write(json.dumps(document, indent=2).encode())

@@ -75,29 +75,29 @@ class KeyedTable:
 
     def touched_by(self, rows: DataFrame) -> Column:
         """A filter for the partitions in which ``rows`` fall."""
-        if not self.partition_by:
-            return F.lit(True)
-        partitions = rows.select(*self.partition_by).distinct().collect()
-        return in_partitions(self.partition_by, partitions)
+        return in_partitions(self.partition_by, self._partitions_of(rows))
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table, giving up any stopped update, and return it as stored."""
         filesystem.write_json(self.spark, self._pending_note, {})
         return write_table(rows, self.path, self.partition_by)
 
-    def upsert(self, changes: DataFrame, combine: Combine | None = None) -> None:
+    def upsert(self, changes: DataFrame, combine: Combine | None = None) -> Column:
         """Replace the stored rows that share a key with ``changes``, and add the others.
 
         ``combine(stored, changes)`` can state another way to merge the touched partitions.
+        Returns a filter for those partitions.
         """
         changes = changes.select(*self.schema.names)
         if not self.exists():
             self.overwrite(changes)
-            return
+            return F.lit(True)
         with cached(changes):
-            if changes.count():
-                stored = self.read().where(self.touched_by(changes))
-                self.rewrite((combine or self._replace_by_key)(stored, changes))
+            partitions = self._partitions_of(changes)
+            touched = in_partitions(self.partition_by, partitions)
+            if partitions:
+                self.rewrite((combine or self._replace_by_key)(self.read().where(touched), changes))
+        return touched
 
     def rewrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the content of their partitions. They may be computed from this table."""
@@ -110,6 +110,10 @@ class KeyedTable:
     def _pending_note(self) -> str:
         return f"{self.path}.updates/pending.json"
 
+    def _partitions_of(self, rows: DataFrame) -> list[Sequence[int | None]]:
+        sizes = rows.groupBy(*self.partition_by).count().collect()
+        return [partition for *partition, size in sizes if size]
+
     def _publish_pending(self) -> None:
         staged = filesystem.read_json(self.spark, self._pending_note).get("staged")
         if staged:

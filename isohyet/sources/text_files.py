@@ -69,8 +69,15 @@ def parse_station_lines(lines: DataFrame) -> DataFrame:
 
 
 def read_observation_files(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
-    """Headerless CSV files of readings, plain or gzipped, as one table."""
-    lines = spark.read.text(list(paths), recursiveFileLookup=True)
+    """Headerless CSV files of readings, plain or gzipped, as one table.
+
+    A gzipped year is unpacked by a single task, so its lines are spread out before parsing.
+    """
+    paths = list(paths)
+    packed = [path for path in paths if path.endswith(".gz")]
+    lines = spark.read.text([path for path in paths if path not in packed], recursiveFileLookup=True)
+    if packed:
+        lines = lines.union(spark.read.text(packed).hint("rebalance"))
     return parse_observation_lines(lines.toDF("line"))
 
 
@@ -81,7 +88,7 @@ def stream_observation_files(
     reader = spark.readStream
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    lines = reader.text(folder, pathGlobFilter="*.{csv,csv.gz}", recursiveFileLookup=True)
+    lines = reader.text(_yearly_pattern(folder, "*"), recursiveFileLookup=True)
     return parse_observation_lines(lines.toDF("line"))
 
 
@@ -93,6 +100,10 @@ def read_station_file(spark: SparkSession, path: str) -> DataFrame:
     return parse_station_lines(read_station_lines(spark, path))
 
 
+def _yearly_pattern(folder: str, year: str) -> str:
+    return f"{folder}/{{{year}.csv,{year}.csv.gz,file_year={year}}}"
+
+
 def find_yearly_files(spark: SparkSession, folder: str, years: Iterable[int]) -> dict[int, str]:
     """The landed file of each year, an unpacked one before its archive.
 
@@ -100,8 +111,7 @@ def find_yearly_files(spark: SparkSession, folder: str, years: Iterable[int]) ->
     """
     years, found = sorted(years), {}
     for year in years:
-        names = f"{year}.csv,{year}.csv.gz,file_year={year}"
-        if paths := filesystem.matching(spark, f"{folder}/{{{names}}}"):
+        if paths := filesystem.matching(spark, _yearly_pattern(folder, str(year))):
             found[year] = paths[0]
         else:
             log.warning("skipping %d, which has no file in %s", year, folder)

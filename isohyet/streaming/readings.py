@@ -12,7 +12,6 @@ from isohyet.operators.volume import (
     station_months,
 )
 from isohyet.schemas import DAY_KEY, MEASURES, MONTH
-from isohyet.session import cached
 from isohyet.sources.parquet import KeyedTable
 from isohyet.sources.tables import table_path
 from isohyet.streaming.sinks import LiveTable, append_to_table, merge_into_table
@@ -43,9 +42,7 @@ def start_monthly_summary(
     summary = KeyedTable(spark, table_path(output, "monthly_summary"), schema, SUMMARY_KEY)
 
     def merge(changed: DataFrame) -> None:
-        with cached(changed):
-            touched = parts_table.touched_by(changed)
-            parts_table.upsert(changed)
+        touched = parts_table.upsert(changed)
         summary.upsert(combine_station_months(parts_table.read().where(touched)))
 
     return merge_into_table(parts, summary, every, merge)

@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from isohyet.plans import inputs
 from isohyet.session import build_session
 from tests import odd_tables
 
@@ -14,6 +15,7 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.driver.memory": "8g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -44,6 +46,17 @@ def empty_dir(tmp_path_factory):
     return odd_tables.write(str(tmp_path_factory.mktemp("empty")), empty=True)
 
 
+@pytest.fixture(params=["data_dir", "odd_dir"])
+def tables(request):
+    """The sample tables, and then the odd ones."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def bundle(spark, data_dir):
+    return inputs.forest_bundle(spark, data_dir)
+
+
 @pytest.fixture
 def folder(tmp_path):
     return str(tmp_path)

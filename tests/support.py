@@ -1,8 +1,11 @@
 """Building small tables and comparing results."""
 
+import gzip
+import json
 import math
 import os
 from datetime import date, timedelta
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -38,6 +41,22 @@ def add_file(folder: str, table: str, rows) -> None:
     pq.write_table(_arrow(TABLES[table], rows), f"{path}/part-{len(os.listdir(path))}.parquet")
 
 
+def write_lines(path: str, lines) -> None:
+    """A text file, gzipped if its name says so."""
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with (gzip.open if path.endswith(".gz") else open)(path, "wt", encoding="utf-8") as file:
+        file.writelines(f"{line}\n" for line in lines)
+
+
+def json_lines(folder: str) -> list[dict]:
+    files = sorted(Path(folder).rglob("part-*.json"))
+    return [json.loads(line) for file in files for line in file.read_text().splitlines()]
+
+
+def data_files(folder: str) -> set[str]:
+    return {str(file.relative_to(folder)) for file in Path(folder).rglob("part-*.parquet")}
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
         for table in TABLES:
@@ -85,7 +104,8 @@ def assert_rows(actual, expected) -> None:
 
 
 def assert_matches_sql(result, data_dir: str, sql: str) -> None:
-    actual, expected = result.toArrow(), run_sql(data_dir, sql)
+    actual = result if isinstance(result, pa.Table) else result.toArrow()
+    expected = run_sql(data_dir, sql)
     assert actual.column_names == expected.column_names
     for found, wanted in zip(actual.schema, expected.schema):
         assert found.type.id == wanted.type.id, f"{found} != {wanted}"

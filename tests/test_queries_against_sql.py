@@ -1,35 +1,59 @@
 """Every query that has a SQL statement returns the same columns, types and rows as DuckDB."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from isohyet.plans.catalog import QUERIES
 from tests.support import assert_matches_sql
 
-SQL = {
-    name: statement
-    for name, query in QUERIES.items()
-    if (statement := getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None))
-}
+
+def statement_of(name: str) -> str | None:
+    return getattr(importlib.import_module(f"{QUERIES[name].__module__}_sql"), name.upper(), None)
+
+
 NEEDS_A_FILE = "ingest_incremental_job"
+CASES = [
+    (name, tables)
+    for tables in ("data_dir", "odd_dir", "empty_dir")
+    for name in QUERIES
+    if statement_of(name) and (name, tables) != (NEEDS_A_FILE, "empty_dir")
+]
 
 
-@pytest.mark.parametrize("name", SQL)
-def test_sample_tables(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, SQL[name])
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected cases, computed a few at a time because each leaves most cores idle."""
 
+    def compute(name, folder):
+        return QUERIES[name](spark, folder).toArrow()
 
-@pytest.mark.parametrize("name", SQL)
-def test_odd_tables(spark, odd_dir, name):
-    assert_matches_sql(QUERIES[name](spark, odd_dir), odd_dir, SQL[name])
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["tables"])
+        for item in request.session.items
+        if item.function is test_query_matches_sql
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (name, tables): pool.submit(compute, name, request.getfixturevalue(tables))
+        for name, tables in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", [name for name in SQL if name != NEEDS_A_FILE])
-def test_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), empty_dir, SQL[name])
+@pytest.mark.parametrize(("name", "tables"), CASES)
+def test_query_matches_sql(request, results, name, tables):
+    result = results.pop((name, tables)).result()
+    assert_matches_sql(result, request.getfixturevalue(tables), statement_of(name))
 
 
 def test_ingest_without_any_file_is_an_error(spark, empty_dir):
     with pytest.raises(FileNotFoundError, match="no file of readings"):
         QUERIES[NEEDS_A_FILE](spark, empty_dir)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_missing_tables_are_an_error(spark, folder, name):
+    with pytest.raises(FileNotFoundError, match="not found"):
+        QUERIES[name](spark, folder)
