@@ -53,7 +53,8 @@ def _store(spark: SparkSession, options: Options) -> DataFrame:
 
 def _merge(spark: SparkSession, options: Options) -> DataFrame:
     """Upsert a landed delivery into the tables that `store` has written."""
-    return delivery.apply_delivery(spark, options.years, options.input, options.output, options.name)
+    folders = options.input, options.output
+    return delivery.apply_delivery(spark, options.years, *folders, options.name)
 
 
 def _profile(spark: SparkSession, options: Options) -> DataFrame:

@@ -61,8 +61,12 @@ def ingest_incrementally(
     """Take in the yearly files that are new or have changed, and return the updated summary.
 
     ``force`` takes the given years again even if their files look the same. A file counts as
-    complete only once the summary includes it, and any run first redoes the incomplete ones.
+    complete only once the summary includes it, and any run first redoes the incomplete ones. Rows
+    keep the station details that held when their file was taken in.
     """
+    table = table_path(output, "observations")
+    if filesystem.matching(spark, f"{table}/year=*/month=*/*.parquet"):
+        raise ValueError(f"{table} comes from a full ingest, which does not keep files apart")
     stations = read_station_file(spark, f"{landing}/{STATION_FILE}")
     ledger_path = f"{output}/ingested_files.json"
     ledger = {int(year): seen for year, seen in filesystem.read_json(spark, ledger_path).items()}
@@ -74,7 +78,6 @@ def ingest_incrementally(
 
     filesystem.write_json(spark, ledger_path, ledger | dict.fromkeys(due))
     stations = write_table(stations, table_path(output, "stations"))
-    table = table_path(output, "observations")
     months = _replace_files(spark, due, stations, table) if due else []
 
     schema = _enriched(read_observation_files(spark, files.values()), stations).schema

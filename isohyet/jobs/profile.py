@@ -105,7 +105,8 @@ def _area_preview(
     readings: DataFrame, members: DataFrame, spans: DataFrame, count: int = 10
 ) -> DataFrame:
     """Any readings of the area with name and position. That many reporting stations hold enough."""
-    places = members.join(spans, "station_id", "left_semi").select("station_id", "name", *COORDINATES)
+    reporting = members.join(spans, "station_id", "left_semi")
+    places = reporting.select("station_id", "name", *COORDINATES)
     shown = readings.select(*READING_KEY, "value_converted")
     return shown.join(F.broadcast(places.limit(count)), "station_id").limit(count)
 

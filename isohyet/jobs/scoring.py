@@ -22,7 +22,7 @@ def score_requests(spark: SparkSession, bundle: str, data_dir: str, output: str)
 
 
 def score_batches(spark: SparkSession, bundle: str, data_dir: str, output: str) -> DataFrame:
-    """Write a JSON response per accepted batch and a reject per refused one; return a row for each."""
+    """Write a JSON response or a reject for every batch, and return a row for each."""
     model = load_bundle(spark, bundle)
     answered = scoring.answer_batches(read_table(spark, data_dir, "batch_bodies"), model)
     accepted = F.col("accepted")

@@ -57,7 +57,7 @@ class EventModel:
 
 
 class Balance(StrEnum):
-    """How rare classes are helped. Oversampling falls back to weights for a class it cannot grow."""
+    """How rare classes are helped. A class that oversampling cannot grow is weighted."""
 
     NONE = "none"
     WEIGHTS = "weights"
@@ -102,7 +102,7 @@ class Trainer:
         )
 
     def _spread(self, examples: DataFrame, sizes: ClassSizes) -> DataFrame:
-        """Lay the rows out by id, so that bagging sees the same rows whatever order they came in."""
+        """Lay the rows out by id, so that bagging draws the same whatever order they came in."""
         tasks = training_tasks(sum(sizes.values()), self.learner.rows_for_one_task)
         rows = examples.select("example_id", "label", "features")
         return rows.repartition(tasks, "example_id").sortWithinPartitions("example_id")

@@ -52,7 +52,7 @@ def outcomes(answered: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def answer_batches(bodies: DataFrame, model: EventModel) -> DataFrame:
-    """One row per JSON batch: whether it is ``accepted``, and its ``answers`` or first ``error``."""
+    """One row per JSON batch: ``accepted``, and its ``answers`` or its first ``error``."""
     return regroup_batches(answer(unpack_batches(bodies), model), "station_id", *RESPONSE_COLUMNS)
 
 

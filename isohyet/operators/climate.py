@@ -67,9 +67,8 @@ def tmax_trend(readings: DataFrame) -> DataFrame:
 def temperature_histogram(readings: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Equal-width bins from the lowest to the highest TMAX and TMIN, with each element's mean."""
     values = tally(_temperatures(readings), "element", "value")
-    histogram = _binned(
-        values, bins, row_count=F.col("row_count"), total=F.col("value") / TENTHS * F.col("row_count")
-    )
+    rows = F.col("row_count")
+    histogram = _binned(values, bins, row_count=rows, total=F.col("value") / TENTHS * rows)
     element = Window.partitionBy("element")
     mean = F.sum("total").over(element) / F.sum("row_count").over(element)
     return histogram.withColumn("mean_temp", mean).drop("total")

@@ -25,7 +25,7 @@ SPELL_DAYS = 3
 
 
 class Event(NamedTuple):
-    """A day is in an event if ``column`` lies strictly beyond its percentile, in the nearer tail."""
+    """A day is in an event if ``column`` lies strictly in the tail beyond its percentile."""
 
     code: int
     flag: str
@@ -108,7 +108,7 @@ def flag_events(
 
 
 def _within_run(happens: Column, length: int) -> Column:
-    """Whether one of the stretches of ``length`` calendar days around a day is flagged throughout."""
+    """Whether some stretch of ``length`` calendar days around a day is flagged throughout."""
     stretches = [in_date_order().rangeBetween(-k, length - 1 - k) for k in range(length)]
     return F.greatest(*(F.count_if(happens).over(stretch) for stretch in stretches)) == length
 

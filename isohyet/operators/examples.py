@@ -84,7 +84,9 @@ def _split(is_test: Column) -> Column:
     return F.when(is_test, "test").otherwise("train")
 
 
-def split_random(examples: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
+def split_random(
+    examples: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED
+) -> DataFrame:
     """Add ``split``: 'test' with chance ``test_share``, else 'train'. Nothing is shuffled."""
     return examples.withColumn("split", _split(uniform("split", seed, "example_id") < test_share))
 

@@ -8,7 +8,7 @@ from isohyet.functions.randomness import SEED, uniform
 from isohyet.operators.examples import ClassSizes, by_class, class_sizes, shuffled_rank
 from isohyet.operators.neighbours import NEIGHBOURS, same_class_neighbours
 from isohyet.operators.scaling import fit_scaler, standardize
-from isohyet.session import shuffle_partitions
+from isohyet.session import checkpointed, shuffle_partitions
 
 COPIES_PER_CHUNK = 1000
 
@@ -45,7 +45,9 @@ def oversample(
     if not growing:
         return originals
 
-    bases = examples.where(F.col("label").isin(*growing)).select("example_id", "label", "features")
+    bases = checkpointed(
+        examples.where(F.col("label").isin(*growing)).select("example_id", "label", "features")
+    )
     scaled = standardize(bases, scaler or fit_scaler(examples))
     pairs = same_class_neighbours(scaled, neighbours, seed, sizes=growing)
     quotas = _with_quota(bases, growing, missing, seed).join(_partners(pairs, bases), "example_id")

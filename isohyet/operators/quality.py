@@ -82,7 +82,9 @@ def column_profile(table: DataFrame) -> DataFrame:
     return _describe_columns(table, table.dtypes, list(map(F.count, table.columns)))
 
 
-def enriched_column_profile(readings: DataFrame, stations: DataFrame, how: str = "left") -> DataFrame:
+def enriched_column_profile(
+    readings: DataFrame, stations: DataFrame, how: str = "left"
+) -> DataFrame:
     """``column_profile`` of readings joined to stations, which joins only counts per station."""
     details = stations.drop("station_id")
     readings = readings.drop(*details.columns)

@@ -148,7 +148,8 @@ def histogram(observations: str) -> str:
       FROM known JOIN ranges USING (element) GROUP BY ALL)
     SELECT element, bin::INT AS bin, round((low + (bin - 1) * span / 50) / 10, 6) AS bin_low,
       round((low + bin * span / 50) / 10, 6) AS bin_high, coalesce(n, 0) AS row_count, mean_temp
-    FROM (SELECT *, unnest(range(1, 51)) AS bin FROM ranges) LEFT JOIN counts USING (element, bin)"""
+    FROM (SELECT *, unnest(range(1, 51)) AS bin FROM ranges)
+    LEFT JOIN counts USING (element, bin)"""
 
 
 VALUE_HISTOGRAM = histogram("observations")

@@ -30,7 +30,8 @@ def known(value: str) -> str:
 
 def class_name(index: str) -> str:
     names = "['Normal', 'Drought', 'Flood', 'Heatwave', 'Cold']"
-    return f"CASE WHEN {index} BETWEEN 0 AND 4 THEN {names}[{index} + 1] ELSE 'Class_' || {index} END"
+    return f"""CASE WHEN {index} BETWEEN 0 AND 4 THEN {names}[{index} + 1]
+                    ELSE 'Class_' || {index} END"""
 
 
 def rank(*order: str) -> str:

@@ -53,8 +53,8 @@ class KeyedTable:
     the year and month of its date.
 
     Spark replaces a partition by removing it and then moving the new one in, so a stop between the
-    two would lose rows. An update is therefore first written in full beside the table, and the
-    next use of the table completes an update that was stopped.
+    two would lose rows. An update is therefore first written in full beside the table, and opening
+    the table completes an update that was stopped. Only the writer should open it.
     """
 
     spark: SparkSession
@@ -63,16 +63,15 @@ class KeyedTable:
     key: Sequence[str]
     partition_by: Sequence[str] = ()
 
+    def __post_init__(self) -> None:
+        self._publish_pending()
+
     def read(self) -> DataFrame:
         """The stored rows; none if the table has not been written yet."""
-        if not self.exists():
+        if not filesystem.exists(self.spark, self.path):
             return self.spark.createDataFrame([], self.schema).limit(0)
         return read_stored(self.spark, self.path, self.schema)
 
-    def exists(self) -> bool:
-        self._publish_pending()
-        return filesystem.exists(self.spark, self.path)
-
     def touched_by(self, rows: DataFrame) -> Column:
         """A filter for the partitions in which ``rows`` fall."""
         return in_partitions(self.partition_by, self._partitions_of(rows))
@@ -89,8 +88,10 @@ class KeyedTable:
         Returns a filter for those partitions.
         """
         changes = changes.select(*self.schema.names)
-        if not self.exists():
-            self.overwrite(changes)
+        if not filesystem.exists(self.spark, self.path):
+            # Starting from the table runs the write in its session. That of a stateful stream has
+            # adaptive execution switched off, and would write a file per task and partition.
+            self.overwrite(self.read().unionByName(changes))
             return F.lit(True)
         with cached(changes):
             partitions = self._partitions_of(changes)

@@ -7,6 +7,9 @@ from isohyet import schemas
 from isohyet.functions.numeric import nan_to_null
 from isohyet.sources import filesystem
 
+# A stream works off a backlog in batches of this size, so that a stop loses little work.
+BATCH_BYTES = 256 * 2**30
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -27,7 +30,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_trigger: int | None = None
+    spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Read the files of a table as they arrive, with its declared schema."""
     path = _existing_path(spark, data_dir, name)
@@ -35,9 +38,7 @@ def stream_table(
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
         path = table_path(data_dir, f"{{{name}}}")
     reader = spark.readStream.schema(schemas.TABLES[name])
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(path)
+    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
 
 def read_station_days(spark: SparkSession, data_dir: str) -> DataFrame:

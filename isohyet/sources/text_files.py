@@ -15,6 +15,7 @@ from pyspark.sql.types import DoubleType, IntegerType
 from isohyet import schemas
 from isohyet.functions.parsing import parse_decimal, parse_integer
 from isohyet.sources import filesystem
+from isohyet.sources.tables import BATCH_BYTES
 
 log = logging.getLogger(__name__)
 
@@ -75,19 +76,18 @@ def read_observation_files(spark: SparkSession, paths: Iterable[str]) -> DataFra
     """
     paths = list(paths)
     packed = [path for path in paths if path.endswith(".gz")]
-    lines = spark.read.text([path for path in paths if path not in packed], recursiveFileLookup=True)
+    plain = [path for path in paths if path not in packed]
+    lines = spark.read.text(plain, recursiveFileLookup=True)
     if packed:
         lines = lines.union(spark.read.text(packed).hint("rebalance"))
     return parse_observation_lines(lines.toDF("line"))
 
 
 def stream_observation_files(
-    spark: SparkSession, folder: str, files_per_trigger: int | None = None
+    spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """The readings of the CSV files that land in ``folder``, each file once."""
-    reader = spark.readStream
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
     lines = reader.text(_yearly_pattern(folder, "*"), recursiveFileLookup=True)
     return parse_observation_lines(lines.toDF("line"))
 

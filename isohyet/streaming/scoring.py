@@ -11,7 +11,7 @@ from isohyet.streaming.sinks import LiveTable, append_to_table
 def start_scoring(
     requests: DataFrame, bundle: str, output: str, every: str | None = None
 ) -> tuple[LiveTable, LiveTable]:
-    """Append to ``responses`` and ``rejects`` with a model that is loaded once. Nothing shuffles."""
+    """Append to ``responses`` and ``rejects`` with a model that is loaded once."""
     model = load_bundle(requests.sparkSession, bundle)
     return (
         append_to_table(scoring.responses(requests, model), table_path(output, "responses"), every),

@@ -63,10 +63,15 @@ STATION_LINES = [
 
 
 def observations(draw: random.Random, count: int, ids: list) -> list[tuple]:
+    def text_date():
+        if draw.random() < 0.05:
+            return draw.choice(BAD_DATES)
+        return f"{day(draw.randint(-30, 70)):%Y%m%d}"
+
     rows = [
         (
             draw.choice(ids),
-            draw.choice(BAD_DATES) if draw.random() < 0.05 else f"{day(draw.randint(-30, 70)):%Y%m%d}",
+            text_date(),
             draw.choice(ELEMENTS),
             draw.choice([None, 600, 601, -900, -901, 550, 551, -200, -201] + [*range(-20, 400, 7)]),
             draw.choice([None, "", "T"]),
@@ -114,11 +119,12 @@ def model_scores(draw: random.Random) -> list[tuple]:
         weights = [draw.randint(0, steps) for _ in range(4)] + [1]
         return [weight / sum(weights) for weight in weights]
 
-    cases = [("coarse", draw.choice([0, 0, 1, 2, 3, 4, 5, None]), probability(3)) for _ in range(99)]
+    labels = [0, 0, 1, 2, 3, 4, 5, None]
+    cases = [("coarse", draw.choice(labels), probability(3)) for _ in range(99)]
     cases += [("fine/v=2", draw.choice([0, 0, 2]), probability(10**6)) for _ in range(99)]
     cases += [("", 1, [0.1, 0.4, 0.4, 0.05, 0.05]), ("", -1, [0.0, -0.0, 1.0, 0.0, 0.0])]
     cases += [("Coarse", 6, [0.2] * 5)]
-    broken = (None, [], [0.5, 0.5], [0.2] * 6, [NAN, 0.2, 0.2, 0.2, 0.2], [None, 0.5, 0.5, 0.0, 0.0])
+    broken = (None, [], [0.5, 0.5], [0.2] * 6, [NAN] + [0.25] * 4, [None] + [0.25] * 4)
     cases += [("broken", 0, values) for values in broken]
     return [
         (number, name, draw.choice([None, "v1"]), "KEM00000001", day(1), label, values)

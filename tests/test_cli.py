@@ -18,7 +18,8 @@ def test_from_landed_files_to_scores(spark, data_dir, folder):
     def rows(path):
         return spark.read.parquet(f"{folder}/{path}")
 
-    text_files.land_observation_lines(read_table(spark, data_dir, "observation_lines"), f"{folder}/in")
+    lines = read_table(spark, data_dir, "observation_lines")
+    text_files.land_observation_lines(lines, f"{folder}/in")
     text_files.land_station_lines(read_table(spark, data_dir, "station_lines"), f"{folder}/in")
 
     run(f"ingest {folder}/in {folder}/tables {YEARS} --incremental")

@@ -71,7 +71,8 @@ def test_class_weights(spark):
 
 
 def test_saved_sets_are_scaled_by_the_train_rows(spark, tables):
-    raw, saved = by_id(inputs.examples(spark, tables)), by_id(training.sink_training_sets(spark, tables))
+    raw = by_id(inputs.examples(spark, tables))
+    saved = by_id(training.sink_training_sets(spark, tables))
     assert list(saved.index) == list(raw.index) and set(saved.split) == {"train", "test"}
     expected = scaled_matrix(raw, fitted_on=raw[saved.split == "train"])
     np.testing.assert_allclose(np.stack(saved.features), expected, atol=1e-9)
@@ -121,7 +122,8 @@ def test_oversampling_balances_with_points_between_near_neighbours(spark, tables
     table = by_id(inputs.examples(spark, tables))
     grown = training.oversample_smote(spark, tables).toPandas().sort_values(["base_id", "copy_no"])
     sizes = Counter(table.label)
-    assert Counter(grown.label) == {k: max(sizes.values()) if n > 1 else 1 for k, n in sizes.items()}
+    largest = max(sizes.values())
+    assert Counter(grown.label) == {k: largest if n > 1 else 1 for k, n in sizes.items()}
     assert (grown.copy_no == grown.groupby("base_id").cumcount()).all()
 
     raw, scaled = np.stack(table.features), scaled_matrix(table)

@@ -60,10 +60,11 @@ def test_feature_order_seasons_and_region(spark):
 
 def test_long_and_wide_input_give_the_same_days(spark):
     place = "station string, latitude double, longitude double"
+    readings = [("TMAX", 301), ("TMAX", 287), ("PRCP", 0)]
     long = frame(
         spark,
         f"{place}, date string, element string, value int",
-        [("A", 1.0, 2.0, "20230101", *sent) for sent in (("TMAX", 301), ("TMAX", 287), ("PRCP", 0))],
+        [("A", 1.0, 2.0, "20230101", *sent) for sent in readings],
     )
     wide = frame(
         spark,

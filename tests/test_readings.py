@@ -2,8 +2,6 @@
 
 from datetime import UTC, date, datetime
 
-from pyspark.sql import functions as F
-
 from isohyet.functions.geo import STUDY_AREA, inside, region
 from isohyet.operators import cleaning, climate, coverage, quality, volume
 from isohyet.operators.tallies import tally
@@ -75,7 +73,10 @@ def test_coverage_and_gaps_across_the_epoch(spark):
     rows = readings(spark, [("A", text) for text in dates] + [("B", None)])
     assert_rows(
         coverage.station_coverage(rows),
-        [("A", date(1969, 12, 30), date(1970, 1, 8), 3, 10, 30.0), ("B", None, None, 0, None, None)],
+        [
+            ("A", date(1969, 12, 30), date(1970, 1, 8), 3, 10, 30.0),
+            ("B", None, None, 0, None, None),
+        ],
     )
     assert_rows(coverage.station_gaps(rows), [("A", date(1970, 1, 1), date(1970, 1, 7), 7)])
 

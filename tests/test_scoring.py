@@ -111,18 +111,17 @@ def test_batch_items_get_the_answers_of_single_requests(spark, tables, bundle, f
     answers = responses(frame(spark, "score_requests", singles), model).toPandas()
     answers = answers.sort_values("request_id").groupby(answers.request_id // 1000).agg(list)
     expected = [(batch_id, False, 0, [], [], [], None) for batch_id in batches.keys() - accepted]
-    expected += [
-        (a.Index, True, len(a.confidence), a.station_id, a.predicted_event, a.confidence, model.version)
-        for a in answers.itertuples()
-    ]
+    for batch_id, *lists in answers[["station_id", "predicted_event", "confidence"]].itertuples():
+        expected.append((batch_id, True, len(lists[0]), *lists, model.version))
     assert_rows(jobs.score_batches(spark, bundle, tables, folder), expected)
 
     refused = [(key, *verdict(items)[1:3]) for key, items in batches.items() if key not in accepted]
     assert_rows(spark.read.parquet(f"{folder}/rejected_batches.parquet"), refused)
-    written = {response["batch_id"]: response for response in json_lines(f"{folder}/batch_responses")}
-    assert written.keys() == accepted.keys()
-    for batch_id, response in written.items():
-        assert [item["confidence"] for item in response["predictions"]] == answers.confidence[batch_id]
+    written = json_lines(f"{folder}/batch_responses")
+    assert sorted(response["batch_id"] for response in written) == sorted(accepted)
+    for response in written:
+        confidences = [item["confidence"] for item in response["predictions"]]
+        assert confidences == answers.confidence[response["batch_id"]]
         assert response["model_version"] == model.version and response["batch_timestamp"]
 
 

@@ -104,7 +104,5 @@ def test_running_totals_equal_those_of_a_single_window(spark):
 
     kind = Window.partitionBy("kind")
     totals = running.running_totals(bucketed, ["kind"], ["score", "id"], {"sum": number})
-    assert_rows(
-        totals.select("id", "sum", "sum_total"),
-        rows.select("id", F.sum(number).over(kind.orderBy("score", "id")), F.sum(number).over(kind)),
-    )
+    so_far, whole = F.sum(number).over(kind.orderBy("score", "id")), F.sum(number).over(kind)
+    assert_rows(totals.select("id", "sum", "sum_total"), rows.select("id", so_far, whole))

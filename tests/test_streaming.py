@@ -34,7 +34,7 @@ def arrivals(table: str, count: int = 3) -> list[list]:
 )
 def test_tables_are_current_after_each_arrival(spark, folder, start, sql, hidden):
     def catch_up():
-        source = stream_table(spark, folder, "observations", files_per_trigger=1)
+        source = stream_table(spark, folder, "observations", batch_bytes=1)
         [table] = wait_for(start(source, f"{folder}/out"))
         assert_matches_sql(table.drop(*hidden), folder, sql)
 

@@ -89,11 +89,21 @@ def test_incremental_ingest_redoes_a_stopped_file(spark, landing, folder):
     assert_rows(summary, monthly_summary(stored(spark, folder, "observations")))
 
 
+def test_incremental_ingest_refuses_a_fully_ingested_table(spark, landing, folder):
+    ingest.ingest(spark, [2021], landing, folder)
+    with pytest.raises(ValueError, match="full ingest"):
+        ingest.ingest_incrementally(spark, [2022], landing, folder)
+    assert stored_values(spark, folder) == [1, 2, 3]
+
+
 def test_an_upsert_rewrites_only_its_partitions_and_survives_a_stop(spark, folder):
     def rows(*values):
         return frame(spark, "key string, value int, part int", values)
 
-    table = parquet.KeyedTable(spark, f"{folder}/t", rows().schema, ["key"], ["part"])
+    def open_table():
+        return parquet.KeyedTable(spark, f"{folder}/t", rows().schema, ["key"], ["part"])
+
+    table = open_table()
     assert table.read().collect() == []
     table.upsert(rows(("a", 1, 1), ("b", 2, 1), ("c", 3, 2), (None, 4, None)))
     untouched = data_files(f"{table.path}/part=2")
@@ -103,7 +113,8 @@ def test_an_upsert_rewrites_only_its_partitions_and_survives_a_stop(spark, folde
     # The worst moment for a stop: the old partition has gone and the new one has not arrived.
     shutil.rmtree(f"{table.path}/part=1")
 
-    assert_rows(table.read(), [("a", 5, 1), ("b", 2, 1), ("c", 3, 2), ("d", 6, 3), (None, 7, None)])
+    merged = [("a", 5, 1), ("b", 2, 1), ("c", 3, 2), ("d", 6, 3), (None, 7, None)]
+    assert_rows(open_table().read(), merged)
     assert data_files(f"{table.path}/part=2") == untouched
 
 
@@ -131,7 +142,8 @@ def test_merging_a_station_file_twice_changes_nothing(spark, odd_dir, folder):
     delivery.store_stations(read_table(spark, odd_dir, "stations"), folder)
     lines = read_table(spark, odd_dir, "station_lines")
     merged = rows_of(delivery.merge_station_file(lines, folder).drop("action"))
-    assert {row.action for row in delivery.merge_station_file(lines, folder).collect()} == {"unchanged"}
+    again = delivery.merge_station_file(lines, folder)
+    assert {row.action for row in again.collect()} == {"unchanged"}
     assert_rows(stored(spark, folder, "stations"), merged)
 
 

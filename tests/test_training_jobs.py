@@ -33,8 +33,8 @@ def test_forest_job(spark, data_dir, folder):
     training.train_from_archive(spark, data_dir, folder, forest=Forest(trees=1, depth=1))
     result = training.train_from_archive(spark, data_dir, folder)
     labelled = f"FROM ({series_sql.FEATURE_LABEL_JOB})"
-    expected = run_sql(data_dir, f"SELECT station_id, date, extreme_event {labelled} WHERE {COMPLETE}")
-    assert_rows(result.predictions.select("station_id", "date", "label"), expected)
+    expected = f"SELECT station_id, date, extreme_event AS label {labelled} WHERE {COMPLETE}"
+    assert_matches_sql(result.predictions.select("station_id", "date", "label"), data_dir, expected)
     test = held_out(result)
     assert_halves_the_errors(test)
 
