@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from isohyet.functions.classes import likeliest_class
 from isohyet.models import learners
 from isohyet.models.learners import Forest, Learner, training_tasks
+from isohyet.operators.events import DROUGHT_FIRST, LabelRules
 from isohyet.operators.examples import ClassSizes, class_sizes, with_class_weights
 from isohyet.operators.features import Frame
 from isohyet.operators.oversampling import oversample, oversampled_sizes
@@ -68,20 +69,22 @@ class Balance(StrEnum):
 class Trainer:
     """Everything that is learned from train rows: scaling, class balance and trees.
 
-    ``feature_names`` and ``frame`` describe the features, so that scoring can build the same ones.
+    ``feature_names`` and ``rules`` say how the examples were made, so that scoring can build the
+    same features and the learner knows the precedence of the classes.
     """
 
     learner: Learner = Forest()
     balance: Balance = Balance.NONE
     feature_names: Sequence[str] = FEATURES
-    frame: Frame = Frame.PRIOR_ROWS
+    rules: LabelRules = DROUGHT_FIRST
 
     def fit(self, examples: DataFrame) -> EventModel:
         started = time.perf_counter()
-        sizes = class_sizes(examples)
+        counted = class_sizes(examples)
+        sizes = {label: counted[label] for label in sorted(counted, key=self.rules.precedence)}
         if not sizes:
             raise ValueError("there are no usable examples to train on")
-        train = checkpointed(self._spread(examples, sizes))
+        train = self._spread(examples, sizes)
         scaler = fit_scaler(train)
 
         if self.balance is Balance.SMOTE:
@@ -98,11 +101,11 @@ class Trainer:
         pipeline = PipelineModel([scaler, *self.learner.fit(rows, sizes)])
         seconds = time.perf_counter() - started
         return EventModel(
-            pipeline, self.feature_names, self.frame, list(sizes), training_seconds=seconds
+            pipeline, self.feature_names, self.rules.frame, list(sizes), training_seconds=seconds
         )
 
     def _spread(self, examples: DataFrame, sizes: ClassSizes) -> DataFrame:
         """Lay the rows out by id, so that bagging draws the same whatever order they came in."""
         tasks = training_tasks(sum(sizes.values()), self.learner.rows_for_one_task)
-        rows = examples.select("example_id", "label", "features")
-        return rows.repartition(tasks, "example_id").sortWithinPartitions("example_id")
+        rows = examples.select("example_id", "label", "features").repartition(tasks, "example_id")
+        return checkpointed(rows.sortWithinPartitions("example_id"))

@@ -1,7 +1,7 @@
 """The two tree learners and their settings.
 
 A learner takes rows with ``label``, ``weight`` and a scaled feature vector, and returns fitted
-MLlib stages. ``probability`` and ``importances`` read either kind of stages.
+MLlib stages. ``probability`` and ``importances`` read the tree stages of either.
 """
 
 import math
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from isohyet.functions.classes import CLASS_COUNT
 from isohyet.functions.randomness import SEED
+from isohyet.models.binning import feature_grids, snap_to_grids
 from isohyet.operators.examples import ClassSizes
 from isohyet.operators.scaling import SCALED_VECTOR
 from isohyet.session import checkpointed, concurrently
@@ -80,8 +81,9 @@ class BoostedTrees:
 
     MLlib boosts two classes only, so the classes form a chain: each link tells one class from all
     later ones, and is fitted on the rows of just those classes. A class's probability is that of
-    passing all earlier links and stopping at its own. The losses of the links add up to the
-    multiclass log loss, and only the first link has to read the many normal days.
+    passing all earlier links and stopping at its own, so the losses of the links add up to the
+    multiclass log loss. The chain follows the order of ``sizes``. If that is the precedence of the
+    labels, each link has a single event to learn, and its trees need few passes over the data.
     """
 
     name: ClassVar[str] = "boosted"
@@ -94,15 +96,15 @@ class BoostedTrees:
     seed: int = SEED
 
     def fit(self, rows: DataFrame, sizes: ClassSizes) -> list[Model]:
-        classes = sorted(sizes)
-        rows = checkpointed(rows)
+        classes = list(sizes)
+        rows = checkpointed(snap_to_grids(rows, feature_grids(rows, sizes, self.bins, self.seed)))
 
         def fit_link(position: int) -> Model:
-            own = classes[position]
-            size = sum(sizes[label] for label in classes[position:])
+            reached = classes[position:]
+            size = sum(sizes[label] for label in reached)
             remaining = (
-                rows.where(F.col("label") >= own)
-                .withColumn("label", (F.col("label") > own).cast("double"))
+                rows.where(F.col("label").isin(reached))
+                .withColumn("label", (F.col("label") != reached[0]).cast("double"))
                 .coalesce(training_tasks(size, self.rows_for_one_task))
             )
             booster = GBTClassifier(
@@ -113,7 +115,6 @@ class BoostedTrees:
                 stepSize=self.learning_rate,
                 maxBins=self.bins,
                 minInfoGain=NOISE_GAIN,
-                checkpointInterval=5,
                 seed=self.seed,
             )
             return _only_probability(booster.fit(remaining), f"_link_{position}")

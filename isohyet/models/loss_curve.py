@@ -48,10 +48,10 @@ def loss_curve(model: EventModel, examples: DataFrame, rounds: int) -> DataFrame
             labels = batch["label"].to_numpy()
             losses = np.outer(np.where(np.isin(labels, classes), 0.0, worst), np.ones(rounds))
             for position, leaf_values in enumerate(values):
-                reached = labels >= classes[position]
+                reached = np.isin(labels, classes[position:])
                 leaves = batch[f"leaves_{position}"].flatten().to_numpy().reshape(-1, rounds)
                 margins = leaf_values[steps, leaves[reached]].cumsum(axis=1)
-                passes = np.where(labels[reached] > classes[position], 1.0, -1.0)
+                passes = np.where(labels[reached] == classes[position], -1.0, 1.0)
                 losses[reached] += np.logaddexp(0.0, -2.0 * passes[:, None] * margins)
             sums = {"round": (steps + 1).astype("int32"), "rows": np.full(rounds, len(labels))}
             for split in ("train", "test"):

@@ -5,18 +5,30 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from isohyet.jobs.labelling import label_series
+from isohyet.models.binning import feature_grids, snap_to_grids
 from isohyet.models.bundle import load_bundle, save_bundle
 from isohyet.models.classifier import Balance, Trainer
 from isohyet.models.learners import BoostedTrees, Forest
 from isohyet.models.loss_curve import loss_curve
 from isohyet.models.validation import cross_validate
-from isohyet.operators.examples import class_sizes, in_split, split_random, with_class_weights
+from isohyet.operators.events import COLD_FIRST
+from isohyet.operators.examples import (
+    class_sizes,
+    in_split,
+    split_random,
+    to_examples,
+    with_class_weights,
+)
+from isohyet.operators.scaling import SCALED_VECTOR
 from isohyet.plans import inputs, scoring, training
 from isohyet.schemas import FEATURES
+from isohyet.sources.tables import read_station_days
 from tests.predictions import assert_halves_the_errors, check_predictions, class_recalls
-from tests.support import assert_rows
+from tests.support import assert_rows, frame
 
 SMALL_FOREST = Trainer(Forest(trees=5))
 SMALL_BOOSTER = Trainer(BoostedTrees(rounds=2), Balance.WEIGHTS)
@@ -54,6 +66,28 @@ def test_boosted_trees_and_their_loss_curve(spark, data_dir):
     assert curve.test_loss[3] == pytest.approx(-np.log(true).mean())
 
 
+def test_values_snap_to_the_nearest_point_of_a_class_aware_grid(spark):
+    values = np.random.default_rng(5).normal(size=(500, 2)) * [1, 0]
+    labels = (values[:, 0] > 1.234).astype(int)
+    rows = frame(spark, "label int, features array<double>", zip(labels.tolist(), values.tolist()))
+    rows = rows.withColumn(SCALED_VECTOR, array_to_vector("features"))
+
+    grid, constant = grids = feature_grids(rows, class_sizes(rows), bins=16, seed=1)
+    assert constant == [0] and len(grid) <= 16
+    assert grid.index(values[labels == 1, 0].min()) == grid.index(values[labels == 0, 0].max()) + 1
+    for _, (value, _), snapped in snap_to_grids(rows, grids).collect():
+        assert list(snapped) == [min(grid, key=lambda point: abs(point - value)), 0]
+
+
+def test_sharp_limits_need_one_split_per_event(spark, small_data_dir, folder):
+    days = read_station_days(spark, small_data_dir)
+    examples = to_examples(label_series(days, folder, COLD_FIRST))
+    model = Trainer(BoostedTrees(rounds=2), Balance.WEIGHTS, rules=COLD_FIRST).fit(examples)
+    assert model.classes == [4, 3, 2, 1, 0]
+    assert {tree.depth for link in model.tree_stages for tree in link.trees} == {1}
+    assert model.score(examples).where("label <> prediction").isEmpty()
+
+
 def test_event_detector(spark, data_dir):
     scored = training.train_event_detector(spark, data_dir).toPandas()
     assert set(scored.label) == {0, 1} and (scored.prediction == (scored.p_event > 0.5)).all()

@@ -159,7 +159,7 @@ def test_refreshed_features_equal_a_full_rebuild(spark, odd_dir, folder):
     assert {"EGM00000001", "KEM00000001", "NEW00000001"} <= {row.station_id for row in changes}
     merged = (read_table(spark, folder, name) for name in ("observations", "stations"))
     rebuilt = delivery.store_features(*merged, f"{folder}/rebuilt")
-    assert_rows(stored(spark, folder, "features"), rebuilt)
+    assert_rows(stored(spark, folder, "features").select(rebuilt.columns), rebuilt)
 
     files = data_files(f"{folder}/features.parquet")
     assert delivery.apply_delivery(spark, range(2021, 2026), landing, folder).collect() == []
