@@ -10,38 +10,48 @@ which meets such a limit exactly, and the fitted trees apply to unmoved values j
 import json
 from collections import defaultdict
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isohyet.operators.examples import ClassSizes
 from isohyet.operators.scaling import SCALED_VECTOR
 
 # Quantiles are read off about this many rows. Class ranges come from all rows.
 QUANTILE_ROWS = 5_000
 
+ClassRanges = dict[int, np.ndarray]
 
-def feature_grids(rows: DataFrame, sizes: ClassSizes, bins: int, seed: int) -> list[list[float]]:
+
+def _each_value() -> Column:
+    return F.posexplode(vector_to_array(SCALED_VECTOR)).alias("feature", "value")
+
+
+def class_ranges(rows: DataFrame) -> ClassRanges:
+    """Per class, a matrix with the lowest and the highest value of each feature in its rows."""
+    values = rows.select("label", _each_value()).groupBy("label", "feature")
+    ranges = defaultdict(list)
+    for label, _, *ends in sorted(values.agg(F.min("value"), F.max("value")).collect()):
+        ranges[label].append(ends)
+    return {label: np.array(ends) for label, ends in ranges.items()}
+
+
+def feature_grids(
+    rows: DataFrame, row_count: int, ranges: ClassRanges, bins: int, seed: int
+) -> list[list[float]]:
     """Per feature, at most ``bins`` rising points."""
-    steps = bins - 2 * len(sizes)
+    steps = bins - 2 * len(ranges)
     if steps < 2:
-        raise ValueError(f"{bins} bins are too few for {len(sizes)} classes")
-    each_value = F.posexplode(vector_to_array(SCALED_VECTOR)).alias("feature", "value")
-    ranges = (
-        rows.select("label", each_value)
-        .groupBy("feature", "label")
-        .agg(F.array(F.min("value"), F.max("value")).alias("points"))
-    )
-    quantiles = (
-        rows.sample(fraction=min(1.0, QUANTILE_ROWS / sum(sizes.values())), seed=seed)
-        .select(each_value)
+        raise ValueError(f"{bins} bins are too few for {len(ranges)} classes")
+    quantiles = dict(
+        rows.sample(fraction=min(1.0, QUANTILE_ROWS / row_count), seed=seed)
+        .select(_each_value())
         .groupBy("feature")
         .agg(F.percentile("value", [step / steps for step in range(1, steps)]))
+        .collect()
     )
-    grids = defaultdict(set)
-    for feature, points in ranges.drop("label").union(quantiles).collect():
-        grids[feature].update(points)
-    return [sorted(grids[feature]) for feature in sorted(grids)]
+    ends = np.hstack(list(ranges.values())).tolist()
+    return [sorted({*points, *quantiles[feature]}) for feature, points in enumerate(ends)]
 
 
 def snap_to_grids(rows: DataFrame, grids: list[list[float]]) -> DataFrame:

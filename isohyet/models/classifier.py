@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from isohyet.functions.classes import likeliest_class
 from isohyet.models import learners
 from isohyet.models.learners import Forest, Learner, training_tasks
-from isohyet.operators.events import DROUGHT_FIRST, LabelRules
 from isohyet.operators.examples import ClassSizes, class_sizes, with_class_weights
 from isohyet.operators.features import Frame
 from isohyet.operators.oversampling import oversample, oversampled_sizes
@@ -69,19 +68,17 @@ class Balance(StrEnum):
 class Trainer:
     """Everything that is learned from train rows: scaling, class balance and trees.
 
-    ``feature_names`` and ``rules`` say how the examples were made, so that scoring can build the
-    same features and the learner knows the precedence of the classes.
+    ``feature_names`` and ``frame`` describe the features, so that scoring can build the same ones.
     """
 
     learner: Learner = Forest()
     balance: Balance = Balance.NONE
     feature_names: Sequence[str] = FEATURES
-    rules: LabelRules = DROUGHT_FIRST
+    frame: Frame = Frame.PRIOR_ROWS
 
     def fit(self, examples: DataFrame) -> EventModel:
         started = time.perf_counter()
-        counted = class_sizes(examples)
-        sizes = {label: counted[label] for label in sorted(counted, key=self.rules.precedence)}
+        sizes = class_sizes(examples)
         if not sizes:
             raise ValueError("there are no usable examples to train on")
         train = self._spread(examples, sizes)
@@ -98,10 +95,13 @@ class Trainer:
             weighted = with_class_weights(train, sizes)
 
         rows = scaler.transform(with_vector(weighted)).select("label", "weight", SCALED_VECTOR)
-        pipeline = PipelineModel([scaler, *self.learner.fit(rows, sizes)])
-        seconds = time.perf_counter() - started
+        trees = self.learner.fit(rows, sizes)
         return EventModel(
-            pipeline, self.feature_names, self.rules.frame, list(sizes), training_seconds=seconds
+            PipelineModel([scaler, *trees.stages]),
+            self.feature_names,
+            self.frame,
+            trees.classes,
+            training_seconds=time.perf_counter() - started,
         )
 
     def _spread(self, examples: DataFrame, sizes: ClassSizes) -> DataFrame:

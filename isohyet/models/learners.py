@@ -7,7 +7,7 @@ MLlib stages. ``probability`` and ``importances`` read the tree stages of either
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import ClassVar
+from typing import ClassVar, NamedTuple
 
 import numpy as np
 from pyspark.ml import Model
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from isohyet.functions.classes import CLASS_COUNT
 from isohyet.functions.randomness import SEED
-from isohyet.models.binning import feature_grids, snap_to_grids
+from isohyet.models.binning import ClassRanges, class_ranges, feature_grids, snap_to_grids
 from isohyet.operators.examples import ClassSizes
 from isohyet.operators.scaling import SCALED_VECTOR
 from isohyet.session import checkpointed, concurrently
@@ -32,6 +32,13 @@ MAX_ROWS_PER_TASK = 500_000
 NOISE_GAIN = 1e-9
 
 
+class FittedTrees(NamedTuple):
+    """MLlib models, and the classes they were fitted on in the order in which they decide them."""
+
+    stages: list[Model]
+    classes: list[int]
+
+
 def training_tasks(rows: int, rows_for_one_task: int) -> int:
     """How many tasks should share a fit.
 
@@ -58,7 +65,7 @@ class Forest:
     bins: int = 64
     seed: int = SEED
 
-    def fit(self, rows: DataFrame, sizes: ClassSizes) -> list[Model]:
+    def fit(self, rows: DataFrame, sizes: ClassSizes) -> FittedTrees:
         # Declaring the classes gives absent ones a probability too, and saves MLlib a scan.
         declared = rows.withMetadata(
             "label", {"ml_attr": {"type": "nominal", "num_vals": CLASS_COUNT}}
@@ -72,7 +79,7 @@ class Forest:
             featureSubsetStrategy="sqrt",
             seed=self.seed,
         )
-        return [_only_probability(forest.fit(declared), "_forest")]
+        return FittedTrees([_only_probability(forest.fit(declared), "_forest")], sorted(sizes))
 
 
 @dataclass(frozen=True)
@@ -82,8 +89,7 @@ class BoostedTrees:
     MLlib boosts two classes only, so the classes form a chain: each link tells one class from all
     later ones, and is fitted on the rows of just those classes. A class's probability is that of
     passing all earlier links and stopping at its own, so the losses of the links add up to the
-    multiclass log loss. The chain follows the order of ``sizes``. If that is the precedence of the
-    labels, each link has a single event to learn, and its trees need few passes over the data.
+    multiclass log loss.
     """
 
     name: ClassVar[str] = "boosted"
@@ -95,9 +101,11 @@ class BoostedTrees:
     bins: int = 128
     seed: int = SEED
 
-    def fit(self, rows: DataFrame, sizes: ClassSizes) -> list[Model]:
-        classes = list(sizes)
-        rows = checkpointed(snap_to_grids(rows, feature_grids(rows, sizes, self.bins, self.seed)))
+    def fit(self, rows: DataFrame, sizes: ClassSizes) -> FittedTrees:
+        ranges = class_ranges(rows)
+        classes = chain_order(ranges, sizes)
+        grids = feature_grids(rows, sum(sizes.values()), ranges, self.bins, self.seed)
+        rows = checkpointed(snap_to_grids(rows, grids))
 
         def fit_link(position: int) -> Model:
             reached = classes[position:]
@@ -119,7 +127,27 @@ class BoostedTrees:
             )
             return _only_probability(booster.fit(remaining), f"_link_{position}")
 
-        return concurrently(rows.sparkSession, fit_link, range(len(classes) - 1))
+        links = concurrently(rows.sparkSession, fit_link, range(len(classes) - 1))
+        return FittedTrees(links, classes)
+
+
+def chain_order(ranges: ClassRanges, sizes: ClassSizes) -> list[int]:
+    """The order of classes that makes a chain cheap to fit.
+
+    A class that one split sets apart from all remaining ones goes first, because its trees need a
+    single pass. Failing that the largest does, which spares the later links its rows.
+    """
+    remaining, order = sorted(sizes, key=lambda label: (-sizes[label], label)), []
+
+    def stands_apart(label: int) -> bool:
+        low, high = ranges[label].T
+        others = np.hstack([ranges[other] for other in remaining if other != label])
+        return bool(((high < others.min(axis=1)) | (low > others.max(axis=1))).any())
+
+    while len(remaining) > 1:
+        order.append(next(filter(stands_apart, remaining), remaining[0]))
+        remaining.remove(order[-1])
+    return order + remaining
 
 
 Learner = Forest | BoostedTrees

@@ -60,11 +60,6 @@ class LabelRules:
     min_days: int = 1
     missing_as_zero: bool = False
 
-    def precedence(self, label: int) -> int:
-        """How many events are tried before this class. Normal days come after all of them."""
-        codes = [event.code for event in self.events]
-        return codes.index(label) if label in codes else len(codes)
-
 
 DROUGHT_FIRST = LabelRules()
 COLD_FIRST = LabelRules(Frame.INCLUSIVE_ROWS, EVENTS[::-1], missing_as_zero=True)

@@ -9,10 +9,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from isohyet.jobs.labelling import label_series
-from isohyet.models.binning import feature_grids, snap_to_grids
+from isohyet.models.binning import class_ranges, feature_grids, snap_to_grids
 from isohyet.models.bundle import load_bundle, save_bundle
 from isohyet.models.classifier import Balance, Trainer
-from isohyet.models.learners import BoostedTrees, Forest
+from isohyet.models.learners import BoostedTrees, Forest, chain_order
 from isohyet.models.loss_curve import loss_curve
 from isohyet.models.validation import cross_validate
 from isohyet.operators.events import COLD_FIRST
@@ -72,7 +72,7 @@ def test_values_snap_to_the_nearest_point_of_a_class_aware_grid(spark):
     rows = frame(spark, "label int, features array<double>", zip(labels.tolist(), values.tolist()))
     rows = rows.withColumn(SCALED_VECTOR, array_to_vector("features"))
 
-    grid, constant = grids = feature_grids(rows, class_sizes(rows), bins=16, seed=1)
+    grid, constant = grids = feature_grids(rows, 500, class_ranges(rows), bins=16, seed=1)
     assert constant == [0] and len(grid) <= 16
     assert grid.index(values[labels == 1, 0].min()) == grid.index(values[labels == 0, 0].max()) + 1
     for _, (value, _), snapped in snap_to_grids(rows, grids).collect():
@@ -82,12 +82,18 @@ def test_values_snap_to_the_nearest_point_of_a_class_aware_grid(spark):
 def test_sharp_limits_need_one_split_per_event(spark, small_data_dir, folder):
     days = read_station_days(spark, small_data_dir)
     examples = to_examples(label_series(days, folder, COLD_FIRST))
-    model = Trainer(BoostedTrees(rounds=2), Balance.WEIGHTS, rules=COLD_FIRST).fit(examples)
-    assert model.classes == [4, 3, 2, 1, 0]
+    model = Trainer(BoostedTrees(rounds=2), Balance.WEIGHTS).fit(examples)
+    assert sorted(model.classes[:2]) == [3, 4] and model.classes[2:] == [1, 0, 2]
     assert {tree.depth for link in model.tree_stages for tree in link.trees} == {1}
     assert model.score(examples).where("label <> prediction").isEmpty()
 
 
+def test_overlapping_classes_are_chained_by_size():
+    ends = {0: (0, 5), 1: (4, 9), 2: (1, 2), 3: (3, 6)}
+    ranges = {label: np.array([pair]) for label, pair in ends.items()}
+    assert chain_order(ranges, {0: 90, 1: 5, 2: 1, 3: 7}) == [0, 2, 3, 1]
+
+
 def test_event_detector(spark, data_dir):
     scored = training.train_event_detector(spark, data_dir).toPandas()
     assert set(scored.label) == {0, 1} and (scored.prediction == (scored.p_event > 0.5)).all()
