@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+import os
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from isohyet.plans.catalog import QUERIES
 from isohyet.session import build_session
 from isohyet.sources import text_files
 from isohyet.sources.parquet import write_table
-from isohyet.sources.tables import read_station_days, read_table, stream_table
+from isohyet.sources.tables import read_station_days, read_table, stream_table, table_path
 from isohyet.streaming import alerts, readings
 from isohyet.streaming.scoring import start_scoring
 from isohyet.streaming.sinks import wait_for
@@ -121,8 +122,9 @@ def _stream(spark: SparkSession, options: Options) -> DataFrame:
 
 
 def _query(spark: SparkSession, options: Options) -> DataFrame:
-    """Run a ready-made query and store its result as Parquet."""
-    return write_table(QUERIES[options.name](spark, options.input), options.output)
+    """Run a ready-made query and store its result as a table of that name."""
+    result = QUERIES[options.name](spark, options.input)
+    return write_table(result, table_path(options.output, options.name))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -177,6 +179,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     if getattr(options, "table", None) == "responses" and not options.bundle:
         parser.error("streaming responses needs --bundle")
+    if options.run is _store and os.path.abspath(options.input) == os.path.abspath(options.output):
+        parser.error("store would overwrite the tables that it reads; give another output folder")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("isohyet").setLevel(logging.INFO)
     options.run(build_session("isohyet"), options).show(10)

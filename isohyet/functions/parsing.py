@@ -4,10 +4,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def parse_day(text: Column) -> Column:
-    """The real calendar day that exactly eight digits (yyyyMMdd) name."""
-    dashed = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
-    return F.when(text.rlike(r"^(?!0000)[0-9]{8}\z"), dashed.try_cast("date"))
+def parse_eight_digits(text: Column) -> Column:
+    """The number that exactly eight digits spell; negative or null for any other text.
+
+    Behind a leading 1, eight characters make a number of nine digits only if they are all digits.
+    """
+    prefixed = F.concat(F.lit("1"), text).try_cast("int")
+    return F.when(F.octet_length(text) == 8, prefixed - 100_000_000)
+
+
+def day_of(number: Column) -> Column:
+    """The calendar day that a number of the form yyyyMMdd names, if there is one."""
+    year, month, day = (number / 10_000).cast("int"), (number / 100).cast("int") % 100, number % 100
+    days_in_month = F.day(F.last_day(F.make_date(year, month, F.lit(1))))
+    in_real_month = F.when(day.between(1, days_in_month), F.make_date(year, month, day))
+    return F.when((year > 0) & month.between(1, 12), in_real_month)
 
 
 def parse_integer(text: Column) -> Column:

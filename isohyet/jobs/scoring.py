@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from isohyet.models import scoring
 from isohyet.models.bundle import load_bundle
+from isohyet.operators.rain_grid import blend_with_gauges
 from isohyet.operators.responses import now_as_text
 from isohyet.session import checkpointed
 from isohyet.sources.parquet import write_table
 from isohyet.sources.reports import save_tables
-from isohyet.sources.tables import read_station_days, read_table, table_path
+from isohyet.sources.tables import read_rain_grid, read_station_days, read_table, table_path
 
 
 def score_requests(spark: SparkSession, bundle: str, data_dir: str, output: str) -> DataFrame:
@@ -53,5 +54,7 @@ def score_batches(spark: SparkSession, bundle: str, data_dir: str, output: str)
 
 def score_station_days(spark: SparkSession, bundle: str, data_dir: str, output: str) -> DataFrame:
     """Store the model's answer for every complete station-day, the latest being marked."""
-    scored = scoring.score_days(read_station_days(spark, data_dir), load_bundle(spark, bundle))
-    return write_table(scored, table_path(output, "scored_days"))
+    model, days = load_bundle(spark, bundle), read_station_days(spark, data_dir)
+    if scoring.needs_rain_grid(model):
+        days = blend_with_gauges(days, read_rain_grid(spark, data_dir))
+    return write_table(scoring.score_days(days, model), table_path(output, "scored_days"))

@@ -7,6 +7,7 @@ from isohyet.functions.classes import CLASS_NAMES, PROBABILITY_COLUMNS, probabil
 from isohyet.models.classifier import EventModel
 from isohyet.operators.examples import complete_rows, feature_array
 from isohyet.operators.features import feature_table
+from isohyet.operators.rain_grid import BLENDED_FEATURES, fill_temperatures
 from isohyet.operators.requests import (
     align_features,
     regroup_batches,
@@ -56,9 +57,17 @@ def answer_batches(bodies: DataFrame, model: EventModel) -> DataFrame:
     return regroup_batches(answer(unpack_batches(bodies), model), "station_id", *RESPONSE_COLUMNS)
 
 
+def needs_rain_grid(model: EventModel) -> bool:
+    """Whether the model was trained on, and so must be given, days blended with gridded rain."""
+    return tuple(model.feature_names) == BLENDED_FEATURES
+
+
 def score_days(days: DataFrame, model: EventModel) -> DataFrame:
     """Score every station-day that has all features, and mark the latest of each station."""
-    complete = complete_rows(feature_table(days, model.frame), model.feature_names)
+    features = feature_table(days, model.frame)
+    if needs_rain_grid(model):
+        features = fill_temperatures(features)
+    complete = complete_rows(features, model.feature_names)
     # The features have left each station's days together, so this needs no further shuffle.
     is_latest = F.col("date") == F.max("date").over(Window.partitionBy("station_id"))
     rows = complete.select(

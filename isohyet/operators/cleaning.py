@@ -6,31 +6,34 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isohyet.functions.parsing import parse_day
+from isohyet.functions.parsing import day_of, parse_eight_digits
 from isohyet.functions.randomness import SEED
 from isohyet.functions.readings import UNIT_DIVISORS, converted_value, passed_quality
 from isohyet.operators.joins import join_stations
 
 
-def has_text_dates(observations: DataFrame) -> bool:
-    return dict(observations.dtypes)["date"] == "string"
+def with_real_date(observations: DataFrame, name: str = "date") -> DataFrame:
+    """Set column ``name`` to ``date`` as a date, which is null where text names no real day.
+
+    Every reading passes through this, so the text is read once, into a number. Spark would copy
+    that step many times into any filter on the date, but cannot copy it past a generator.
+    """
+    if dict(observations.dtypes)["date"] != "string":
+        return observations.withColumn(name, F.col("date").cast("date"))
+    numbered = observations.withColumn(name, parse_eight_digits(F.col("date")))
+    return numbered.withColumn(name, F.explode(F.array(day_of(F.col(name)))))
 
 
 def parse_dates(observations: DataFrame) -> DataFrame:
     """Turn a text ``date`` into a date, null if it is invalid, and add ``year`` and ``month``."""
-    if has_text_dates(observations):
-        observations = observations.withColumn("date", parse_day(F.col("date")))
-    elif {"year", "month"} <= set(observations.columns):
-        return observations
-    return observations.withColumns({"year": F.year("date"), "month": F.month("date")})
+    dated = with_real_date(observations)
+    if {"year", "month"} <= set(dated.columns):
+        return dated
+    return dated.withColumns({"year": F.year("date"), "month": F.month("date")})
 
 
 def keep_dated(observations: DataFrame) -> DataFrame:
     """``parse_dates`` for only the rows that have a station and a valid date."""
-    if has_text_dates(observations):
-        # Spark would copy the parser into the filter. Behind a generator it runs once per row.
-        parsed_once = F.explode(F.array(parse_day(F.col("date"))))
-        observations = observations.withColumn("date", parsed_once)
     return parse_dates(observations).where("station_id IS NOT NULL AND date IS NOT NULL")
 
 
@@ -44,14 +47,19 @@ def flag_quality(observations: DataFrame) -> DataFrame:
     return observations.withColumn("quality_passed", passed_quality())
 
 
+def clean_values(observations: DataFrame) -> DataFrame:
+    """Observations converted and flagged, for work that needs no dates."""
+    if {"value_converted", "quality_passed"} <= set(observations.columns):
+        return observations
+    return flag_quality(convert_units(observations))
+
+
 def clean_readings(observations: DataFrame) -> DataFrame:
     """Observations as the other operators take them: dated, converted and flagged.
 
     No row is dropped, and a table that has been cleaned before passes through.
     """
-    if {"value_converted", "quality_passed"} <= set(observations.columns):
-        return parse_dates(observations)
-    return observations.transform(parse_dates).transform(convert_units).transform(flag_quality)
+    return clean_values(parse_dates(observations))
 
 
 def stamp_ingestion(readings: DataFrame, at: datetime | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isohyet.functions.numeric import percentage
+from isohyet.operators.cleaning import keep_dated
 from isohyet.operators.tallies import count_rows, tally
 from isohyet.schemas import DAY_KEY, READING_KEY
 
@@ -77,7 +78,7 @@ def volume_overview(spans: DataFrame) -> DataFrame:
 
 def station_gaps(readings: DataFrame) -> DataFrame:
     """Each run of unreported days that lies between two reported days of a station."""
-    days = readings.where(F.col("station_id").isNotNull()).select(*DAY_KEY).distinct()
+    days = keep_dated(readings).select(*DAY_KEY).distinct()
     previous = F.lag("date").over(Window.partitionBy("station_id").orderBy("date"))
     return days.select(
         "station_id",

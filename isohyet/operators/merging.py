@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isohyet.functions.parsing import parse_day
-from isohyet.operators.cleaning import has_text_dates, keep_dated, parse_dates
+from isohyet.operators.cleaning import keep_dated, parse_dates, with_real_date
 from isohyet.operators.joins import join_stations
 from isohyet.operators.quality import deduplicate
 from isohyet.operators.station_days import pivot_elements
@@ -23,11 +22,10 @@ def keyed_readings(observations: DataFrame) -> DataFrame:
 
 def unkeyed_readings(observations: DataFrame) -> DataFrame:
     """All other readings, as they were sent, with the first unusable field as ``reason``."""
-    fields = {name: F.col(name) for name in (*READING_KEY, "value")}
-    if has_text_dates(observations):
-        fields["date"] = parse_day(F.col("date"))
-    reason = F.coalesce(*(F.when(field.isNull(), name) for name, field in fields.items()))
-    return observations.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    fields = {name: "day" if name == "date" else name for name in (*READING_KEY, "value")}
+    reason = F.coalesce(*(F.when(F.isnull(column), name) for name, column in fields.items()))
+    checked = with_real_date(observations, "day").withColumn("reason", reason)
+    return checked.where(F.col("reason").isNotNull()).drop("day")
 
 
 def winning_readings(observations: DataFrame) -> DataFrame:

@@ -68,15 +68,14 @@ def monthly_counts(readings: DataFrame) -> DataFrame:
 
 def monthly_volume_stats(readings: DataFrame) -> DataFrame:
     """The number of months with readings, their mean and median volume, and the first peak."""
-    # Undated rows are left out after counting; filtering them first would parse each date twice.
-    rows = F.when(F.col("month_start").isNotNull(), F.col("row_count"))
-    fullest_first = F.when(rows.isNotNull(), F.struct(-rows, "month_start"))
-    return monthly_counts(readings).agg(
-        F.count(rows).alias("month_count"),
-        F.avg(rows).alias("avg_rows"),
-        F.median(rows).alias("median_rows"),
+    months = monthly_counts(readings).where(F.col("year").isNotNull())
+    fullest_first = F.struct(-F.col("row_count"), "month_start")
+    return months.agg(
+        F.count("*").alias("month_count"),
+        F.avg("row_count").alias("avg_rows"),
+        F.median("row_count").alias("median_rows"),
         F.min_by("month_start", fullest_first).alias("peak_month"),
-        F.max(rows).alias("peak_rows"),
+        F.max("row_count").alias("peak_rows"),
     )
 
 

@@ -89,12 +89,12 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_pass_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many readings passed and failed the source's quality check."""
-    return quality.pass_rates(inputs.readings(spark, data_dir))
+    return quality.pass_rates(inputs.values(spark, data_dir))
 
 
 def top_quality_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten commonest pairs of element and quality flag among failed readings."""
-    return quality.top_failures(inputs.readings(spark, data_dir))
+    return quality.top_failures(inputs.values(spark, data_dir))
 
 
 def monthly_element_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +110,7 @@ def monthly_stations_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def element_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings per element, largest first."""
-    return volume.element_counts(inputs.readings(spark, data_dir))
+    return volume.element_counts(inputs.values(spark, data_dir))
 
 
 def monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +126,7 @@ def monthly_volume_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 states with most readings."""
     stations = read_table(spark, data_dir, "stations")
-    return volume.top_states(inputs.readings(spark, data_dir), stations)
+    return volume.top_states(inputs.values(spark, data_dir), stations)
 
 
 def volume_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +151,7 @@ def station_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def temperature_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Range, mean and spread of each temperature element."""
-    return climate.temperature_stats(inputs.readings(spark, data_dir))
+    return climate.temperature_stats(inputs.values(spark, data_dir))
 
 
 def tmax_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,7 +161,7 @@ def tmax_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def value_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact 50-bin distributions of the daily maximum and minimum temperature."""
-    return climate.temperature_histogram(inputs.readings(spark, data_dir))
+    return climate.temperature_histogram(inputs.values(spark, data_dir))
 
 
 def archive_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:

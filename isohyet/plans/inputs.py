@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from isohyet.models.bundle import save_bundle
 from isohyet.models.classifier import EventModel, Trainer
 from isohyet.operators.area import area_stations
-from isohyet.operators.cleaning import clean_readings
+from isohyet.operators.cleaning import clean_readings, clean_values
 from isohyet.operators.examples import in_split, split_random, to_examples
 from isohyet.sources.filesystem import scratch_folder
 from isohyet.sources.tables import read_table
@@ -15,6 +15,11 @@ def readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_readings(read_table(spark, data_dir, "observations"))
 
 
+def values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings without their dates, which then are neither read nor parsed."""
+    return clean_values(read_table(spark, data_dir, "observations")).drop("date")
+
+
 def study_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return area_stations(read_table(spark, data_dir, "stations"))
 

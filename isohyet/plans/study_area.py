@@ -17,8 +17,11 @@ def _readings_and_area(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
     return inputs.readings(spark, data_dir), inputs.study_stations(spark, data_dir)
 
 
-def _element_in_area(spark: SparkSession, data_dir: str, element: str) -> DataFrame:
-    readings, stations = _readings_and_area(spark, data_dir)
+def _values_and_area(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return inputs.values(spark, data_dir), inputs.study_stations(spark, data_dir)
+
+
+def _element_in_area(element: str, readings: DataFrame, stations: DataFrame) -> DataFrame:
     return area.area_readings(keep_elements(readings, element), stations)
 
 
@@ -84,37 +87,37 @@ def stations_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def observations_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings and reporting stations per region."""
-    return area.observations_by(*_readings_and_area(spark, data_dir), "region")
+    return area.observations_by(*_values_and_area(spark, data_dir), "region")
 
 
 def region_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed stations, reporting stations and readings per region."""
-    return area.region_distribution(*_readings_and_area(spark, data_dir))
+    return area.region_distribution(*_values_and_area(spark, data_dir))
 
 
 def precipitation_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The range and mean of daily rain in the study area."""
-    return climate.precipitation_stats(_element_in_area(spark, data_dir, "PRCP"))
+    return climate.precipitation_stats(_element_in_area("PRCP", *_values_and_area(spark, data_dir)))
 
 
 def tmax_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily maximum temperature in each region."""
-    return climate.tmax_by(_element_in_area(spark, data_dir, "TMAX"), "region")
+    return climate.tmax_by(_element_in_area("TMAX", *_values_and_area(spark, data_dir)), "region")
 
 
 def tmax_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The study area's mean daily maximum temperature, month by month."""
-    return climate.tmax_trend(_element_in_area(spark, data_dir, "TMAX"))
+    return climate.tmax_trend(_element_in_area("TMAX", *_readings_and_area(spark, data_dir)))
 
 
 def sampled_temperature_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The study area's temperature distributions as a 10% sample estimates them."""
-    return climate.sampled_temperature_histogram(*_readings_and_area(spark, data_dir))
+    return climate.sampled_temperature_histogram(*_values_and_area(spark, data_dir))
 
 
 def top_countries_by_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 countries of the study area with most readings."""
-    readings, stations = _readings_and_area(spark, data_dir)
+    readings, stations = _values_and_area(spark, data_dir)
     return area.top_countries_by_observations(readings, stations, _names(spark, data_dir))
 
 
@@ -131,7 +134,7 @@ def country_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_elements_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most measured elements in each of the five countries with most readings."""
-    return area.top_elements_per_country(*_readings_and_area(spark, data_dir))
+    return area.top_elements_per_country(*_values_and_area(spark, data_dir))
 
 
 def area_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from isohyet import schemas
 from isohyet.functions.numeric import nan_to_null
 from isohyet.sources import filesystem
+from isohyet.sources.parquet import read_stored
 
 # A stream works off a backlog in batches of this size, so that a stop loses little work.
 BATCH_BYTES = 256 * 2**30
@@ -25,20 +26,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     ``observations`` is read with the schema of its files instead, because it may be either the
     raw archive or the parsed and enriched table that an ingest writes.
     """
-    reader = spark.read if name == "observations" else spark.read.schema(schemas.TABLES[name])
-    return reader.parquet(_existing_path(spark, data_dir, name))
+    path = _existing_path(spark, data_dir, name)
+    if name == "observations":
+        return spark.read.parquet(path)
+    return read_stored(spark, path, schemas.TABLES[name])
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """Read the files of a table as they arrive, with its declared schema."""
-    path = _existing_path(spark, data_dir, name)
+    """Read the files of a table as they arrive, with its declared schema.
+
+    Observations that an ingest has stored by year keep the schema that it gave them.
+    """
+    path, schema = _existing_path(spark, data_dir, name), schemas.TABLES[name]
+    if name == "observations" and filesystem.matching(spark, f"{path}/year=*"):
+        schema = read_table(spark, data_dir, name).schema
     if filesystem.is_file(spark, path):
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
         path = table_path(data_dir, f"{{{name}}}")
-    reader = spark.readStream.schema(schemas.TABLES[name])
-    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
 
 def read_station_days(spark: SparkSession, data_dir: str) -> DataFrame:

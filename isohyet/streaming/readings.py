@@ -11,7 +11,7 @@ from isohyet.operators.volume import (
     combine_station_months,
     station_months,
 )
-from isohyet.schemas import DAY_KEY, MEASURES, MONTH
+from isohyet.schemas import COORDINATES, DAY_KEY, MEASURES, MONTH
 from isohyet.sources.parquet import KeyedTable
 from isohyet.sources.tables import table_path
 from isohyet.streaming.sinks import LiveTable, append_to_table, merge_into_table
@@ -52,15 +52,16 @@ def start_station_days(observations: DataFrame, output: str, every: str | None =
     """Keep the wide daily table current, partitioned by year and month.
 
     The lowest value wins, so merging a batch twice or out of order changes nothing. That makes the
-    table its own state, and the stream needs none.
+    table its own state, and the stream needs none. Coordinates are kept if the readings have them.
     """
+    carried = [name for name in COORDINATES if name in observations.columns]
 
     def to_days(readings: DataFrame) -> DataFrame:
-        return parse_dates(pivot_elements(readings))
+        return parse_dates(pivot_elements(readings, *carried))
 
     def lowest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         both = stored.unionByName(arrived).groupBy(*DAY_KEY, *MONTH)
-        return both.agg(*(F.min(name).alias(name) for name in MEASURES))
+        return both.agg(*(F.min(name).alias(name) for name in (*carried, *MEASURES)))
 
     path, schema = table_path(output, "station_days"), to_days(observations).schema
     table = KeyedTable(observations.sparkSession, path, schema, DAY_KEY, MONTH)

@@ -5,7 +5,7 @@ import pytest
 from isohyet.cli import main
 from isohyet.sources import text_files
 from isohyet.sources.tables import read_table
-from tests.support import json_lines
+from tests.support import assert_rows, json_lines
 
 YEARS = "--years 2021 2022 2023 2024 2025"
 
@@ -29,9 +29,10 @@ def test_from_landed_files_to_scores(spark, data_dir, folder):
     run(f"profile area {folder}/tables {folder}/area --box -90 0 -180 180")
     assert 0 < rows("area/headline.parquet").first().total_records < total
     run(f"query monthly_counts {folder}/tables {folder}/counts")
-    assert rows("counts").toPandas().row_count.sum() == total
+    assert rows("counts/monthly_counts.parquet").toPandas().row_count.sum() == total
     run(f"stream observations {folder}/in {folder}/live")
-    assert rows("live/observations.parquet").count() == total
+    run(f"stream monthly-summary {folder}/live {folder}/live")
+    assert_rows(rows("live/monthly_summary.parquet"), rows("tables/monthly_summary.parquet"))
 
     run(f"train forest {folder}/tables {folder}/model --trees 3 --box -90 90 -180 180")
     assert [report["model_name"] for report in json_lines(f"{folder}/model/reports")] == ["forest"]
@@ -40,7 +41,9 @@ def test_from_landed_files_to_scores(spark, data_dir, folder):
     assert answered == read_table(spark, data_dir, "score_requests").count()
 
 
-@pytest.mark.parametrize("command", ["", "ingest a b", "query nothing a b", "stream responses a b"])
-def test_incomplete_commands_are_refused(command):
+@pytest.mark.parametrize(
+    "command", ["", "ingest a b", "query nothing a b", "stream responses a b", "store a ./a/"]
+)
+def test_incomplete_and_harmful_commands_are_refused(command):
     with pytest.raises(SystemExit):
         run(command)

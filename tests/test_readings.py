@@ -1,12 +1,15 @@
 """Cleaning, checking and profiling readings, on rows whose answers are worked out by hand."""
 
+import calendar
+import itertools
 from datetime import UTC, date, datetime
 
 from isohyet.functions.geo import STUDY_AREA, inside, region
 from isohyet.operators import cleaning, climate, coverage, quality, volume
 from isohyet.operators.tallies import tally
+from isohyet.plans import ingest_sql, inputs
 from tests.odd_tables import BAD_DATES
-from tests.support import NAN, assert_rows, day, frame
+from tests.support import NAN, assert_matches_sql, assert_rows, day, frame
 
 
 def readings(spark, rows):
@@ -21,6 +24,21 @@ def test_only_real_days_in_eight_digits_are_dates(spark):
     assert dict(parsed.select("station_id", "date").collect()) == expected
 
 
+def test_every_month_and_day_number_agrees_with_the_calendar(spark):
+    def real(year, month, number):
+        return month in range(1, 13) and 1 <= number <= calendar.monthrange(year, month)[1]
+
+    parts = list(itertools.product((1900, 2000, 2023, 2024), range(15), range(34)))
+    expected = {f"{y}{m:02}{d:02}": date(y, m, d) if real(y, m, d) else None for y, m, d in parts}
+    parsed = readings(spark, [(text, text) for text in expected]).select("station_id", "date")
+    assert dict(parsed.collect()) == expected
+
+
+def test_filters_on_parsed_dates_tolerate_damaged_ones(spark, odd_dir):
+    years = cleaning.keep_years(inputs.readings(spark, odd_dir), 2023, 2024)
+    assert_matches_sql(years, odd_dir, ingest_sql.SCAN_PROCESSED_YEARS)
+
+
 def test_units_and_quality(spark):
     rows = [("A", None, "TMAX", 287), ("A", None, "SNWD", 25, None, "")]
     rows += [("A", None, "AWND", 25, None, "I"), ("A", None, "tmax", None, None, " ")]

@@ -63,8 +63,11 @@ def test_a_range_of_years_prunes_folders(spark, small_data_dir):
     assert re.search(r"PartitionFilters: \[.*year#\d+ >= 2023.*year#\d+ <= 2024", plan)
 
 
-def test_the_pivot_parses_each_date_once(spark, small_data_dir):
-    assert physical_plan(QUERIES["pivot_elements"](spark, small_data_dir)).count("RLIKE") == 1
+@pytest.mark.parametrize(
+    "name", ["pivot_elements", "monthly_volume_stats", "station_gaps", "tmax_trend"]
+)
+def test_each_date_is_parsed_once(spark, small_data_dir, name):
+    assert physical_plan(QUERIES[name](spark, small_data_dir)).count("octet_length") == 1
 
 
 @pytest.mark.parametrize(

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from isohyet.functions.classes import probability_columns
-from isohyet.jobs import labelling, training
+from isohyet.jobs import labelling, scoring, training
 from isohyet.models.bundle import load_bundle
 from isohyet.models.learners import BoostedTrees, Forest
 from isohyet.models.scoring import score_days
@@ -96,6 +96,15 @@ def test_multi_source_job_covers_what_gauges_miss(spark, small_data_dir):
     assert len(cells) and set(cells.prediction) <= {0, 1, 2}
 
 
+def test_a_multi_source_bundle_scores_blended_days(spark, odd_dir, folder):
+    trained = training.train_multi_source(spark, odd_dir, folder, Forest(trees=5)).predictions
+    scored = scoring.score_station_days(spark, f"{folder}/models/forest", odd_dir, folder)
+    assert_rows(
+        scored.drop("is_latest", "predicted_event", "confidence"),
+        trained.select("station_id", "date", *probability_columns()),
+    )
+
+
 @pytest.mark.parametrize("form", [archive.enrich_with_stations, series.pivot_elements])
 def test_labelling_takes_enriched_or_wide_input(spark, odd_dir, folder, form):
     table = form(spark, odd_dir).withColumnRenamed("station_id", "station")
