@@ -93,7 +93,7 @@ class BoostedTrees:
     """
 
     name: ClassVar[str] = "boosted"
-    rows_for_one_task: ClassVar[int] = 50_000
+    rows_for_one_task: ClassVar[int] = 8_000
 
     rounds: int = 100
     depth: int = 5
