@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +16,17 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def uri_of(spark: SparkSession, path: str) -> str:
+    """A path with its file system spelled out and its odd characters escaped, for other tools."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toUri().toASCIIString()
+
+
+def path_of(uri: str) -> str:
+    """A URI as the path that Spark's readers take."""
+    return unquote(uri)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     files, location = _locate(spark, path)
     return files.exists(location)
@@ -45,18 +57,22 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return f"{size}@{files.getFileStatus(location).getModificationTime()}"
 
 
-def write_json(spark: SparkSession, path: str, document: dict[str, Any]) -> None:
-    """Overwrite a small JSON document. It gets no checksum file, so it can be edited by hand."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Overwrite a small file. It gets no checksum file, so it can be edited by hand."""
     files, location = _locate(spark, path)
     if files.getUri().getScheme() == "file":
         files = files.getRawFileSystem()
     stream = files.create(location, True)
     try:
-        stream.write(json.dumps(document, indent=2).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, document: dict[str, Any]) -> None:
+    write_bytes(spark, path, json.dumps(document, indent=2).encode())
+
+
 def read_json(spark: SparkSession, path: str) -> dict[str, Any]:
     """A small JSON document. A file that is absent, or was left empty by a stop, reads as {}."""
     files, location = _locate(spark, path)
