@@ -20,6 +20,9 @@ Batches = Iterator[pa.RecordBatch]
 # The most fixed-size entries that a join may broadcast. Larger sides are shuffled.
 BROADCAST_ENTRIES = 2_000_000
 
+# The seed of Spark's xxhash64, for computing the same hash outside Spark.
+HASH_SEED = 42
+
 _supplied_contexts = weakref.WeakSet()
 
 

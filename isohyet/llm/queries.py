@@ -3,7 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isohyet.llm import frames, language, licences, packing, search
+from isohyet.llm import (
+    bpe,
+    frames,
+    jaccard,
+    language,
+    licences,
+    likelihood,
+    packing,
+    repeats,
+    search,
+)
 from isohyet.llm.licence_templates import MENTIONS
 from isohyet.llm.token_store import TokenStore
 from isohyet.llm.tokens import Encoder, tokenizer_file
@@ -21,6 +31,13 @@ def _in_fold(fold: int) -> Column:
     return (F.crc32(frames.doc_id().cast("string")) % 5).eqNullSafe(fold)
 
 
+def score_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability of every document under a model that has not seen one fifth of them."""
+    docs, held_out = read(spark, data_dir), _in_fold(1)
+    scores = likelihood.score(docs, likelihood.MarkovTrainer().fit(docs.where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
 def packed_pieces(docs: DataFrame) -> DataFrame:
     """The pieces of ``docs`` in sequences of 2,048 tokens, with a checksum in place of their ids."""
     encoder = Encoder.from_file(tokenizer_file("word_bpe_49k.json"), end_id=1)
@@ -39,6 +56,24 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.top_k(rows.where(F.col("vec_id") % 50 == 0), rows, k=5)
 
 
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of every document, where nine tenths of shared three-word shingles make a link."""
+    similarity = jaccard.Similarity(width=3, threshold=0.9)
+    return jaccard.near_duplicate_groups(read(spark, data_dir), similarity)
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document lies in repeats of 400 bytes or more, and a digest of the rest."""
+    removed = F.aggregate("spans", F.lit(0), lambda total, span: total + (span.end - span.begin))
+    return repeats.remove_repeats(read(spark, data_dir), window=400).select(
+        "doc_id",
+        "n_bytes",
+        removed.cast("long").alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def store_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents to a token store, and report what is read back through its index."""
     encoder = Encoder.from_file(tokenizer_file("byte_bpe_50k.json"), end_id=2)
@@ -47,6 +82,17 @@ def store_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def encode_byte_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document and decode it again, with a digest of its ids and one of the bytes."""
+    vocabulary = bpe.Vocabulary.from_file(tokenizer_file("byte_bpe_50k.tiktoken"))
+    return bpe.encode(read(spark, data_dir), vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(vocabulary.serialise(F.col("ids")), 256).alias("ids_sha256"),
+        F.sha2(vocabulary.decode(F.col("ids")), 256).alias("decoded_sha256"),
+    )
+
+
 def scan_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences of each document. The base columns count only the plain mentions."""
     matches, names = F.col("matches"), [template.name for template in MENTIONS]

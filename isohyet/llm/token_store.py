@@ -48,9 +48,6 @@ SLOT = np.dtype(
 PLACE = SLOT.names[1:]
 PLACES_SCHEMA = "doc_id long, shard int, offset long, length long, global_start long"
 
-# The seed of Spark's xxhash64, with which a reader outside Spark finds the index part of an id.
-SPARK_HASH_SEED = 42
-
 
 def _fingerprints(doc_ids: np.ndarray) -> np.ndarray:
     return ragged.scramble(doc_ids.view(np.uint64))
@@ -119,7 +116,7 @@ class TokenStore:
     def get(self, doc_id: int) -> np.ndarray | None:
         """The ids of one document, or None, without Spark and in a constant number of reads."""
         key = np.array([doc_id], "<i8")
-        part = (xxh64_intdigest(key.tobytes(), SPARK_HASH_SEED) >> 1) % self.parts
+        part = (xxh64_intdigest(key.tobytes(), frames.HASH_SEED) >> 1) % self.parts
         with _open(self._index_uri(part)) as index:
             if part not in self._functions:
                 self._functions[part] = _read_function(index)
