@@ -1,22 +1,52 @@
 """Applying deliveries of new and corrected data to stored tables.
 
-Each job reads and rewrites only the partitions that a delivery touches. Running one again, after a
-stop or with the same delivery, leaves the same table.
+Each job reads only the partitions that a delivery touches, logs what it changes, and then writes
+those changes. Running one again with the same delivery leaves the same table, and running it again
+after a stop also gives the same log as an unbroken run.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isohyet.operators import merging
+from isohyet.operators.cleaning import parse_dates
 from isohyet.operators.features import feature_table
 from isohyet.operators.station_days import pivot_elements, to_station_days
-from isohyet.schemas import DAY_KEY, MONTH, READING_KEY, STATIONS
+from isohyet.operators.tallies import stacked
+from isohyet.schemas import COORDINATES, DAY_KEY, MONTH, READING_KEY, STATIONS
 from isohyet.session import checkpointed
 from isohyet.sources import filesystem, text_files
-from isohyet.sources.parquet import KeyedTable, write_table
-from isohyet.sources.tables import read_table, table_path
+from isohyet.sources.parquet import KeyedTable, read_stored, write_table
+from isohyet.sources.tables import table_path
+
+LogChanges = Callable[[DataFrame, DataFrame, str], DataFrame]
+
+
+@contextmanager
+def _resumable(spark: SparkSession, output: str) -> Iterator[LogChanges]:
+    """Give a block a way to write each change log once, however often the block is stopped.
+
+    Once a table has been changed, its old values are only in the log. So finished logs are noted
+    with a checksum of their input, and stand until the whole block has run to its end.
+    """
+    note = f"{output}/unfinished_delivery.json"
+    finished, own = filesystem.read_json(spark, note), set()
+
+    def log_changes(changes: DataFrame, delivered: DataFrame, name: str) -> DataFrame:
+        checksum = list(delivered.agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first())
+        own.add(name)
+        if finished.pop(name, None) != checksum:
+            filesystem.write_json(spark, note, finished)
+            write_table(changes, f"{output}/{name}")
+            filesystem.write_json(spark, note, finished | {name: checksum})
+        finished[name] = checksum
+        return read_stored(spark, f"{output}/{name}", changes.schema)
+
+    yield log_changes
+    filesystem.write_json(spark, note, {name: finished[name] for name in finished.keys() - own})
 
 
 def apply_delivery(
@@ -24,19 +54,17 @@ def apply_delivery(
 ) -> DataFrame:
     """Merge landed files into the stored stations, archive and features; return the new features.
 
-    The station file is optional. Stations in it are refreshed too, as they may have moved.
+    The station file is optional.
     """
     filesystem.require(spark, table_path(output, "features"), "stored feature table")
     files = text_files.find_yearly_files(spark, landing, years)
     delivery = checkpointed(text_files.read_observation_files(spark, files.values()))
-    station_file, relisted = f"{landing}/{text_files.STATION_FILE}", None
-    if filesystem.exists(spark, station_file):
-        merge_station_file(text_files.read_station_lines(spark, station_file), output)
-        relisted = text_files.read_station_file(spark, station_file)
-    merge_delivery(delivery, output, name)
-    archive = read_table(spark, output, "observations")
-    stations = _stations_table(spark, output).read()
-    return refresh_features(archive, delivery, stations, output, relisted)
+    station_file = f"{landing}/{text_files.STATION_FILE}"
+    with _resumable(spark, output) as log_changes:
+        if filesystem.exists(spark, station_file):
+            _merge_stations(text_files.read_station_lines(spark, station_file), output, log_changes)
+        _merge_readings(delivery, output, name, log_changes)
+        return _refresh(delivery, _stations_table(spark, output).read(), output, log_changes)
 
 
 def store_archive(observations: DataFrame, output: str) -> DataFrame:
@@ -52,11 +80,18 @@ def merge_delivery(delivery: DataFrame, output: str, name: str = "delivery") ->
     The delivery's changes and its quarantined rows are kept under its ``name``. Returns the merged
     archive with each key's ``previous_value`` and ``action``.
     """
+    with _resumable(delivery.sparkSession, output) as log_changes:
+        return _merge_readings(delivery, output, name, log_changes)
+
+
+def _merge_readings(
+    delivery: DataFrame, output: str, name: str, log_changes: LogChanges
+) -> DataFrame:
     _quarantine(delivery, output, name)
     delivered = checkpointed(merging.winning_readings(delivery))
     table = _readings_table(delivered, output)
     changes = merging.reading_changes(table.read().where(table.touched_by(delivered)), delivered)
-    changes = write_table(changes, f"{output}/changes/source={name}")
+    changes = log_changes(changes, delivered, f"changes/source={name}")
     table.upsert(delivered)
     return merging.with_change_history(table.read(), changes)
 
@@ -76,9 +111,14 @@ def store_stations(stations: DataFrame, output: str) -> DataFrame:
 
 def merge_station_file(lines: DataFrame, output: str) -> DataFrame:
     """Upsert the lines of a station file into the stored register, and return it with actions."""
+    with _resumable(lines.sparkSession, output) as log_changes:
+        return _merge_stations(lines, output, log_changes)
+
+
+def _merge_stations(lines: DataFrame, output: str, log_changes: LogChanges) -> DataFrame:
     table = _stations_table(lines.sparkSession, output)
     merged = merging.merge_stations(table.read(), lines)
-    merged = write_table(merged, table_path(output, "station_changes"))
+    merged = log_changes(merged, lines, "station_changes.parquet")
     table.rewrite(merged.drop("action"))
     return merged
 
@@ -88,42 +128,55 @@ def _stations_table(spark: SparkSession, output: str) -> KeyedTable:
 
 
 def store_features(archive: DataFrame, stations: DataFrame, output: str) -> DataFrame:
-    """Build and store the feature table of a whole archive, by year and month."""
-    features = _with_year(feature_table(to_station_days(merging.keyed_readings(archive), stations)))
-    return _features_table(features, output).overwrite(features)
+    """Build and store the feature table of a whole archive by year and month, with its index."""
+    features = _full_features(archive, stations)
+    table, index = _feature_tables(features, output)
+    stored = table.overwrite(features)
+    index.overwrite(merging.station_month_index(stored))
+    return stored
 
 
-def refresh_features(
-    archive: DataFrame,
-    delivery: DataFrame,
-    stations: DataFrame,
-    output: str,
-    relisted: DataFrame | None = None,
-) -> DataFrame:
+def refresh_features(delivery: DataFrame, stations: DataFrame, output: str) -> DataFrame:
     """Bring the stored feature table up to date, and return the rows inserted or updated.
 
-    Features are recomputed only for the stations that have delivered readings or are ``relisted``.
-    It makes no difference whether ``archive`` already contains the delivery.
+    The archive is not read, since the table holds each day's values itself. Its index of days per
+    station and month tells which months are needed, and which stations have moved.
     """
-    delivered_days = checkpointed(pivot_elements(merging.keyed_readings(delivery)))
-    ids = delivered_days.select("station_id")
-    if relisted is not None:
-        ids = ids.union(relisted.select("station_id"))
-    touched = write_table(ids.distinct(), table_path(output, "refreshed_stations"))
-    series = merging.delivered_series(archive, delivered_days, touched)
-    fresh = feature_table(to_station_days(series, stations))
-    table = _features_table(_with_year(fresh), output)
-    stored = table.read().join(touched, "station_id", "left_semi")
+    with _resumable(delivery.sparkSession, output) as log_changes:
+        return _refresh(delivery, stations, output, log_changes)
+
+
+def _refresh(
+    delivery: DataFrame, stations: DataFrame, output: str, log_changes: LogChanges
+) -> DataFrame:
+    table, index = _feature_tables(_full_features(delivery, stations), output)
+    filesystem.require(delivery.sparkSession, index.path, "index of the stored features")
+    delivered = checkpointed(parse_dates(pivot_elements(merging.keyed_readings(delivery))))
+    months = checkpointed(merging.months_to_recompute(index.read(), delivered, stations))
+    needed, key = table.touched_by(months), list(merging.STATION_MONTH)
+
+    stored = table.read().where(needed).join(months, key)
+    fresh = merging.recomputed_features(stored, delivered, stations)
     changes = merging.feature_changes(stored, fresh)
-    changes = write_table(changes, table_path(output, "feature_changes"))
+    sources = stacked([delivered, stations.select("station_id", *COORDINATES)])
+    changes = log_changes(changes, sources, "feature_changes.parquet")
     table.upsert(_with_year(changes))
+    changed = table.read().where(needed).join(_with_year(changes), key, "left_semi")
+    index.upsert(merging.station_month_index(changed))
     return changes
 
 
+def _full_features(readings: DataFrame, stations: DataFrame) -> DataFrame:
+    return _with_year(feature_table(to_station_days(merging.keyed_readings(readings), stations)))
+
+
 def _with_year(features: DataFrame) -> DataFrame:
     return features.withColumn("year", F.year("date"))
 
 
-def _features_table(features: DataFrame, output: str) -> KeyedTable:
-    path = table_path(output, "features")
-    return KeyedTable(features.sparkSession, path, features.schema, DAY_KEY, MONTH)
+def _feature_tables(features: DataFrame, output: str) -> tuple[KeyedTable, KeyedTable]:
+    spark, index = features.sparkSession, merging.station_month_index(features)
+    return (
+        KeyedTable(spark, table_path(output, "features"), features.schema, DAY_KEY, MONTH),
+        KeyedTable(spark, table_path(output, "feature_index"), index.schema, merging.STATION_MONTH),
+    )

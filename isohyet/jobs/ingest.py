@@ -15,6 +15,7 @@ from isohyet.operators.quality import quality_metrics
 from isohyet.operators.tallies import stacked
 from isohyet.operators.volume import SUMMARY_KEY, monthly_summary
 from isohyet.schemas import MONTH
+from isohyet.session import concurrently
 from isohyet.sources import filesystem
 from isohyet.sources.parquet import (
     KeyedTable,
@@ -38,6 +39,10 @@ log = logging.getLogger(__name__)
 # each month lets it be replaced without reading or rewriting the rows of any other file.
 FILE_PARTITIONS = (*MONTH, "file_year")
 
+# A file's folders get this mark before it is taken in again. The mark survives only in the months
+# for which the new file has no reading any more, and those are then emptied, once.
+MARK = "_not_replaced.json"
+
 
 def ingest(spark: SparkSession, years: Iterable[int], landing: str, output: str) -> DataFrame:
     """Overwrite the observation, station, summary and quality tables; return the observations.
@@ -102,13 +107,22 @@ def _replace_files(
         for year, path in files.items()
     )
     rows = _enriched(observations, stations)
-    pattern = f"{table}/year=*/month=*/file_year={{{','.join(map(str, files))}}}/*.parquet"
-    before = set(filesystem.matching(spark, pattern))
+    pattern = f"{table}/year=*/month=*/file_year={{{','.join(map(str, files))}}}"
+
+    def mark(folder: str, holds_rows: bool) -> None:
+        filesystem.write_json(spark, f"{folder}/{MARK}", {"holds_rows": holds_rows})
+
+    def empty(folder: str) -> None:
+        write_table(rows.drop(*FILE_PARTITIONS).limit(0), folder)
+        mark(folder, holds_rows=False)
+
+    for folder in filesystem.matching(spark, pattern):
+        if not filesystem.read_json(spark, f"{folder}/{MARK}"):
+            mark(folder, holds_rows=True)
     replace_partitions(rows, table, FILE_PARTITIONS)
-    after = set(filesystem.matching(spark, pattern))
+    after = filesystem.matching(spark, pattern)
+    marks = {folder: filesystem.read_json(spark, f"{folder}/{MARK}") for folder in after}
+    concurrently(spark, empty, [folder for folder in after if marks[folder].get("holds_rows")])
 
-    # Parts that have survived lie in months for which the new file has no reading any more.
-    for outdated in {part.rpartition("/")[0] for part in before & after}:
-        write_table(rows.drop(*FILE_PARTITIONS).limit(0), outdated)
-    names = {re.findall(r"/year=([^/]+)/month=([^/]+)/", part)[-1] for part in after}
+    names = {re.findall(r"/year=([^/]+)/month=([^/]+)/", folder)[-1] for folder in after}
     return {tuple(int(text) if text.isdigit() else None for text in name) for name in names}

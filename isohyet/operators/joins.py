@@ -10,6 +10,8 @@ from isohyet.session import shuffle_partitions
 BUSY_SHARE = 0.005
 # The share of the readings that is looked at to find busy stations. All readings are joined.
 PROBED_SHARE = 0.05
+# A stream cannot be probed, so all of its stations are spread over up to this many tasks.
+STREAM_SALTS = 32
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -23,13 +25,10 @@ def join_stations(readings: DataFrame, stations: DataFrame, how: str = "left") -
     """Join single readings to stations by ``station_id``; ``how`` is left, inner or left_semi.
 
     A station table that fits is broadcast, and the readings stay where they are. A larger one is
-    joined by a shuffle with busy stations salted. A stream cannot be probed for those, so it
-    relies on Spark to split skewed partitions of each micro-batch.
+    joined by a shuffle with busy stations salted.
     """
     if fits_broadcast(stations):
         return readings.join(F.broadcast(stations), "station_id", how)
-    if readings.isStreaming:
-        return readings.join(stations, "station_id", how)
     return _salted_join(readings, stations, how)
 
 
@@ -39,9 +38,13 @@ def _salted_join(readings: DataFrame, stations: DataFrame, how: str) -> DataFram
     The salt is the number of the input split. That separates even identical rows, and is the same
     when a lost task runs again. Only the busy stations' own rows are repeated for every salt.
     """
-    probe = readings.select("station_id").dropna().sample(fraction=PROBED_SHARE, seed=SEED)
-    is_busy = F.col("station_id").isin(probe.stat.freqItems(["station_id"], BUSY_SHARE).first()[0])
     salts = shuffle_partitions(readings.sparkSession)
+    if readings.isStreaming:
+        is_busy, salts = F.lit(True), min(salts, STREAM_SALTS)
+    else:
+        probe = readings.select("station_id").dropna().sample(fraction=PROBED_SHARE, seed=SEED)
+        [busy] = probe.stat.freqItems(["station_id"], BUSY_SHARE).first()
+        is_busy = F.col("station_id").isin(busy)
 
     one_salt = F.when(is_busy | F.col("station_id").isNull(), F.spark_partition_id() % salts)
     last_salt = F.when(is_busy, salts - 1).otherwise(0)

@@ -1,15 +1,31 @@
 """What a delivery changes in the archive, the station register and the feature table."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from isohyet.functions.numeric import nan_to_null
 from isohyet.operators.cleaning import keep_dated, parse_dates, with_real_date
-from isohyet.operators.joins import join_stations
+from isohyet.operators.features import feature_table, in_date_order
 from isohyet.operators.quality import deduplicate
-from isohyet.operators.station_days import pivot_elements
-from isohyet.schemas import DAY_KEY, FEATURES, MEASURES, READING_KEY, STATIONS
+from isohyet.schemas import (
+    COORDINATES,
+    DAY_KEY,
+    FEATURES,
+    MEASURES,
+    MONTH,
+    READING_KEY,
+    STATIONS,
+    WINDOW_LENGTHS,
+)
 from isohyet.sources.text_files import parse_station_lines, station_field
 
+STATION_MONTH = ("station_id", *MONTH)
+
+# A day's features depend on at most this many rows before it.
+REACH = max(WINDOW_LENGTHS)
+
 
 def _action(is_new: Column, differs: Column) -> Column:
     return F.when(is_new, "inserted").when(differs, "updated").otherwise("unchanged")
@@ -74,15 +90,53 @@ def merge_stations(register: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def delivered_series(
-    archive: DataFrame, delivered_days: DataFrame, touched: DataFrame
-) -> DataFrame:
-    """The whole daily series of the ``touched`` stations, delivered values taking precedence."""
-    archived_days = pivot_elements(keyed_readings(join_stations(archive, touched, "left_semi")))
-    old = archived_days.withColumnsRenamed({name: f"old_{name}" for name in MEASURES})
-    return delivered_days.join(old, list(DAY_KEY), "full").select(
-        *DAY_KEY, *(F.coalesce(name, f"old_{name}").alias(name) for name in MEASURES)
+def station_month_index(features: DataFrame) -> DataFrame:
+    """The number of ``days`` and the position of each station in each month of a feature table."""
+    position = (F.min(name).alias(name) for name in COORDINATES)
+    return features.groupBy(*STATION_MONTH).agg(F.count("*").alias("days"), *position)
+
+
+def months_to_recompute(index: DataFrame, delivered: DataFrame, stations: DataFrame) -> DataFrame:
+    """The station-months that a delivery or a move can change, or that such a change depends on.
+
+    Those are the months within the longest window of a delivered one, counted in rows so that gaps
+    do not matter, and all months of a station that has ``moved`` in the register.
+    """
+    listed = stations.select("station_id", *(nan_to_null(c).alias(f"new_{c}") for c in COORDINATES))
+    elsewhere = F.array(*COORDINATES) != F.array(*(f"new_{name}" for name in COORDINATES))
+    moved = F.col("days").isNotNull() & elsewhere
+    hit = delivered.select(*STATION_MONTH).distinct().withColumn("hit", F.lit(True))
+    months = index.join(hit, list(STATION_MONTH), "full").join(listed, "station_id", "left")
+
+    def rows_from_nearest_hit(order: Callable[[str], Column]) -> Column:
+        along = Window.partitionBy("station_id").orderBy(*map(order, MONTH))
+        days = F.zeroifnull("days")
+        through = F.sum(days).over(along)
+        return through - days - F.max(F.when(F.col("hit"), through)).over(along)
+
+    distance = F.least(rows_from_nearest_hit(F.asc), rows_from_nearest_hit(F.desc))
+    marked = months.withColumns({"moved": moved, "near": distance < REACH})
+    return marked.where("moved OR near").select(*STATION_MONTH, "moved")
+
+
+def recomputed_features(stored: DataFrame, delivered: DataFrame, stations: DataFrame) -> DataFrame:
+    """The features of the delivered days, of the rows within their reach, and of ``moved`` rows.
+
+    ``stored`` holds the feature rows of ``months_to_recompute``. Delivered values replace its own.
+    """
+    old = stored.select(*DAY_KEY, "moved", *(F.col(c).alias(f"old_{c}") for c in MEASURES))
+    days = delivered.withColumn("hit", F.lit(True)).join(old, list(DAY_KEY), "full")
+    positions = stations.select("station_id", *(nan_to_null(c).alias(c) for c in COORDINATES))
+    series = days.join(positions, "station_id", "left").select(
+        *DAY_KEY,
+        *COORDINATES,
+        *(F.coalesce(name, f"old_{name}").alias(name) for name in MEASURES),
+        "moved",
+        "hit",
     )
+    reached = F.max("hit").over(in_date_order().rowsBetween(-REACH, 0))
+    features = feature_table(series).withColumn("reached", reached)
+    return features.where("moved OR reached").select(*DAY_KEY, *FEATURES)
 
 
 def feature_changes(stored: DataFrame, fresh: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """How many readings there are: by element, by month and by state."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.functions.dates import month_start
@@ -9,6 +9,7 @@ from isohyet.schemas import MONTH
 
 SUMMARY_KEY = ("element", *MONTH)
 STATION_MONTH_KEY = (*SUMMARY_KEY, "station_id")
+_SUMS = ("observation_count", "value_count", "value_sum", "quality_passed_count")
 
 # 2^14 registers estimate a distinct count with a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -26,20 +27,32 @@ def station_months(readings: DataFrame) -> DataFrame:
     )
 
 
-def combine_station_months(parts: DataFrame) -> DataFrame:
+def add_up_months(parts: DataFrame, stations: Column) -> DataFrame:
+    """Parts added up per element and month. ``stations`` says how many stations a part adds."""
     return parts.groupBy(*SUMMARY_KEY).agg(
-        F.sum("observation_count").alias("observation_count"),
-        F.count("station_id").alias("unique_stations"),
-        F.try_divide(F.sum("value_sum"), F.sum("value_count")).alias("avg_value"),
+        *(F.sum(name).alias(name) for name in _SUMS),
+        F.sum(stations.cast("long")).alias("unique_stations"),
         F.min("min_value").alias("min_value"),
         F.max("max_value").alias("max_value"),
-        F.sum("quality_passed_count").alias("quality_passed_count"),
+    )
+
+
+def summary_of_totals(totals: DataFrame) -> DataFrame:
+    return totals.select(
+        *SUMMARY_KEY,
+        "observation_count",
+        "unique_stations",
+        F.try_divide("value_sum", "value_count").alias("avg_value"),
+        "min_value",
+        "max_value",
+        "quality_passed_count",
     )
 
 
 def monthly_summary(readings: DataFrame) -> DataFrame:
     """Readings, stations, value range and passed checks per element and month."""
-    return combine_station_months(station_months(readings))
+    parts = station_months(readings)
+    return summary_of_totals(add_up_months(parts, F.col("station_id").isNotNull()))
 
 
 def monthly_station_estimates(readings: DataFrame) -> DataFrame:

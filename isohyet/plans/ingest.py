@@ -108,5 +108,4 @@ def refresh_features(spark: SparkSession, data_dir: str) -> DataFrame:
     stations = read_table(spark, data_dir, "stations")
     output = scratch_folder(spark, "features")
     delivery.store_features(archive, stations, output)
-    delivered = _delivered_readings(spark, data_dir)
-    return delivery.refresh_features(archive, delivered, stations, output)
+    return delivery.refresh_features(_delivered_readings(spark, data_dir), stations, output)

@@ -50,6 +50,14 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in files.globStatus(location) or ())
 
 
+def oldest_first(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern by modification time. On a tie the shorter is last."""
+    files, location = _locate(spark, pattern)
+    found = files.globStatus(location) or ()
+    times = {status.getPath().toString(): status.getModificationTime() for status in found}
+    return sorted(times, key=lambda path: (times[path], -len(path)))
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """The size and modification time of a file or folder, to notice a new delivery of it."""
     files, location = _locate(spark, path)

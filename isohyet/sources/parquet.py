@@ -1,16 +1,22 @@
 """Writing Parquet tables: whole, partition by partition, or by key."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections import Counter
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from isohyet.session import cached
 from isohyet.sources import filesystem
 
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
+# A partition is rewritten once its waiting changes reach this share of its rows, and all are once
+# this many updates wait.
+REWRITE_SHARE = 0.5
+MOST_WAITING_UPDATES = 32
 
 
 def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -39,22 +45,80 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str])
     _overwrite(clustered(rows, partition_by), path, partition_by, "dynamic")
 
 
+def _partition_name(columns: Sequence[str]) -> Column:
+    return F.concat_ws("/", *(F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns))
+
+
 def in_partitions(columns: Sequence[str], partitions: Iterable[Sequence[int | None]]) -> Column:
     """A filter for the given partition values, with which Spark skips all other folders."""
-    name = F.concat_ws("/", *(F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns))
-    return name.isin(["/".join("" if v is None else str(v) for v in row) for row in partitions])
+    names = ["/".join("" if value is None else str(value) for value in row) for row in partitions]
+    return _partition_name(columns).isin(names)
+
+
+def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key is not among those of ``others``, nulls being equal."""
+    renamed = others.select(*(F.col(name).alias(f"other_{name}") for name in key))
+    same_key = [F.col(name).eqNullSafe(F.col(f"other_{name}")) for name in key]
+    return rows.join(renamed, same_key, "left_anti")
+
+
+def _read_state(spark: SparkSession, path: str) -> dict[str, Any]:
+    """A keyed table's state is written to two files in turn, so a stop leaves one of them whole."""
+    states = (filesystem.read_json(spark, f"{path}.updates/state-{turn}.json") for turn in (0, 1))
+    initial = {"version": 0, "rows": {}, "waiting": [], "staged": None}
+    return max((initial | state for state in states), key=lambda state: state["version"])
+
+
+def with_waiting_changes(stored: DataFrame, path: str) -> DataFrame:
+    """The current rows of the table at ``path``, whether or not it is a ``KeyedTable``."""
+    return _merged(stored, path, _read_state(stored.sparkSession, path))
+
+
+def _merged(
+    stored: DataFrame, path: str, state: dict[str, Any], newest: DataFrame | None = None
+) -> DataFrame:
+    """Apply the waiting updates in order. The last one is ``newest``, if that is not written yet."""
+    if not state["waiting"]:
+        return stored
+    partition, key = _partition_name(state["partition_by"]), state["key"]
+    schema = stored.withColumn("removed", F.lit(False)).schema
+
+    def update(number: int) -> DataFrame:
+        if newest is not None and number == len(state["waiting"]) - 1:
+            return newest
+        return read_stored(stored.sparkSession, f"{path}.updates/{number}", schema)
+
+    updates = (
+        update(number).where(partition.isin(*sizes)).withColumn("update", F.lit(number))
+        for number, sizes in enumerate(state["waiting"])
+        if sizes
+    )
+    changes = reduce(DataFrame.unionByName, updates)
+    touched = partition.isin(*set().union(*state["waiting"]))
+    if state["lowest_wins"]:
+        both = stored.where(touched).unionByName(changes.select(stored.columns)).groupBy(key)
+        current = both.agg(*(F.min(c).alias(c) for c in stored.columns if c not in key))
+    else:
+        is_last = F.col("update") == F.max("update").over(Window.partitionBy(key))
+        last = changes.withColumn("stays", is_last & ~F.col("removed")).where("stays")
+        current = without_keys(stored.where(touched), changes, key).union(last.select(stored.columns))
+    return stored.where(~touched).unionByName(current)
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A Parquet table that a single writer updates by key, rewriting only touched partitions.
+    """A Parquet table that a single writer updates by key, at a cost that follows the change.
 
     The partition columns must be numbers that follow from the key and take few values, such as
-    the year and month of its date.
+    the year and month of its date. A newer row replaces the stored one, unless ``lowest_wins``,
+    in which case each column keeps its lowest value.
+
+    Changes that are small for their partition wait beside the table and are applied on reading.
+    Tools that read the plain Parquet files see them after ``compact``.
 
     Spark replaces a partition by removing it and then moving the new one in, so a stop between the
-    two would lose rows. An update is therefore first written in full beside the table, and opening
-    the table completes an update that was stopped. Only the writer should open it.
+    two would lose rows. A new partition is therefore first written beside the table, and opening
+    the table completes a replacement that was stopped. Only the writer should open it.
     """
 
     spark: SparkSession
@@ -62,67 +126,113 @@ class KeyedTable:
     schema: StructType
     key: Sequence[str]
     partition_by: Sequence[str] = ()
+    lowest_wins: bool = False
 
     def __post_init__(self) -> None:
-        self._publish_pending()
+        self._publish_staged()
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "KeyedTable":
+        """An existing table, as it has described itself."""
+        state = _read_state(spark, path)
+        if "key" not in state:
+            raise FileNotFoundError(f"a table that is updated by key was not found at {path}")
+        layout = (state[name] for name in ("key", "partition_by", "lowest_wins"))
+        return cls(spark, path, StructType.fromDDL(state["schema"]), *layout)
 
     def read(self) -> DataFrame:
-        """The stored rows; none if the table has not been written yet."""
-        if not filesystem.exists(self.spark, self.path):
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        return read_stored(self.spark, self.path, self.schema)
+        """The current rows; none if the table has not been written yet."""
+        return with_waiting_changes(self._stored(), self.path)
 
     def touched_by(self, rows: DataFrame) -> Column:
         """A filter for the partitions in which ``rows`` fall."""
-        return in_partitions(self.partition_by, self._partitions_of(rows))
+        return self._within(self._sizes(rows))
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
-        """Replace the whole table, giving up any stopped update, and return it as stored."""
-        filesystem.write_json(self.spark, self._pending_note, {})
-        return write_table(rows, self.path, self.partition_by)
+        """Replace the whole table, giving up all earlier updates, and return it as stored."""
+        self._save(rows={}, waiting=[], staged=None)
+        stored = write_table(rows, self.path, self.partition_by)
+        self._save(rows=self._sizes(stored))
+        return stored
 
-    def upsert(self, changes: DataFrame, combine: Combine | None = None) -> Column:
-        """Replace the stored rows that share a key with ``changes``, and add the others.
+    def upsert(self, changes: DataFrame) -> None:
+        """Merge in rows with distinct keys, all of them or, after a stop, none.
 
-        ``combine(stored, changes)`` can state another way to merge the touched partitions.
-        Returns a filter for those partitions.
+        A row whose optional column ``removed`` is true deletes its key. That must not leave a
+        partition without rows.
         """
-        changes = changes.select(*self.schema.names)
+        removed = F.col("removed") if "removed" in changes.columns else F.lit(False)
+        changes = changes.select(*self.schema.names, removed.alias("removed"))
         if not filesystem.exists(self.spark, self.path):
             # Starting from the table runs the write in its session. That of a stateful stream has
             # adaptive execution switched off, and would write a file per task and partition.
-            self.overwrite(self.read().unionByName(changes))
-            return F.lit(True)
+            self.overwrite(self._stored().union(changes.where("NOT removed").drop("removed")))
+            return
         with cached(changes):
-            partitions = self._partitions_of(changes)
-            touched = in_partitions(self.partition_by, partitions)
-            if partitions:
-                self.rewrite((combine or self._replace_by_key)(self.read().where(touched), changes))
-        return touched
+            if arrived := self._sizes(changes):
+                self._add(changes, arrived)
+
+    def compact(self) -> None:
+        """Write all waiting changes into their partitions."""
+        if partitions := set().union(*self._state()["waiting"]):
+            self._replace(self.read().where(self._within(partitions)), waiting=[])
 
     def rewrite(self, rows: DataFrame) -> None:
-        """Make ``rows`` the content of their partitions. They may be computed from this table."""
+        """Make ``rows`` the content of a table without partitions. They may be computed from it."""
+        self._replace(rows, waiting=[])
+
+    def _add(self, changes: DataFrame, arrived: dict[str, int]) -> None:
+        state = self._state()
+        updates = [*state["waiting"], arrived]
+        share = REWRITE_SHARE if len(updates) <= MOST_WAITING_UPDATES else 0
+        totals = sum(map(Counter, updates), Counter())
+        due = {name for name, size in totals.items() if size >= share * state["rows"].get(name, 0)}
+        waiting = [{name: sizes[name] for name in sizes.keys() - due} for sizes in updates]
+        if waiting[-1]:
+            deferred = changes.where(self._within(waiting[-1]))
+            _overwrite(deferred, f"{self.path}.updates/{len(waiting) - 1}", (), "static")
+        while waiting and not waiting[-1]:
+            waiting.pop()
+        if due:
+            current = _merged(self._stored(), self.path, state | {"waiting": updates}, changes)
+            self._replace(current.where(self._within(due)), waiting)
+        else:
+            self._save(waiting=waiting)
+
+    def _replace(self, rows: DataFrame, waiting: list[dict[str, int]]) -> None:
         with filesystem.staging_folder(self.spark, f"{self.path}.updates") as staged:
             _overwrite(clustered(rows, self.partition_by), staged, (), "static")
-            filesystem.write_json(self.spark, self._pending_note, {"staged": staged})
-            self._publish_pending()
-
-    @property
-    def _pending_note(self) -> str:
-        return f"{self.path}.updates/pending.json"
+            sizes = self._sizes(read_stored(self.spark, staged, self.schema))
+            self._save(rows=self._state()["rows"] | sizes, waiting=waiting, staged=staged)
+            self._publish_staged()
 
-    def _partitions_of(self, rows: DataFrame) -> list[Sequence[int | None]]:
-        sizes = rows.groupBy(*self.partition_by).count().collect()
-        return [partition for *partition, size in sizes if size]
-
-    def _publish_pending(self) -> None:
-        staged = filesystem.read_json(self.spark, self._pending_note).get("staged")
-        if staged:
+    def _publish_staged(self) -> None:
+        if staged := self._state()["staged"]:
             rows = read_stored(self.spark, staged, self.schema)
             _overwrite(rows, self.path, self.partition_by, "dynamic")
-            filesystem.write_json(self.spark, self._pending_note, {})
+            self._save(staged=None)
+
+    def _stored(self) -> DataFrame:
+        if not filesystem.exists(self.spark, self.path):
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        return read_stored(self.spark, self.path, self.schema)
 
-    def _replace_by_key(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        changed = changes.select(*(F.col(name).alias(f"changed_{name}") for name in self.key))
-        same_key = [F.col(name).eqNullSafe(F.col(f"changed_{name}")) for name in self.key]
-        return stored.join(changed, same_key, "left_anti").unionByName(changes)
+    def _sizes(self, rows: DataFrame) -> dict[str, int]:
+        return dict(rows.groupBy(_partition_name(self.partition_by)).count().collect())
+
+    def _within(self, partitions: Iterable[str]) -> Column:
+        return _partition_name(self.partition_by).isin(list(partitions))
+
+    def _state(self) -> dict[str, Any]:
+        return _read_state(self.spark, self.path) | {
+            "schema": self.schema.toNullable().toDDL(),
+            "key": list(dict.fromkeys([*self.key, *self.partition_by])),
+            "partition_by": list(self.partition_by),
+            "lowest_wins": self.lowest_wins,
+        }
+
+    def _save(self, **changes: Any) -> None:
+        state = self._state() | changes
+        state["version"] += 1
+        turn = state["version"] % 2
+        filesystem.write_json(self.spark, f"{self.path}.updates/state-{turn}.json", state)

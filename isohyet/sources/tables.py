@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from isohyet import schemas
 from isohyet.functions.numeric import nan_to_null
 from isohyet.sources import filesystem
-from isohyet.sources.parquet import read_stored
+from isohyet.sources.parquet import with_waiting_changes
 
 # A stream works off a backlog in batches of this size, so that a stop loses little work.
 BATCH_BYTES = 256 * 2**30
@@ -21,15 +21,17 @@ def _existing_path(spark: SparkSession, data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema. A missing table is an error.
+    """Read the current rows of a table with its declared schema. A missing table is an error.
 
     ``observations`` is read with the schema of its files instead, because it may be either the
     raw archive or the parsed and enriched table that an ingest writes.
     """
     path = _existing_path(spark, data_dir, name)
     if name == "observations":
-        return spark.read.parquet(path)
-    return read_stored(spark, path, schemas.TABLES[name])
+        return with_waiting_changes(spark.read.parquet(path), path)
+    declared = schemas.TABLES[name]
+    stored = spark.read.schema(declared).parquet(path)
+    return with_waiting_changes(stored, path).select(declared.names)
 
 
 def stream_table(
@@ -37,10 +39,14 @@ def stream_table(
 ) -> DataFrame:
     """Read the files of a table as they arrive, with its declared schema.
 
-    Observations that an ingest has stored by year keep the schema that it gave them.
+    Files must only ever be added. Of the tables stored by year that is true just for those that a
+    stream appends to, which keep the schema that it gave them. The others are refused, because the
+    rows of a rewritten month would arrive a second time.
     """
     path, schema = _existing_path(spark, data_dir, name), schemas.TABLES[name]
-    if name == "observations" and filesystem.matching(spark, f"{path}/year=*"):
+    if filesystem.matching(spark, f"{path}/year=*"):
+        if not filesystem.exists(spark, f"{path}/_spark_metadata"):
+            raise ValueError(f"{path} is rewritten by its job, so it cannot be read as a stream")
         schema = read_table(spark, data_dir, name).schema
     if filesystem.is_file(spark, path):
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern.

@@ -2,10 +2,12 @@
 
 A landing folder holds ``stations.txt`` and, for each year, ``2024.csv``, ``2024.csv.gz`` or a
 folder ``file_year=2024`` of parts. Gzip cannot be split, so large years should come plain or in
-parts.
+parts. If a year has landed in several forms, the newest is its delivery and supersedes the others.
 """
 
 import logging
+import posixpath
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +23,9 @@ log = logging.getLogger(__name__)
 
 STATION_FILE = "stations.txt"
 
+# What stands before or after the year in the name of each form.
+_AROUND_YEAR = r"^file_year=|\.csv(\.gz)?$"
+
 # The fields of a station line: first character, counted from 1, and length.
 STATION_LAYOUT = {
     "station_id": (1, 11),
@@ -84,12 +89,40 @@ def read_observation_files(spark: SparkSession, paths: Iterable[str]) -> DataFra
 
 
 def stream_observation_files(
-    spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    new_files: str = ".csv",
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """The readings of the CSV files that land in ``folder``, each file once."""
+    """The readings of the files that land in ``folder``, each year once and in one form.
+
+    The form taken of each year is noted in ``output``. A stream cannot take rows back, so it is an
+    error if another form supersedes that one. While it runs, it takes further parts of known years,
+    and new years whose name ends in ``new_files``. Any other file stops it, and is judged with the
+    other forms of its year at the next start.
+    """
+    forms, note = _landed_forms(spark, folder, "*"), f"{output}/streamed_files.json"
+    names = {year: list(map(posixpath.basename, paths)) for year, paths in forms.items()}
+    earlier = filesystem.read_json(spark, note)
+    taken = earlier.get("taken", {})
+    for year, landed in names.items():
+        seen_running = [name for name in landed if name == year + earlier.get("new_files", "")]
+        if taken.setdefault(year, (seen_running or landed)[-1]) != landed[-1]:
+            raise ValueError(f"{landed[-1]} supersedes streamed rows; ingest it incrementally")
+    filesystem.write_json(spark, note, {"taken": taken, "new_files": new_files})
+
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    name = F.regexp_extract(path, "/(file_year=[^/]*|[^/]*$)", 1)
+    is_new = ~F.regexp_replace(name, _AROUND_YEAR, "").isin(list(taken)) & name.endswith(new_files)
+    wanted = (
+        F.when(name.isin(list(taken.values())) | is_new, True)
+        .when(name.isin([older for landed in names.values() for older in landed[:-1]]), False)
+        .otherwise(F.raise_error(F.concat(name, F.lit(" has landed; start the stream again"))))
+    )
     reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
     lines = reader.text(_yearly_pattern(folder, "*"), recursiveFileLookup=True)
-    return parse_observation_lines(lines.toDF("line"))
+    return parse_observation_lines(lines.where(wanted).toDF("line"))
 
 
 def read_station_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -104,15 +137,26 @@ def _yearly_pattern(folder: str, year: str) -> str:
     return f"{folder}/{{{year}.csv,{year}.csv.gz,file_year={year}}}"
 
 
+def _landed_forms(spark: SparkSession, folder: str, years: str) -> dict[str, list[str]]:
+    """For each year that matches a pattern, its superseded forms and then the one that counts."""
+    forms = {}
+    for path in filesystem.oldest_first(spark, _yearly_pattern(folder, years)):
+        forms.setdefault(re.sub(_AROUND_YEAR, "", posixpath.basename(path)), []).append(path)
+    for *older, newest in forms.values():
+        if older:
+            log.warning("%s supersedes %s", newest, ", ".join(older))
+    return forms
+
+
 def find_yearly_files(spark: SparkSession, folder: str, years: Iterable[int]) -> dict[int, str]:
-    """The landed file of each year, an unpacked one before its archive.
+    """The newest landed form of each year.
 
     A year without a file is skipped, but it is an error if there is none at all.
     """
     years, found = sorted(years), {}
     for year in years:
-        if paths := filesystem.matching(spark, _yearly_pattern(folder, str(year))):
-            found[year] = paths[0]
+        if forms := _landed_forms(spark, folder, str(year)):
+            found[year] = forms[str(year)][-1]
         else:
             log.warning("skipping %d, which has no file in %s", year, folder)
     if not found:

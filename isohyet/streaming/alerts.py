@@ -1,15 +1,18 @@
 """Heatwave and cold-spell alerts from station-days that arrive in any order."""
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
+from isohyet.functions.classes import CLASS_NAMES
 from isohyet.operators.events import (
+    HEAT,
     SPELL_DAYS,
     SPELL_EVENTS,
     Thresholds,
     exact_thresholds,
     extreme_days,
-    spells,
 )
 from isohyet.sources import filesystem
 from isohyet.sources.parquet import KeyedTable
@@ -39,20 +42,61 @@ def start_spell_alerts(
 ) -> LiveTable:
     """Store an alert for each run of hot or cold days as soon as it is long enough.
 
-    The state holds each station's extreme days only, about a tenth of its calendar. When one
-    arrives, that station's alerts are derived anew and replace its stored ones, so a late day can
-    extend or join runs. Runs only grow, so no station's ``bucket`` of the table ever empties.
+    The state holds each station's runs, not their days. A late day can extend or join runs. Only
+    the alerts that change are written, and those that another has absorbed are removed. Runs only
+    grow, so no ``bucket`` of the table ever empties.
     """
-    known = (
-        extreme_days(days, thresholds)
-        .groupBy(*SERIES)
-        .agg(F.collect_set(F.struct("date", "value")).alias("extremes"))
+    changes = _changed_runs(extreme_days(days, thresholds), min_days).select(
+        *SERIES,
+        F.date_from_unix_date("first").alias("start_date"),
+        F.date_from_unix_date("last").alias("end_date"),
+        (F.col("last") - F.col("first") + 1).alias("days"),
+        "peak_value",
+        F.pmod(F.hash("station_id"), F.lit(BUCKETS)).alias("bucket"),
+        "removed",
     )
+    path, schema = table_path(output, "spell_alerts"), changes.drop("removed").schema
+    table = KeyedTable(days.sparkSession, path, schema, (*SERIES, "start_date"), ["bucket"])
+    return merge_into_table(changes, table, every, lambda changed, _: table.upsert(changed))
+
+
+def _changed_runs(extremes: DataFrame, min_days: int) -> DataFrame:
+    """The long enough runs that a batch makes or alters, and those that it has ``removed``."""
+    columns, heat = [*SERIES, "first", "last", "peak_value", "removed"], CLASS_NAMES[HEAT.code]
 
-    def alerts(changed: DataFrame) -> DataFrame:
-        runs = spells(changed.select(*SERIES, F.inline("extremes")), min_days)
-        return runs.withColumn("bucket", F.pmod(F.hash("station_id"), F.lit(BUCKETS)))
+    def extend_runs(series, batches, state):
+        before = set(zip(*state.get)) if state.exists else set()
+        arrived = pd.concat(batches)
+        single_days = zip(arrived.day.tolist(), arrived.day.tolist(), arrived.value.tolist())
+        runs, more_extreme = [], max if series[1] == heat else min
+        for first, last, peak in sorted([*before, *single_days]):
+            if runs and first <= runs[-1][1] + 1:
+                first, earlier_last, earlier_peak = runs.pop()
+                last, peak = max(last, earlier_last), more_extreme(peak, earlier_peak)
+            runs.append((first, last, peak))
+        state.update(tuple(map(list, zip(*runs))))
 
-    path = table_path(output, "spell_alerts")
-    table = KeyedTable(days.sparkSession, path, alerts(known).schema, SERIES, ["bucket"])
-    return merge_into_table(known, table, every, lambda changed: table.upsert(alerts(changed)))
+        starts = {first for first, _, _ in runs}
+        changed = [run for run in runs if run not in before]
+        absorbed = [run for run in before if run[0] not in starts]
+        rows = [
+            (*series, first, last, peak, first not in starts)
+            for first, last, peak in changed + absorbed
+            if last - first + 1 >= min_days
+        ]
+        if rows:
+            yield pd.DataFrame(rows, columns=columns)
+
+    numbered = extremes.select(*SERIES, F.unix_date("date").alias("day"), "value")
+    return (
+        numbered.dropna(subset="day")
+        .groupBy(*SERIES)
+        .applyInPandasWithState(
+            extend_runs,
+            "station_id string, event string, first int, last int, peak_value double,"
+            " removed boolean",
+            "firsts array<int>, lasts array<int>, peaks array<double>",
+            "update",
+            GroupStateTimeout.NoTimeout,
+        )
+    )

@@ -1,18 +1,23 @@
 """The observation table, the monthly summary and the station-days, from a stream of readings."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.operators.cleaning import clean_readings, enrich, parse_dates
 from isohyet.operators.station_days import pivot_elements
+from isohyet.operators.tallies import stacked
 from isohyet.operators.volume import (
     STATION_MONTH_KEY,
     SUMMARY_KEY,
-    combine_station_months,
+    add_up_months,
     station_months,
+    summary_of_totals,
 )
-from isohyet.schemas import COORDINATES, DAY_KEY, MEASURES, MONTH
-from isohyet.sources.parquet import KeyedTable
+from isohyet.schemas import COORDINATES, DAY_KEY, MONTH
+from isohyet.session import cached
+from isohyet.sources.parquet import KeyedTable, without_keys
 from isohyet.sources.tables import table_path
 from isohyet.streaming.sinks import LiveTable, append_to_table, merge_into_table
 
@@ -30,22 +35,34 @@ def start_monthly_summary(
 ) -> LiveTable:
     """Keep the monthly summary exact, distinct stations included.
 
-    The state is one small row per station, element and month, so it is spread evenly and a busy
-    station is reduced before the shuffle. Only the months that a batch touches are added up again.
+    A batch is reduced to a row per station, element and month, and added to stored totals. They
+    carry the number of the last batch, so none counts twice. A station adds to a month's distinct
+    count when it is not yet in the table of those seen. The stream itself has no state.
     """
-    spark = observations.sparkSession
-    parts = station_months(clean_readings(observations))
-    parts_table = KeyedTable(
-        spark, table_path(output, "station_months"), parts.schema, STATION_MONTH_KEY, MONTH
-    )
-    schema = combine_station_months(parts).schema
-    summary = KeyedTable(spark, table_path(output, "monthly_summary"), schema, SUMMARY_KEY)
+    spark, readings = observations.sparkSession, clean_readings(observations)
+
+    def table(name: str, rows: DataFrame, *layout: Sequence[str]) -> KeyedTable:
+        return KeyedTable(spark, table_path(output, name), rows.schema, *layout)
+
+    def added_up(parts: DataFrame, stations: Column, number: int) -> DataFrame:
+        return add_up_months(parts, stations).withColumn("batch", F.lit(number).cast("long"))
 
-    def merge(changed: DataFrame) -> None:
-        touched = parts_table.upsert(changed)
-        summary.upsert(combine_station_months(parts_table.read().where(touched)))
+    seen = table("stations_seen", readings.select(*STATION_MONTH_KEY), STATION_MONTH_KEY, MONTH)
+    totals = table("monthly_totals", added_up(station_months(readings), F.lit(0), 0), SUMMARY_KEY)
+    summary = table("monthly_summary", summary_of_totals(totals.read()), SUMMARY_KEY)
 
-    return merge_into_table(parts, summary, every, merge)
+    def merge(batch: DataFrame, number: int) -> None:
+        with cached(station_months(batch)) as parts:
+            reporting = parts.select(*STATION_MONTH_KEY).dropna(subset="station_id")
+            known = seen.read().where(seen.touched_by(reporting))
+            new = without_keys(reporting, known, STATION_MONTH_KEY)
+            if totals.read().where(F.col("batch") == number).isEmpty():
+                rows = stacked([totals.read(), parts, new.withColumn("unique_stations", F.lit(1))])
+                totals.rewrite(added_up(rows, F.zeroifnull("unique_stations"), number))
+            seen.upsert(new)
+        summary.rewrite(summary_of_totals(totals.read()))
+
+    return merge_into_table(readings, summary, every, merge)
 
 
 def start_station_days(observations: DataFrame, output: str, every: str | None = None) -> LiveTable:
@@ -59,12 +76,6 @@ def start_station_days(observations: DataFrame, output: str, every: str | None =
     def to_days(readings: DataFrame) -> DataFrame:
         return parse_dates(pivot_elements(readings, *carried))
 
-    def lowest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        both = stored.unionByName(arrived).groupBy(*DAY_KEY, *MONTH)
-        return both.agg(*(F.min(name).alias(name) for name in (*carried, *MEASURES)))
-
     path, schema = table_path(output, "station_days"), to_days(observations).schema
-    table = KeyedTable(observations.sparkSession, path, schema, DAY_KEY, MONTH)
-    return merge_into_table(
-        observations, table, every, lambda batch: table.upsert(to_days(batch), lowest)
-    )
+    table = KeyedTable(observations.sparkSession, path, schema, DAY_KEY, MONTH, lowest_wins=True)
+    return merge_into_table(observations, table, every, lambda new, _: table.upsert(to_days(new)))

@@ -32,11 +32,11 @@ def append_to_table(
 
 
 def merge_into_table(
-    rows: DataFrame, table: KeyedTable, every: str | None, merge: Callable[[DataFrame], None]
+    rows: DataFrame, table: KeyedTable, every: str | None, merge: Callable[[DataFrame, int], None]
 ) -> LiveTable:
-    """Pass each batch of new or changed rows to ``merge``, which must tolerate getting it twice."""
+    """Pass each batch and its number to ``merge``, which must tolerate getting the last again."""
     writer = _writer(rows, table.path, every).outputMode("update")
-    return LiveTable(writer.foreachBatch(lambda batch, _: merge(batch)).start(), table.read)
+    return LiveTable(writer.foreachBatch(merge).start(), table.read)
 
 
 def wait_for(*tables: LiveTable) -> list[DataFrame]:

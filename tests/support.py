@@ -4,6 +4,9 @@ import gzip
 import json
 import math
 import os
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -41,11 +44,13 @@ def add_file(folder: str, table: str, rows) -> None:
     pq.write_table(_arrow(TABLES[table], rows), f"{path}/part-{len(os.listdir(path))}.parquet")
 
 
-def write_lines(path: str, lines) -> None:
-    """A text file, gzipped if its name says so."""
+def write_lines(path: str, lines, landed_at: int | None = None) -> None:
+    """A text file, gzipped if its name says so, and optionally with a given modification time."""
     os.makedirs(os.path.dirname(path), exist_ok=True)
     with (gzip.open if path.endswith(".gz") else open)(path, "wt", encoding="utf-8") as file:
         file.writelines(f"{line}\n" for line in lines)
+    if landed_at:
+        os.utime(path, (landed_at, landed_at))
 
 
 def json_lines(folder: str) -> list[dict]:
@@ -57,6 +62,15 @@ def data_files(folder: str) -> set[str]:
     return {str(file.relative_to(folder)) for file in Path(folder).rglob("part-*.parquet")}
 
 
+@contextmanager
+def rows_written(folder: str) -> Iterator[Counter]:
+    """After the block, the rows of the Parquet files that it has added, by top-level name."""
+    before, written = data_files(folder), Counter()
+    yield written
+    for name in data_files(folder) - before:
+        written[name.split(".")[0]] += pq.read_metadata(f"{folder}/{name}").num_rows
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
         for table in TABLES:

@@ -4,18 +4,30 @@ import random
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from isohyet.jobs.ingest import ingest
 from isohyet.jobs.scoring import score_requests
 from isohyet.models.scoring import outcomes
+from isohyet.operators.joins import join_stations
 from isohyet.plans import streams_sql
 from isohyet.sources import filesystem, text_files
 from isohyet.sources.tables import read_table, stream_table
 from isohyet.streaming import alerts, readings
 from isohyet.streaming.scoring import start_scoring
-from isohyet.streaming.sinks import wait_for
+from isohyet.streaming.sinks import append_to_table, wait_for
 from tests import odd_tables
 from tests.stops import stop_at
-from tests.support import NAN, add_file, assert_matches_sql, assert_rows, day, frame, write_lines
+from tests.support import (
+    NAN,
+    add_file,
+    assert_matches_sql,
+    assert_rows,
+    day,
+    frame,
+    rows_written,
+    write_lines,
+)
 
 
 def arrivals(table: str, count: int = 3) -> list[list]:
@@ -58,11 +70,85 @@ def test_landed_files_are_ingested_once(spark, odd_dir, folder):
     names = ("2021.csv", "resent.csv.gz", "file_year=2023/part-0.txt")
     for name, lines in zip(names, arrivals("observation_lines")):
         write_lines(f"{folder}/landing/{name}", [line for _, line in lines])
-        landed = text_files.stream_observation_files(spark, f"{folder}/landing")
+        landed = text_files.stream_observation_files(spark, f"{folder}/landing", folder)
         [table] = wait_for(readings.start_ingest(landed, stations, folder))
     assert_matches_sql(table, odd_dir, streams_sql.INGEST_STREAM)
 
 
+def test_a_stream_takes_one_form_of_each_year(spark, folder):
+    def landed():
+        return text_files.stream_observation_files(spark, f"{folder}/in", folder)
+
+    def values(stream):
+        [table] = wait_for(append_to_table(stream, f"{folder}/t", None))
+        return sorted(row.value for row in table.collect())
+
+    write_lines(f"{folder}/in/2021.csv", ["A,20210101,TMAX,1"], landed_at=1000)
+    write_lines(f"{folder}/in/2021.csv.gz", ["A,20210101,TMAX,1", "A,,TMAX,2"], landed_at=2000)
+    running = landed()
+    write_lines(f"{folder}/in/2022.csv", ["A,20220101,TMAX,3"], landed_at=3000)
+    assert values(running) == [1, 2, 3]
+
+    write_lines(f"{folder}/in/2022.csv.gz", ["A,20220101,TMAX,3"], landed_at=4000)
+    with pytest.raises(StreamingQueryException, match="2022.csv.gz has landed"):
+        values(running)
+    with pytest.raises(ValueError, match="2022.csv.gz supersedes"):
+        landed()
+
+
+def test_a_table_that_is_rewritten_cannot_be_streamed(spark, folder):
+    write_lines(f"{folder}/in/stations.txt", odd_tables.STATION_LINES)
+    write_lines(f"{folder}/in/2021.csv", ["A,20210101,TMAX,1"])
+    ingest(spark, [2021], f"{folder}/in", folder)
+    with pytest.raises(ValueError, match="cannot be read as a stream"):
+        stream_table(spark, folder, "observations")
+
+
+def test_a_busy_station_in_a_stream_is_spread_over_tasks(spark, folder, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    settings("spark.sql.adaptive.enabled", "false")
+    settings("spark.sql.files.maxPartitionBytes", "1m")
+    for _ in range(8):
+        add_file(folder, "observations", [("busy",)] * 100)
+    stations = frame(spark, "stations", [("busy", 1.0)])
+    joined = join_stations(stream_table(spark, folder, "observations"), stations)
+    tasks = joined.select("latitude", F.spark_partition_id().alias("task"))
+    [table] = wait_for(append_to_table(tasks, f"{folder}/t", None))
+    sizes = table.where("latitude = 1").toPandas().task.value_counts()
+    assert sizes.sum() == 800 and sizes.max() <= 400
+
+
+@pytest.mark.parametrize(
+    ("start", "expected"),
+    [
+        (readings.start_station_days, {"station_days": 1}),
+        (
+            readings.start_monthly_summary,
+            {"stations_seen": 1, "monthly_totals": 1, "monthly_summary": 1},
+        ),
+    ],
+    ids=["station_days", "monthly_summary"],
+)
+def test_a_late_reading_writes_one_row(spark, folder, start, expected):
+    for stations in (range(100), ["late"]):
+        add_file(folder, "observations", [(str(n), "20230101", "TMAX", 1) for n in stations])
+        with rows_written(f"{folder}/out") as written:
+            wait_for(start(stream_table(spark, folder, "observations"), f"{folder}/out"))
+    assert +written == expected
+
+
+def test_a_late_day_writes_only_the_alerts_that_it_changes(spark, folder):
+    early = [(str(n), day(d), 0.0, 0.0, 36.0) for n in range(200) for d in (1, 2, 3, 5, 6, 7)]
+    thresholds = {"heat_threshold": 35.0, "cold_threshold": None}
+    for rows in (early, [("7", day(4), 0.0, 0.0, 36.0)]):
+        add_file(folder, "station_days", rows)
+        days = stream_table(spark, folder, "station_days")
+        with rows_written(f"{folder}/out") as written:
+            [table] = wait_for(alerts.start_spell_alerts(days, thresholds, f"{folder}/out"))
+    assert written.total() == 2
+    assert_rows(table.groupBy("days").count(), [(3, 398), (7, 1)])
+
+
 def test_alerts_are_raised_extended_and_joined(spark, folder):
     history = frame(spark, "tmax double, tmin double", [(35.0, 2.0)])
 

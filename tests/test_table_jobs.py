@@ -1,6 +1,10 @@
 """Ingesting, merging and profiling: their files, their reruns, and their recovery after a stop."""
 
+import random
 import shutil
+from functools import partial
+from pathlib import Path
+from unittest import mock
 
 import pytest
 
@@ -9,7 +13,7 @@ from isohyet.jobs import delivery, ingest, profile
 from isohyet.operators.volume import monthly_summary
 from isohyet.plans import archive_sql, ingest_sql, study_area_sql
 from isohyet.plans import ingest as queries
-from isohyet.sources import parquet, text_files
+from isohyet.sources import filesystem, parquet, text_files
 from isohyet.sources.tables import read_table
 from tests.odd_tables import station_line
 from tests.stops import Stop, stop_at
@@ -17,8 +21,10 @@ from tests.support import (
     assert_matches_sql,
     assert_rows,
     data_files,
+    day,
     frame,
     rows_of,
+    rows_written,
     write_lines,
 )
 
@@ -81,6 +87,18 @@ def test_incremental_ingest_touches_only_due_files(spark, landing, folder):
     assert stored_values(spark, folder) == [1, 2, 3, 7]
 
 
+def test_a_correction_in_another_form_replaces_the_year(spark, landing, folder):
+    write_lines(f"{landing}/2021.csv", ["A,20210101,TMAX,1", "A,20210201,TMAX,2"], landed_at=1000)
+    ingest.ingest_incrementally(spark, [2021], landing, folder)
+    write_lines(f"{landing}/2021.csv.gz", ["A,20210101,TMAX,8"])
+    ingest.ingest_incrementally(spark, [2021], landing, folder)
+    assert stored_values(spark, folder) == [8]
+
+    emptied = data_files(f"{folder}/observations.parquet/year=2021/month=2")
+    ingest.ingest_incrementally(spark, [2021], landing, folder, force=True)
+    assert data_files(f"{folder}/observations.parquet/year=2021/month=2") == emptied
+
+
 def test_incremental_ingest_redoes_a_stopped_file(spark, landing, folder):
     with stop_at(ingest, "monthly_summary"), pytest.raises(Stop):
         ingest.ingest_incrementally(spark, [2022], landing, folder)
@@ -118,6 +136,112 @@ def test_an_upsert_rewrites_only_its_partitions_and_survives_a_stop(spark, folde
     assert data_files(f"{table.path}/part=2") == untouched
 
 
+def test_waiting_changes_read_like_rewritten_ones(spark, folder, monkeypatch):
+    monkeypatch.setattr(parquet, "MOST_WAITING_UPDATES", 3)
+    expected, draw = {key: (key, 0, key % 3) for key in range(60)}, random.Random(1)
+    rows = frame(spark, "key int, value int, part int", expected.values())
+    table = parquet.KeyedTable(spark, f"{folder}/t.parquet", rows.schema, ["key"], ["part"])
+    table.overwrite(rows)
+
+    for value, size in enumerate([3, 4, 2, 3, 30, 2, 3], start=1):
+        changes = [(key, value, key % 3, draw.random() < 0.2) for key in draw.sample(range(70), size)]
+        changes.append((71, value, 2, value % 3 == 0))
+        with rows_written(folder) as written:
+            table.upsert(frame(spark, "key int, value int, part int, removed boolean", changes))
+        assert value > 3 or written.total() == len(changes)
+        for *row, removed in changes:
+            expected[row[0]] = None if removed else row
+        assert_rows(table.read(), filter(None, expected.values()))
+
+    parquet.KeyedTable.open(spark, table.path).compact()
+    assert_rows(stored(spark, folder, "t"), filter(None, expected.values()))
+
+
+@pytest.fixture(scope="module")
+def before_delivery(spark, tmp_path_factory):
+    """Stored tables with one reading, and a delivery that corrects it, adds one and moves it."""
+    path = str(tmp_path_factory.mktemp("stored"))
+    archive = frame(spark, "observations", [("A", "20230101", "TMAX", 10)])
+    stations = delivery.store_stations(frame(spark, "stations", [("A", 1.0, 2.0)]), path)
+    delivery.store_features(delivery.store_archive(archive, path), stations, path)
+    write_lines(f"{path}/2023.csv", ["A,20230101,TMAX,12", "B,20230101,TMAX,5"])
+    write_lines(f"{path}/stations.txt", [station_line("A", "3.0", "2.0")])
+    return path
+
+
+@pytest.mark.parametrize("table", ["observations", "stations", "features"])
+def test_a_job_stopped_at_any_write_resumes_with_the_same_log(spark, before_delivery, folder, table):
+    sent = text_files.read_observation_files(spark, [f"{before_delivery}/2023.csv"])
+    lines = text_files.read_station_lines(spark, f"{before_delivery}/stations.txt")
+    job = {
+        "observations": partial(delivery.merge_delivery, sent),
+        "stations": partial(delivery.merge_station_file, lines),
+        "features": partial(delivery.refresh_features, sent, text_files.parse_station_lines(lines)),
+    }[table]
+    unbroken = shutil.copytree(before_delivery, f"{folder}/unbroken")
+    with mock.patch.object(filesystem, "write_json", wraps=filesystem.write_json) as writes:
+        logged = job(unbroken).collect()
+    assert "updated" in {row.action for row in logged}
+
+    for call in range(1, writes.call_count + 1):
+        output = shutil.copytree(before_delivery, f"{folder}/{call}")
+        with stop_at(filesystem, "write_json", call), pytest.raises(Stop):
+            job(output)
+        assert_rows(job(output), logged)
+        assert_rows(stored(spark, output, table), stored(spark, unbroken, table))
+
+
+def test_the_logs_of_earlier_steps_survive_a_stop_in_a_later_one(spark, before_delivery, folder):
+    output = shutil.copytree(before_delivery, f"{folder}/tables")
+    with stop_at(delivery, "_refresh"), pytest.raises(Stop):
+        delivery.apply_delivery(spark, [2023], output, output)
+    assert delivery.apply_delivery(spark, [2023], output, output).count() == 2
+    logged = spark.read.parquet(f"{output}/changes").select("value", "previous_value", "action")
+    assert_rows(logged, [(12, 10, "updated"), (5, None, "inserted")])
+    assert stored(spark, output, "station_changes").first().action == "updated"
+
+
+def test_a_small_correction_reads_and_writes_little(spark, folder):
+    def readings(station, days, value):
+        return [(station, f"{day(n):%Y%m%d}", "TMAX", value + n % 7) for n in days]
+
+    archive = [row for station in "ABCD" for row in readings(station, range(1, 366), 100)]
+    archive += readings("sparse", range(-700, 0, 10), 100)
+    stations = frame(spark, "stations", [("A", 1.0, 2.0)])
+    delivery.store_features(frame(spark, "observations", archive), stations, folder)
+    delivery.store_archive(frame(spark, "observations", archive), folder)
+    late = frame(spark, "observations", readings("A", [170], 0))
+
+    # The months beyond the correction's reach are made unreadable for as long as it runs.
+    near = {f"year=2023/month={month}" for month in (5, 6, 7)}
+    files = (Path(folder, name) for name in data_files(folder) if "/year=" in name)
+    far = {file: file.read_bytes() for file in files if "/".join(file.parts[-3:-1]) not in near}
+    for file, content in far.items():
+        file.write_bytes(bytes(len(content)))
+    with rows_written(folder) as written:
+        delivery.merge_delivery(late, folder)
+        assert delivery.refresh_features(late, stations, folder).count() == 31
+    assert (written["observations"], written["features"], written["feature_index"]) == (1, 31, 2)
+    for file, content in far.items():
+        file.write_bytes(content)
+
+    across_gaps = frame(spark, "observations", readings("sparse", [-355], 0) + readings("A", [9], 0))
+    delivery.merge_delivery(across_gaps, folder)
+    assert delivery.refresh_features(across_gaps, stations, folder).count() == 62
+    merged = read_table(spark, folder, "observations")
+    rebuilt = delivery.store_features(merged, stations, f"{folder}/rebuilt")
+    assert_rows(parquet.KeyedTable.open(spark, f"{folder}/features.parquet").read(), rebuilt)
+
+
+def test_a_cluster_needs_a_shared_folder():
+    session = mock.Mock(**{"conf.get.return_value": None})
+    session.sparkContext.configure_mock(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        filesystem.scratch_folder(session, "table")
+    session.conf.get.return_value = "hdfs:///shared/"
+    assert filesystem.scratch_folder(session, "table").startswith("hdfs:///shared/table-")
+
+
 def test_merging_a_delivery_twice_changes_nothing(spark, folder):
     archive = [("A", "20230101", "TMAX", 10, "old"), ("A", "20230201", "TMAX", 20), (None,)]
     sent = [("A", "20230101", "TMAX", 12, "high"), ("A", "20230101", "TMAX", 11, "low")]
@@ -159,6 +283,7 @@ def test_refreshed_features_equal_a_full_rebuild(spark, odd_dir, folder):
     assert {"EGM00000001", "KEM00000001", "NEW00000001"} <= {row.station_id for row in changes}
     merged = (read_table(spark, folder, name) for name in ("observations", "stations"))
     rebuilt = delivery.store_features(*merged, f"{folder}/rebuilt")
+    parquet.KeyedTable.open(spark, f"{folder}/features.parquet").compact()
     assert_rows(stored(spark, folder, "features").select(rebuilt.columns), rebuilt)
 
     files = data_files(f"{folder}/features.parquet")

@@ -41,6 +41,13 @@ def test_plain_gzipped_and_split_years_read_as_one_table(spark, folder):
     assert_rows(values, [(1,), (2,), (3,), (3,)])
 
 
+def test_the_newest_form_of_a_year_counts(spark, folder, caplog):
+    write_lines(f"{folder}/2021.csv", ["A,20210101,TMAX,1"], landed_at=1000)
+    write_lines(f"{folder}/2021.csv.gz", ["A,20210101,TMAX,2"], landed_at=2000)
+    assert text_files.find_yearly_files(spark, folder, [2021])[2021].endswith(".gz")
+    assert "supersedes" in caplog.text
+
+
 def test_station_fields_are_cut_by_character(spark, folder):
     lines = [
         station_line("A", "-1.2500", "36.7500", "-999.9", "NB", "SÃO  𝛼", "GSN", "HCN", "00042"),
