@@ -8,15 +8,25 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from isohyet.functions.geo import STUDY_AREA, BoundingBox
-from isohyet.jobs import delivery, evaluation, ingest, labelling, profile, scoring, training
+from isohyet.functions.randomness import SEED
+from isohyet.jobs import (
+    delivery,
+    evaluation,
+    forecasting,
+    ingest,
+    labelling,
+    profile,
+    scoring,
+    training,
+)
 from isohyet.models.learners import BoostedTrees, Forest
 from isohyet.operators import events
 from isohyet.operators.evaluation import verified_cases
-from isohyet.operators.examples import FOLDS, class_distribution
+from isohyet.operators.examples import FOLDS, TEST_SHARE, class_distribution
 from isohyet.plans.catalog import QUERIES
 from isohyet.session import build_session
 from isohyet.sources import text_files
-from isohyet.sources.parquet import write_table
+from isohyet.sources.parquet import KeyedTable, write_table
 from isohyet.sources.tables import read_station_days, read_table, stream_table, table_path
 from isohyet.streaming import alerts, readings
 from isohyet.streaming.scoring import start_scoring
@@ -58,6 +68,13 @@ def _merge(spark: SparkSession, options: Options) -> DataFrame:
     return delivery.apply_delivery(spark, options.years, *folders, options.name)
 
 
+def _compact(spark: SparkSession, options: Options) -> DataFrame:
+    """Write the changes that wait beside a merged or streamed table into its Parquet files."""
+    table = KeyedTable.open(spark, options.path)
+    table.compact()
+    return table.read()
+
+
 def _profile(spark: SparkSession, options: Options) -> DataFrame:
     """Write the reports on the whole archive or on an area."""
     if options.scope == "archive":
@@ -65,24 +82,40 @@ def _profile(spark: SparkSession, options: Options) -> DataFrame:
     return profile.profile_area(spark, options.input, options.output, BoundingBox(*options.box))
 
 
+def _rules(options: Options, default: events.LabelRules) -> events.LabelRules:
+    return LABEL_RULES.get(options.rules, default).with_percentiles(*options.percentiles)
+
+
 def _label(spark: SparkSession, options: Options) -> DataFrame:
     """Write the labelled feature table of an area."""
-    box, rules = BoundingBox(*options.box), LABEL_RULES[options.rules]
+    box, rules = BoundingBox(*options.box), _rules(options, events.DROUGHT_FIRST)
     labelled = labelling.label_archive(spark, options.input, options.output, box, rules)
     return class_distribution(labelled)
 
 
 def _train(spark: SparkSession, options: Options) -> DataFrame:
     """Train, evaluate and save event classifiers."""
-    folders = spark, options.input, options.output
-    forest = Forest(trees=options.trees, depth=options.depth)
-    boosted = BoostedTrees(options.rounds, options.depth, options.learning_rate)
-    if options.model == "balanced":
-        return training.train_balanced(*folders, boosted, options.folds).performance
+    folders, balanced = (spark, options.input, options.output), options.model == "balanced"
+    forest = Forest(trees=options.trees, depth=options.depth, seed=options.seed)
+    boosted = BoostedTrees(options.rounds, options.depth, options.learning_rate, seed=options.seed)
+    rules = _rules(options, events.COLD_FIRST if balanced else events.DROUGHT_FIRST)
+    setup = training.Setup(
+        rules, options.with_region, options.test_share, options.seed, options.max_fit_rows
+    )
+    if balanced:
+        return training.train_balanced(*folders, boosted, options.folds, setup).performance
     if options.model == "multi-source":
-        return training.train_multi_source(*folders, forest).performance
-    compare, box = options.model == "compare", BoundingBox(*options.box)
-    result = training.train_from_archive(*folders, compare, forest, boosted, options.folds, box)
+        return training.train_multi_source(*folders, forest, setup).performance
+    learners, box = (options.model == "compare", forest, boosted), BoundingBox(*options.box)
+    return training.train_from_archive(*folders, *learners, options.folds, box, setup).performance
+
+
+def _forecast(spark: SparkSession, options: Options) -> DataFrame:
+    """Forecast each station's next day, and test the forecasts on the latest days."""
+    rules = _rules(options, events.DROUGHT_FIRST)
+    result = forecasting.forecast_next_day(
+        spark, options.input, options.output, rules=rules, test_share=options.test_share
+    )
     return result.performance
 
 
@@ -103,7 +136,7 @@ def _stream(spark: SparkSession, options: Options) -> DataFrame:
     match options.table:
         case "observations":
             stations = text_files.read_station_file(spark, f"{source}/{text_files.STATION_FILE}")
-            landed = text_files.stream_observation_files(spark, source)
+            landed = text_files.stream_observation_files(spark, source, options.output, options.form)
             live = [readings.start_ingest(landed, stations, *target)]
         case "monthly-summary":
             arriving = stream_table(spark, source, "observations")
@@ -150,15 +183,33 @@ def _parser() -> argparse.ArgumentParser:
     for by_year in (ingesting, merging):
         by_year.add_argument("--years", type=int, nargs="+", required=True)
 
+    compacting = commands.add_parser("compact", help=_compact.__doc__, description=_compact.__doc__)
+    compacting.add_argument("path", help="the table, such as tables/features.parquet")
+    compacting.set_defaults(run=_compact)
+
     profiling = command(_profile, "scope", choices=["archive", "area"])
     labels = command(_label)
-    labels.add_argument("--rules", choices=LABEL_RULES, default="drought-first")
     fits = command(_train, "model", choices=["forest", "compare", "balanced", "multi-source"])
     fits.add_argument("--trees", type=int, default=Forest.trees)
     fits.add_argument("--rounds", type=int, default=BoostedTrees.rounds)
     fits.add_argument("--depth", type=int, default=BoostedTrees.depth)
     fits.add_argument("--learning-rate", type=float, default=BoostedTrees.learning_rate)
     fits.add_argument("--folds", type=int, default=FOLDS, help="0 skips cross-validation")
+    fits.add_argument("--seed", type=int, default=SEED)
+    fits.add_argument("--with-region", action="store_true", help="use the region as a feature")
+    fits.add_argument("--max-fit-rows", type=int, help="fit on a stratified sample of this size")
+    forecasts = command(_forecast)
+    for testing in (fits, forecasts):
+        testing.add_argument("--test-share", type=float, default=TEST_SHARE)
+    for by_rules in (labels, fits, forecasts):
+        by_rules.add_argument("--rules", choices=LABEL_RULES)
+        by_rules.add_argument(
+            "--percentiles",
+            type=float,
+            nargs=4,
+            default=[100 * event.percentile for event in events.EVENTS],
+            metavar=("drought", "flood", "heat", "cold"),
+        )
     for by_area in (profiling, labels, fits):
         by_area.add_argument(
             "--box", type=float, nargs=4, default=STUDY_AREA, metavar=BoundingBox._fields
@@ -170,6 +221,9 @@ def _parser() -> argparse.ArgumentParser:
     streams = command(_stream, "table", choices=tables)
     streams.add_argument("--every", help="such as '10 minutes'; by default, catch up and stop")
     streams.add_argument("--bundle", help="the saved model that gives the responses")
+    streams.add_argument(
+        "--form", choices=[".csv", ".csv.gz"], default=".csv", help="of years that land meanwhile"
+    )
     command(_query, "name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
     return parser
 

@@ -16,6 +16,7 @@ class BoundingBox(NamedTuple):
 
 
 STUDY_AREA = BoundingBox(south=-35.0, north=37.0, west=-18.0, east=52.0)
+REGIONS = ("North_Africa", "Southern_Africa", "West_Africa", "East_Africa", "Central_Africa")
 
 # A grid cell is 0.05 degrees wide: 500 steps of the 10,000 to which coordinates are given.
 STEPS_PER_DEGREE = 10_000
@@ -33,19 +34,26 @@ def country_code() -> Column:
     return F.substring("station_id", 1, 2)
 
 
-def region() -> Column:
-    """The region of the study area that holds a row, or null if a coordinate is missing."""
-    latitude, longitude = nan_to_null("latitude"), nan_to_null("longitude")
+def region_number(
+    latitude: Column | str = "latitude", longitude: Column | str = "longitude"
+) -> Column:
+    """The place in ``REGIONS`` of a position's region, or null if a coordinate is missing."""
+    latitude, longitude = nan_to_null(latitude), nan_to_null(longitude)
     return (
         F.when(latitude.isNull() | longitude.isNull(), None)
-        .when(latitude > 23, "North_Africa")
-        .when(latitude < -10, "Southern_Africa")
-        .when(longitude < 10, "West_Africa")
-        .when(longitude > 30, "East_Africa")
-        .otherwise("Central_Africa")
+        .when(latitude > 23, 0)
+        .when(latitude < -10, 1)
+        .when(longitude < 10, 2)
+        .when(longitude > 30, 3)
+        .otherwise(4)
     )
 
 
+def region() -> Column:
+    """The region of the study area that holds a row, or null if a coordinate is missing."""
+    return F.get(F.lit(list(REGIONS)), region_number())
+
+
 def grid_index(coordinate: str) -> Column:
     """The number of the grid cell along one axis. Rounding first keeps cell borders exact."""
     return F.floor(F.round(nan_to_null(coordinate) * STEPS_PER_DEGREE) / STEPS_PER_CELL)

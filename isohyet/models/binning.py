@@ -8,7 +8,7 @@ which meets such a limit exactly, and the fitted trees apply to unmoved values j
 """
 
 import json
-from collections import defaultdict
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -17,41 +17,28 @@ from pyspark.sql import functions as F
 
 from isohyet.operators.scaling import SCALED_VECTOR
 
-# Quantiles are read off about this many rows. Class ranges come from all rows.
-QUANTILE_ROWS = 5_000
-
 ClassRanges = dict[int, np.ndarray]
 
 
-def _each_value() -> Column:
-    return F.posexplode(vector_to_array(SCALED_VECTOR)).alias("feature", "value")
-
-
-def class_ranges(rows: DataFrame) -> ClassRanges:
-    """Per class, a matrix with the lowest and the highest value of each feature in its rows."""
-    values = rows.select("label", _each_value()).groupBy("label", "feature")
-    ranges = defaultdict(list)
-    for label, _, *ends in sorted(values.agg(F.min("value"), F.max("value")).collect()):
-        ranges[label].append(ends)
-    return {label: np.array(ends) for label, ends in ranges.items()}
-
-
 def feature_grids(
-    rows: DataFrame, row_count: int, ranges: ClassRanges, bins: int, seed: int
-) -> list[list[float]]:
-    """Per feature, at most ``bins`` rising points."""
-    steps = bins - 2 * len(ranges)
+    rows: DataFrame, labels: Sequence[int], bins: int
+) -> tuple[list[list[float]], ClassRanges]:
+    """Per feature at most ``bins`` rising points, and per class the two ends of each feature.
+
+    Both come from one scan of all rows. A quantile's rank is off by a twentieth of a bin at most.
+    """
+    steps = bins - 2 * len(labels)
     if steps < 2:
-        raise ValueError(f"{bins} bins are too few for {len(ranges)} classes")
-    quantiles = dict(
-        rows.sample(fraction=min(1.0, QUANTILE_ROWS / row_count), seed=seed)
-        .select(_each_value())
-        .groupBy("feature")
-        .agg(F.percentile("value", [step / steps for step in range(1, steps)]))
-        .collect()
-    )
-    ends = np.hstack(list(ranges.values())).tolist()
-    return [sorted({*points, *quantiles[feature]}) for feature, points in enumerate(ends)]
+        raise ValueError(f"{bins} bins are too few for {len(labels)} classes")
+    quantiles = F.percentile_approx("value", [step / steps for step in range(1, steps)], 20 * steps)
+    in_classes = (F.when(F.col("label") == label, F.col("value")) for label in labels)
+    class_ends = F.array(*(F.array(F.min(value), F.max(value)) for value in in_classes))
+    values = F.posexplode(vector_to_array(SCALED_VECTOR)).alias("feature", "value")
+    found = rows.select("label", values).groupBy("feature").agg(quantiles, class_ends).collect()
+
+    _, points, ends = map(np.array, zip(*sorted(found)))
+    grids = [np.union1d(own_points, own_ends).tolist() for own_points, own_ends in zip(points, ends)]
+    return grids, {label: ends[:, place] for place, label in enumerate(labels)}
 
 
 def snap_to_grids(rows: DataFrame, grids: list[list[float]]) -> DataFrame:

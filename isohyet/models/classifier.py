@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 from isohyet.functions.classes import likeliest_class
 from isohyet.models import learners
 from isohyet.models.learners import Forest, Learner, training_tasks
-from isohyet.operators.examples import ClassSizes, class_sizes, with_class_weights
+from isohyet.operators.examples import (
+    ClassSizes,
+    by_class,
+    class_sizes,
+    stratified_sample,
+    with_class_weights,
+)
 from isohyet.operators.features import Frame
 from isohyet.operators.oversampling import oversample, oversampled_sizes
 from isohyet.operators.requests import UNKNOWN
@@ -69,16 +75,22 @@ class Trainer:
     """Everything that is learned from train rows: scaling, class balance and trees.
 
     ``feature_names`` and ``frame`` describe the features, so that scoring can build the same ones.
+    All train rows are used, unless ``max_fit_rows`` asks for a stratified sample of about that many.
+    Without a ``balance``, its rows are weighted back to the true class sizes.
     """
 
     learner: Learner = Forest()
     balance: Balance = Balance.NONE
     feature_names: Sequence[str] = FEATURES
     frame: Frame = Frame.PRIOR_ROWS
+    max_fit_rows: int | None = None
 
     def fit(self, examples: DataFrame) -> EventModel:
         started = time.perf_counter()
-        sizes = class_sizes(examples)
+        sizes = full_sizes = class_sizes(examples)
+        if self.max_fit_rows:
+            examples = stratified_sample(examples, sizes, self.max_fit_rows, self.learner.seed)
+            sizes = class_sizes(examples)
         if not sizes:
             raise ValueError("there are no usable examples to train on")
         train = self._spread(examples, sizes)
@@ -90,7 +102,8 @@ class Trainer:
             copy_id = F.struct("base_id", "copy_no")
             train = self._spread(grown.withColumn("example_id", copy_id), sizes)
         if self.balance is Balance.NONE:
-            weighted = train.withColumn("weight", F.lit(1.0))
+            stands_for = {label: full_sizes[label] / size for label, size in sizes.items()}
+            weighted = train.withColumn("weight", by_class(stands_for).cast("double"))
         else:
             weighted = with_class_weights(train, sizes)
 

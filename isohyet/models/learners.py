@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 
 from isohyet.functions.classes import CLASS_COUNT
 from isohyet.functions.randomness import SEED
-from isohyet.models.binning import ClassRanges, class_ranges, feature_grids, snap_to_grids
+from isohyet.models.binning import ClassRanges, feature_grids, snap_to_grids
 from isohyet.operators.examples import ClassSizes
 from isohyet.operators.scaling import SCALED_VECTOR
-from isohyet.session import checkpointed, concurrently
+from isohyet.session import cached, concurrently
 
 MAX_ROWS_PER_TASK = 500_000
 # Gains below this are rounding noise. Splitting on them would cost a pass and change nothing.
@@ -102,16 +102,14 @@ class BoostedTrees:
     seed: int = SEED
 
     def fit(self, rows: DataFrame, sizes: ClassSizes) -> FittedTrees:
-        ranges = class_ranges(rows)
-        classes = chain_order(ranges, sizes)
-        grids = feature_grids(rows, sum(sizes.values()), ranges, self.bins, self.seed)
-        rows = checkpointed(snap_to_grids(rows, grids))
+        grids, ranges = feature_grids(rows, list(sizes), self.bins)
+        classes, snapped = chain_order(ranges, sizes), snap_to_grids(rows, grids)
 
         def fit_link(position: int) -> Model:
             reached = classes[position:]
             size = sum(sizes[label] for label in reached)
             remaining = (
-                rows.where(F.col("label").isin(reached))
+                snapped.where(F.col("label").isin(reached))
                 .withColumn("label", (F.col("label") != reached[0]).cast("double"))
                 .coalesce(training_tasks(size, self.rows_for_one_task))
             )
@@ -127,7 +125,8 @@ class BoostedTrees:
             )
             return _only_probability(booster.fit(remaining), f"_link_{position}")
 
-        links = concurrently(rows.sparkSession, fit_link, range(len(classes) - 1))
+        with cached(snapped):
+            links = concurrently(rows.sparkSession, fit_link, range(len(classes) - 1))
         return FittedTrees(links, classes)
 
 

@@ -1,28 +1,35 @@
 """The log loss of a boosted model after each of its boosting steps, in one pass over the rows."""
 
-import re
 from collections.abc import Iterator
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isohyet.models.classifier import EventModel
 from isohyet.operators.scaling import with_vector
+from isohyet.session import concurrently
+from isohyet.sources.filesystem import scratch_folder
 
 SMALLEST_PROBABILITY = 1e-15
 
 
-def _leaf_values(link: GBTClassificationModel) -> np.ndarray:
-    """What each leaf adds to the margin, by tree and leaf number.
+def _leaf_values(spark: SparkSession, link: GBTClassificationModel) -> np.ndarray:
+    """What each leaf adds to the margin, by tree and leaf number, from the model's saved nodes.
 
-    MLlib numbers leaves from left to right, which is the order in which it describes them.
+    MLlib numbers leaves from left to right, which is also the order of their node ids.
     """
-    trees = re.split(r"Tree \d+ \(weight", link.toDebugString)[1:]
-    leaves = [[float(value) for value in re.findall(r"Predict: (\S+)", tree)] for tree in trees]
+    folder = scratch_folder(spark, "trees")
+    link.save(folder)
+    nodes = spark.read.parquet(f"{folder}/data").where("nodeData.leftChild < 0")
+    found = sorted(nodes.select("treeID", "nodeData.id", "nodeData.prediction").collect())
+    leaves = [[leaf.prediction for leaf in tree] for _, tree in groupby(found, itemgetter(0))]
     width = max(map(len, leaves))
     padded = np.array([values + [0.0] * (width - len(values)) for values in leaves])
     return padded * np.array(link.treeWeights)[:, None]
@@ -34,8 +41,8 @@ def loss_curve(model: EventModel, examples: DataFrame, rounds: int) -> DataFrame
     ``examples`` need a ``split``, and a ``weight`` that counts for train rows. MLlib finds the
     leaf of every tree once, and running sums of the leaf values give all the shorter models.
     """
-    links = model.tree_stages
-    classes, values = list(model.classes), [_leaf_values(link) for link in links]
+    spark, links, classes = examples.sparkSession, model.tree_stages, list(model.classes)
+    values = concurrently(spark, partial(_leaf_values, spark), links)
     routed = model.scaler.transform(with_vector(examples))
     for position, link in enumerate(links):
         leaves = f"leaves_{position}"

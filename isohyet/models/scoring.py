@@ -4,23 +4,30 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from isohyet.functions.classes import CLASS_NAMES, PROBABILITY_COLUMNS, probability_columns
+from isohyet.functions.geo import region_number
 from isohyet.models.classifier import EventModel
 from isohyet.operators.examples import complete_rows, feature_array
 from isohyet.operators.features import feature_table
 from isohyet.operators.rain_grid import BLENDED_FEATURES, fill_temperatures
 from isohyet.operators.requests import (
     align_features,
+    judge_batches,
     regroup_batches,
-    unpack_batches,
     validate_requests,
 )
 from isohyet.operators.responses import RESPONSE_COLUMNS, decode_predictions
 from isohyet.operators.tallies import stacked
-from isohyet.schemas import DAY_KEY
+from isohyet.schemas import COORDINATES, DAY_KEY
+from isohyet.session import checkpointed
 
 
 def answer(requests: DataFrame, model: EventModel) -> DataFrame:
     """Add the response for each row's ``features`` map, without validating it."""
+    if "region" in model.feature_names:
+        sent = F.map_filter("features", lambda name, _: name != "region")
+        own = region_number(*(F.col("features")[name] for name in COORDINATES))
+        features = F.map_concat(sent, F.create_map(F.lit("region"), own))
+        requests = requests.withColumn("features", features)
     scored = model.score(align_features(requests, model.feature_names))
     return decode_predictions(scored.withColumn("model_version", F.lit(model.version)))
 
@@ -53,8 +60,15 @@ def outcomes(answered: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def answer_batches(bodies: DataFrame, model: EventModel) -> DataFrame:
-    """One row per JSON batch: ``accepted``, and its ``answers`` or its first ``error``."""
-    return regroup_batches(answer(unpack_batches(bodies), model), "station_id", *RESPONSE_COLUMNS)
+    """One row per JSON batch: ``accepted``, and its ``answers`` or its first ``error``.
+
+    Batches are judged first, so no item of a refused one is scored.
+    """
+    judged = checkpointed(judge_batches(bodies))
+    answered = answer(judged.select("batch_id", F.inline("items")), model)
+    answers = regroup_batches(answered, "station_id", *RESPONSE_COLUMNS)
+    batches = judged.drop("items").join(answers, "batch_id", "left")
+    return batches.withColumn("answers", F.coalesce("answers", F.array()))
 
 
 def needs_rain_grid(model: EventModel) -> bool:
@@ -64,7 +78,7 @@ def needs_rain_grid(model: EventModel) -> bool:
 
 def score_days(days: DataFrame, model: EventModel) -> DataFrame:
     """Score every station-day that has all features, and mark the latest of each station."""
-    features = feature_table(days, model.frame)
+    features = feature_table(days, model.frame).withColumn("region", region_number())
     if needs_rain_grid(model):
         features = fill_temperatures(features)
     complete = complete_rows(features, model.feature_names)

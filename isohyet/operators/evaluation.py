@@ -118,6 +118,12 @@ def classification_metrics(cases: DataFrame) -> DataFrame:
     )
 
 
+def brier_score(probability: Column) -> Column:
+    """An aggregate: the mean squared error of the class probabilities, summed over the classes."""
+    errors = F.transform(probability, lambda p, index: p - (F.col("label") == index).cast("int"))
+    return F.avg(F.aggregate(errors, F.lit(0.0), lambda total, error: total + error * error))
+
+
 def roc_steps(cases: DataFrame) -> DataFrame:
     """Per model, class and distinct score: the cases at that score, and those at or above it.
 

@@ -4,8 +4,8 @@ Thresholds are percentiles over all given rows, with stations and dates pooled.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
+from dataclasses import dataclass, replace
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,23 +25,24 @@ SPELL_DAYS = 3
 
 
 class Event(NamedTuple):
-    """A day is in an event if ``column`` lies strictly in the tail beyond its percentile."""
+    """A day is in an event if ``column`` lies strictly ``above`` its percentile, or else below."""
 
     code: int
     flag: str
     threshold: str
     column: str
     percentile: float
+    above: bool
 
     def exceeded(self, thresholds: Thresholds) -> Column:
         value, limit = nan_to_null(self.column), F.lit(thresholds[self.threshold])
-        return value > limit if self.percentile > 0.5 else value < limit
+        return value > limit if self.above else value < limit
 
 
-DROUGHT = Event(1, "is_drought", "drought_threshold", RAIN_SUM, 0.10)
-FLOOD = Event(2, "is_flood", "flood_threshold", "prcp", 0.95)
-HEAT = Event(3, "is_heatwave", "heat_threshold", "tmax", 0.95)
-COLD = Event(4, "is_cold_spell", "cold_threshold", "tmin", 0.05)
+DROUGHT = Event(1, "is_drought", "drought_threshold", RAIN_SUM, 0.10, above=False)
+FLOOD = Event(2, "is_flood", "flood_threshold", "prcp", 0.95, above=True)
+HEAT = Event(3, "is_heatwave", "heat_threshold", "tmax", 0.95, above=True)
+COLD = Event(4, "is_cold_spell", "cold_threshold", "tmin", 0.05, above=False)
 EVENTS = (DROUGHT, FLOOD, HEAT, COLD)
 SPELL_EVENTS = (HEAT, COLD)
 FLAGS = tuple(event.flag for event in EVENTS)
@@ -60,6 +61,21 @@ class LabelRules:
     min_days: int = 1
     missing_as_zero: bool = False
 
+    def with_percentiles(
+        self, drought: float, flood: float, heat: float, cold: float
+    ) -> "LabelRules":
+        """The same rules with other limits, each from 0 to 100."""
+        limits = dict(zip(FLAGS, (drought, flood, heat, cold)))
+        if not all(0 <= limit <= 100 for limit in limits.values()):
+            raise ValueError("percentiles must lie from 0 to 100")
+        events = (event._replace(percentile=limits[event.flag] / 100) for event in self.events)
+        return replace(self, events=tuple(events))
+
+    def describe(self) -> dict[str, Any]:
+        """The rules as plain values. The percentiles are in order of precedence."""
+        percentiles = {CLASS_NAMES[e.code]: round(100 * e.percentile, 9) for e in self.events}
+        return vars(self) | {"frame": self.frame.name, "events": percentiles}
+
 
 DROUGHT_FIRST = LabelRules()
 COLD_FIRST = LabelRules(Frame.INCLUSIVE_ROWS, EVENTS[::-1], missing_as_zero=True)

@@ -76,6 +76,17 @@ def with_class_weights(examples: DataFrame, sizes: ClassSizes | None = None) ->
     return examples.withColumn("weight", by_class(weights).cast("double"))
 
 
+def stratified_sample(
+    examples: DataFrame, sizes: ClassSizes, rows: int, seed: int = SEED
+) -> DataFrame:
+    """About ``rows`` examples, shared equally. What a small class leaves goes to the larger ones."""
+    shares = {}
+    for place, label in enumerate(sorted(sizes, key=sizes.get)):
+        taken = min(sizes[label], rows / (len(sizes) - place))
+        shares[label], rows = taken / sizes[label], rows - taken
+    return examples.where(uniform("sample", seed, "example_id") < by_class(shares))
+
+
 def in_split(examples: DataFrame, split: str) -> DataFrame:
     return examples.where(F.col("split") == split)
 

@@ -4,14 +4,15 @@ Examples are ordered by the list of their closest random pivots, which puts simi
 each other (a permutation prefix index; Esuli, 2012). The order is cut into blocks of equal size,
 and each block is searched in a task. Several independent orders are merged, so that neighbours
 whom one cut separates meet in another. Blocks are cut by rank, so neither a dense region nor a
-mass of identical examples can make one larger. A class that fits one block is searched exactly.
+mass of identical examples can make one larger. Classes of every size take the same steps.
 """
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.functions.randomness import SEED, uniform
@@ -20,17 +21,22 @@ from isohyet.operators.running import running_rank, with_quantile_buckets
 from isohyet.session import checkpointed
 
 NEIGHBOURS = 5
-BLOCK_ROWS = 2048
-ORDERS = 4
 PIVOTS = 250
 PREFIX_LENGTH = 5
 
 
+class Search(NamedTuple):
+    """Each example is compared with up to ``block_rows`` others in each of ``orders`` orders."""
+
+    block_rows: int = 2048
+    orders: int = 4
+
+
 def same_class_neighbours(
     scaled: DataFrame,
     count: int = NEIGHBOURS,
     seed: int = SEED,
-    block_rows: int = BLOCK_ROWS,
+    search: Search = Search(),
     sizes: ClassSizes | None = None,
 ) -> DataFrame:
     """For each standardised example, ``count`` near others of its class, or all that there are.
@@ -38,15 +44,11 @@ def same_class_neighbours(
     Gives ``example_id``, ``label``, ``rank``, ``neighbour_id`` and the pair's true Euclidean
     ``distance``. The result depends on the rows and the seed alone.
     """
-    if block_rows < 2 * (count + 1):
+    if search.block_rows < 2 * (count + 1):
         raise ValueError("a block must hold at least twice an example with its neighbours")
     scaled = scaled.select("example_id", "label", "features")
     sizes = sizes or class_sizes(scaled)
-    blocks = {label: math.ceil(size / block_rows) for label, size in sizes.items()}
-    if any(number > 1 for number in blocks.values()):
-        blocked = _cut_into_blocks(scaled, blocks, seed)
-    else:
-        blocked = scaled.withColumns({"order": F.lit(0), "block": F.lit(0)})
+    blocked = _cut_into_blocks(scaled, sizes, search, seed)
 
     pair = F.struct("distance", "neighbour_id")
     nearest = F.slice(F.sort_array(F.array_distinct(F.collect_list(pair))), 1, count)
@@ -65,50 +67,53 @@ def same_class_neighbours(
     )
 
 
-def _cut_into_blocks(scaled: DataFrame, blocks: dict[int, int], seed: int) -> DataFrame:
-    """One row per example and ``order``, with its ``block`` in that order."""
-    placed = checkpointed(_with_places(scaled, _draw_pivots(scaled, seed)))
+def _cut_into_blocks(scaled: DataFrame, sizes: ClassSizes, search: Search, seed: int) -> DataFrame:
+    """One row per example and ``order``, with its ``block`` in that order. Only ids are ranked."""
+    pivots = _draw_pivots(scaled, sizes, search.orders * PIVOTS, seed)
+    placed = checkpointed(_with_places(scaled, pivots, search.orders))
     # The fraction spreads examples that have the same place, such as copies, over many tasks.
     place = F.col("place") + uniform("place", seed, "example_id", "order")
-    ordered = (
-        placed.select(*scaled.columns, F.posexplode("places").alias("order", "place"))
-        .where((F.col("order") == 0) | (by_class(blocks) > 1))
-        .withColumn("place", place)
-    )
-    ranks = running_rank(
-        with_quantile_buckets(ordered, "place"), ["label", "order"], ["place", "example_id"]
-    )
-    block = F.floor((F.col("rank") - 0.5) / F.col("rank_total") * by_class(blocks))
-    return ranks.select(*scaled.columns, "order", block.alias("block"))
+    ordered = placed.select("example_id", "label", F.posexplode("places").alias("order", "place"))
+    bucketed = with_quantile_buckets(ordered.withColumn("place", place), "place")
+    ranks = running_rank(bucketed, ["label", "order"], ["place", "example_id"])
+
+    blocks = by_class({label: math.ceil(size / search.block_rows) for label, size in sizes.items()})
+    block = F.floor((F.col("rank") - 0.5) / F.col("rank_total") * blocks).alias("block")
+    own = ranks.groupBy("example_id").agg(F.collect_list(F.struct("order", block)).alias("blocks"))
+    return placed.join(own, "example_id").select(*scaled.columns, F.inline("blocks"))
 
 
-def _draw_pivots(scaled: DataFrame, seed: int) -> dict[int, np.ndarray]:
-    """Up to ``ORDERS * PIVOTS`` random examples of each class, as one matrix per class."""
-    draw = Window.partitionBy("label").orderBy(uniform("pivot", seed, "example_id"), "example_id")
-    drawn = scaled.withColumn("number", F.row_number().over(draw))
+def _draw_pivots(
+    scaled: DataFrame, sizes: ClassSizes, count: int, seed: int
+) -> dict[int, np.ndarray]:
+    """Up to ``count`` random examples of each class, as one matrix per class.
+
+    The draw is a filter that lets about that many pass, so nothing is shuffled or sorted by class.
+    """
+    draw = uniform("pivot", seed, "example_id")
+    drawn = scaled.where(draw * by_class(sizes) < count).select("label", draw, "features")
     pivots: dict[int, list] = {}
-    rows = drawn.where(F.col("number") <= ORDERS * PIVOTS).select("label", "number", "features")
-    for label, _, features in sorted(rows.collect()):
+    for label, _, features in sorted(drawn.collect()):
         pivots.setdefault(label, []).append(features)
-    return {label: np.array(points) for label, points in pivots.items()}
+    return {label: np.array(points[:count]) for label, points in pivots.items()}
 
 
-def _with_places(scaled: DataFrame, pivots: dict[int, np.ndarray]) -> DataFrame:
+def _with_places(scaled: DataFrame, pivots: dict[int, np.ndarray], orders: int) -> DataFrame:
     """Add ``places``: per order, the numbers of the closest pivots read as digits of one number."""
 
     @F.arrow_udf("array<double>")
     def places(label: pa.Array, features: pa.Array) -> pa.Array:
         labels = label.to_numpy()
         points = features.flatten().to_numpy().reshape(len(features), -1)
-        result = np.zeros((len(points), ORDERS))
+        result = np.zeros((len(points), orders))
         for own_label, own_pivots in pivots.items():
             members = labels == own_label
-            for order in range(ORDERS):
-                used = own_pivots[order::ORDERS]
+            for order in range(orders):
+                used = own_pivots[order::orders]
                 distances = (used**2).sum(axis=1) - 2 * points[members] @ used.T
                 digits = np.argsort(distances, axis=1)[:, :PREFIX_LENGTH]
                 result[members, order] = digits @ PIVOTS ** np.arange(digits.shape[1])[::-1]
-        return pa.ListArray.from_arrays(np.arange(0, result.size + 1, ORDERS), result.ravel())
+        return pa.ListArray.from_arrays(np.arange(0, result.size + 1, orders), result.ravel())
 
     return scaled.withColumn("places", places("label", "features"))
 

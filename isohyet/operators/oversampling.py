@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from isohyet.functions.randomness import SEED, uniform
 from isohyet.operators.examples import ClassSizes, by_class, class_sizes, shuffled_rank
-from isohyet.operators.neighbours import NEIGHBOURS, same_class_neighbours
+from isohyet.operators.neighbours import NEIGHBOURS, Search, same_class_neighbours
 from isohyet.operators.scaling import fit_scaler, standardize
 from isohyet.session import checkpointed, shuffle_partitions
 
@@ -24,6 +24,7 @@ def oversample(
     seed: int = SEED,
     sizes: ClassSizes | None = None,
     scaler: StandardScalerModel | None = None,
+    search: Search = Search(),
 ) -> DataFrame:
     """Grow every class to the size of the largest with points between same-class neighbours.
 
@@ -49,7 +50,7 @@ def oversample(
         examples.where(F.col("label").isin(*growing)).select("example_id", "label", "features")
     )
     scaled = standardize(bases, scaler or fit_scaler(examples))
-    pairs = same_class_neighbours(scaled, neighbours, seed, sizes=growing)
+    pairs = same_class_neighbours(scaled, neighbours, seed, search, growing)
     quotas = _with_quota(bases, growing, missing, seed).join(_partners(pairs, bases), "example_id")
     largest_quota = max(missing[label] // size + 1 for label, size in growing.items())
     return originals.unionByName(_interpolate(_one_row_per_copy(quotas, largest_quota), seed))

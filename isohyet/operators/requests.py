@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from isohyet.functions.numeric import nan_to_null
 from isohyet.schemas import FEATURES
+from isohyet.session import REPEATED_JSON_KEYS
 
 # The features that every request must name, in the order in which they are checked.
 REQUIRED_FEATURES = ("tmax", "tmin", "prcp", "latitude", "longitude")
@@ -14,19 +15,19 @@ MAX_BATCH_ITEMS = 1000
 UNKNOWN = "unknown"
 
 
-def request_error() -> Column:
-    """The first fault of a row's ``station_id`` and ``features`` map, or null if it has none."""
-    unusable = F.exists(F.map_values("features"), lambda value: value.isNull() | F.isnan(value))
+def request_error(station_id: Column, features: Column) -> Column:
+    """The first fault of a request's id and feature map, or null if it has none."""
+    unusable = F.exists(F.map_values(features), lambda value: value.isNull() | F.isnan(value))
     return F.coalesce(
-        F.when(F.col("station_id").isNull(), "station_id"),
-        F.when(F.col("features").isNull() | unusable, "features"),
-        *(F.when(~F.map_contains_key("features", name), name) for name in REQUIRED_FEATURES),
+        F.when(station_id.isNull(), "station_id"),
+        F.when(features.isNull() | unusable, "features"),
+        *(F.when(~F.map_contains_key(features, name), name) for name in REQUIRED_FEATURES),
     )
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
     """Add ``error``, the first fault, and ``valid``."""
-    checked = requests.withColumn("error", request_error())
+    checked = requests.withColumn("error", request_error(F.col("station_id"), F.col("features")))
     return checked.withColumn("valid", F.col("error").isNull())
 
 
@@ -45,11 +46,37 @@ def align_features(requests: DataFrame, names: Sequence[str] = FEATURES) -> Data
 def unpack_batches(bodies: DataFrame, max_items: int = MAX_BATCH_ITEMS) -> DataFrame:
     """One row per item of each JSON ``body``, with its ``position`` and first ``error``.
 
-    A batch that cannot be unpacked gives a single row with the error 'body' or 'size'. Bodies are
-    read as variants, which keep JSON types apart, so ``"31.5"`` does not pass for a number. This
-    switches the session to let the last of a repeated JSON key count, as JSON libraries do.
+    A batch that cannot be unpacked gives a single row with the error 'body' or 'size'.
     """
-    bodies.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    items = _parse_batches(bodies, max_items).select("*", F.explode_outer("items"))
+    error = F.coalesce("fault", "col.error").alias("error")
+    return items.select("batch_id", "col.position", "col.station_id", "col.features", error)
+
+
+def judge_batches(bodies: DataFrame, max_items: int = MAX_BATCH_ITEMS) -> DataFrame:
+    """One row per batch: ``accepted``, or its first ``error`` and that item's ``position``.
+
+    A batch with any fault is refused as a whole, and only an accepted one keeps its ``items``.
+    """
+    faulty = F.get(F.filter("items", lambda item: item["error"].isNotNull()), 0)
+    error = F.coalesce("fault", "faulty.error")
+    return (
+        _parse_batches(bodies, max_items)
+        .withColumn("faulty", faulty)
+        .select(
+            "batch_id",
+            error.isNull().alias("accepted"),
+            error.alias("error"),
+            "faulty.position",
+            F.when(error.isNull(), F.col("items")).otherwise(F.array()).alias("items"),
+        )
+    )
+
+
+def _parse_batches(bodies: DataFrame, max_items: int) -> DataFrame:
+    """Bodies are read as variants, which keep JSON types apart: ``"31.5"`` is not a number."""
+    if bodies.sparkSession.conf.get(REPEATED_JSON_KEYS) != "true":
+        raise ValueError(f"JSON batches need a session with {REPEATED_JSON_KEYS} set to true")
     # Spark ignores text after the first JSON value. With a seal behind the body, any such text
     # either breaks the parse or takes the place of the seal.
     seal = F.xxhash64("body")
@@ -59,25 +86,25 @@ def unpack_batches(bodies: DataFrame, max_items: int = MAX_BATCH_ITEMS) -> DataF
     fault = F.when(F.col("items").isNull(), "body").when(
         ~F.size("items").between(1, max_items), "size"
     )
-    items = (
+
+    def request(item: Column, position: Column) -> Column:
+        sent = F.try_variant_get(item, "$.features", "map<string,variant>")
+        return F.struct(
+            position.alias("position"),
+            _json_string(F.try_variant_get(item, "$.station_id", "variant")).alias("station_id"),
+            F.transform_values(sent, lambda _, value: _json_number(value)).alias("features"),
+        )
+
+    def checked(item: Column) -> Column:
+        return item.withField("error", request_error(item["station_id"], item["features"]))
+
+    items = F.when(F.col("fault").isNull(), F.transform(F.transform("items", request), checked))
+    return (
         bodies.select("batch_id", seal.alias("seal"), sealed.alias("sealed"))
         .select("batch_id", listed.alias("items"))
         .withColumn("fault", fault)
-        .select(
-            "batch_id",
-            "fault",
-            F.posexplode_outer(F.when(F.col("fault").isNull(), F.col("items"))),
-        )
-    )
-    sent = F.try_variant_get("col", "$.features", "map<string,variant>")
-    requests = items.select(
-        "batch_id",
-        F.col("pos").alias("position"),
-        _json_string(F.try_variant_get("col", "$.station_id", "variant")).alias("station_id"),
-        F.transform_values(sent, lambda _, value: _json_number(value)).alias("features"),
-        "fault",
+        .withColumn("items", items)
     )
-    return requests.withColumn("error", F.coalesce("fault", request_error())).drop("fault")
 
 
 def _json_string(value: Column) -> Column:
@@ -90,21 +117,8 @@ def _json_number(value: Column) -> Column:
 
 
 def regroup_batches(items: DataFrame, *answer: str) -> DataFrame:
-    """One row per batch: the first ``error`` with its ``position``, and the ``answers`` in order.
-
-    A batch with any fault is refused as a whole and has no answers. Groups are bounded, because
-    ``unpack_batches`` never unpacks an oversized batch.
-    """
-    fault = F.when(F.col("error").isNotNull(), F.struct("position", "error"))
+    """The ``answers`` of each batch in order. Groups are bounded, as no oversized one is unpacked."""
     answers = F.array_sort(
         F.collect_list(F.struct("position", *answer)), lambda a, b: a["position"] - b["position"]
     )
-    batches = items.groupBy("batch_id").agg(F.min(fault).alias("fault"), answers.alias("answers"))
-    accepted = F.col("fault").isNull()
-    return batches.select(
-        "batch_id",
-        accepted.alias("accepted"),
-        "fault.error",
-        "fault.position",
-        F.when(accepted, F.col("answers")).otherwise(F.array()).alias("answers"),
-    )
+    return items.groupBy("batch_id").agg(answers.alias("answers"))

@@ -32,18 +32,27 @@ def with_positions(days: DataFrame, stations: DataFrame) -> DataFrame:
     return placed.select(*DAY_KEY, *COORDINATES, *MEASURES)
 
 
+def with_station_id(table: DataFrame) -> DataFrame:
+    """Accept ``station`` as the name of the id column."""
+    if "station_id" in table.columns:
+        return table
+    return table.withColumnRenamed("station", "station_id")
+
+
 def to_station_days(table: DataFrame, stations: DataFrame | None = None) -> DataFrame:
-    """Bring long or wide input into the standard wide form, with null for NaN.
+    """Bring long or wide input into the standard wide form: a row per station and valid date.
 
-    The id column may be named ``station`` or ``station_id``, and wide measures may be in capitals.
-    Coordinates come from ``stations`` if that is given, and from the table itself otherwise.
+    NaN counts as null, and of several values for a day the lowest wins. The id column may be named
+    ``station`` or ``station_id``, and wide measures may be in capitals. Coordinates come from
+    ``stations`` if that is given, and from the table itself otherwise.
     """
-    if "station_id" not in table.columns:
-        table = table.withColumnRenamed("station", "station_id")
+    table, carried = with_station_id(table), COORDINATES if stations is None else ()
     if "element" in table.columns:
-        days = pivot_elements(table, *(COORDINATES if stations is None else ()))
+        days = pivot_elements(table, *carried)
     else:
-        days = keep_dated(table).withColumnsRenamed({name.upper(): name for name in MEASURES})
+        dated = keep_dated(table).withColumnsRenamed({name.upper(): name for name in MEASURES})
+        lowest = (F.min(nan_to_null(name)).alias(name) for name in (*carried, *MEASURES))
+        days = dated.groupBy(*DAY_KEY).agg(*lowest)
     if stations is not None:
         days = with_positions(days, stations)
     numbers = [nan_to_null(name).alias(name) for name in (*COORDINATES, *MEASURES)]

@@ -8,6 +8,7 @@ from isohyet.jobs import scoring
 from isohyet.models.scoring import answer, rejects
 from isohyet.operators import requests, responses
 from isohyet.plans import inputs
+from isohyet.session import REPEATED_JSON_KEYS
 from isohyet.sources.filesystem import scratch_folder
 from isohyet.sources.reports import save_tables
 from isohyet.sources.tables import read_table
@@ -17,6 +18,11 @@ def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.successful_scores(read_table(spark, data_dir, "model_scores"))
 
 
+def _batch_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
+    spark.conf.set(REPEATED_JSON_KEYS, "true")
+    return read_table(spark, data_dir, "batch_bodies")
+
+
 def _folders(spark: SparkSession, data_dir: str) -> tuple[str, str, str]:
     return inputs.forest_bundle(spark, data_dir), data_dir, scratch_folder(spark, "scores")
 
@@ -36,17 +42,15 @@ def align_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unpack_request_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items of the JSON batches in order, with the fault of each bad batch or item."""
-    items = requests.unpack_batches(read_table(spark, data_dir, "batch_bodies"))
+    items = requests.unpack_batches(_batch_bodies(spark, data_dir))
     count = F.array_size(F.map_keys("features")).alias("feature_count")
     return items.select("batch_id", "position", "station_id", count, "error")
 
 
 def request_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each JSON batch would be accepted, with its item count or its first fault."""
-    batches = requests.regroup_batches(
-        requests.unpack_batches(read_table(spark, data_dir, "batch_bodies"))
-    )
-    return batches.withColumn("total_predictions", F.size("answers")).drop("answers")
+    batches = requests.judge_batches(_batch_bodies(spark, data_dir))
+    return batches.withColumn("total_predictions", F.size("items")).drop("items")
 
 
 def decode_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +85,7 @@ def score_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_batches_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accept or refuse each JSON batch, and answer the accepted ones in request order."""
+    spark.conf.set(REPEATED_JSON_KEYS, "true")
     return scoring.score_batches(spark, *_folders(spark, data_dir))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from isohyet.jobs.labelling import label_archive, label_series, store_area_days
-from isohyet.operators import events, features, rain_grid, station_days
+from isohyet.operators import events, features, nearest, rain_grid, station_days
 from isohyet.operators.events import FLAGS, LabelRules
 from isohyet.operators.features import Frame
 from isohyet.schemas import ANOMALY_FEATURES, DAY_KEY
@@ -143,6 +143,12 @@ def gauge_grid_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return rain_grid.compare_with_gauges(days, read_rain_grid(spark, data_dir))
 
 
+def nearest_gauge_per_cell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each grid cell lies from a reporting rain gauge, year by year."""
+    grid = read_rain_grid(spark, data_dir)
+    return nearest.nearest_gauges(grid, read_station_days(spark, data_dir))
+
+
 def blend_gauge_and_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily series in which gridded rain covers the places and days that gauges miss."""
     days = read_station_days(spark, data_dir)

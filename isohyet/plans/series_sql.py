@@ -188,3 +188,21 @@ FROM (SELECT *, {_CELL} FROM {_DAYS})
 LEFT JOIN (SELECT date, precipitation_mm AS rain, {_CELL} FROM ({KNOWN_GRID}))
   USING (date, cell_row, cell_column)
 GROUP BY station_id"""
+
+# NaN is looked for in text, because DuckDB trusts Parquet statistics that leave it out.
+_ON_GLOBE = """latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+  AND (latitude + longitude)::TEXT NOT LIKE '%nan'"""
+
+NEAREST_GAUGE_PER_CELL = f"""
+WITH cells AS (
+  SELECT DISTINCT year(date)::INT AS year, latitude, longitude FROM rain_grid WHERE {_ON_GLOBE}),
+gauges AS (
+  SELECT DISTINCT year(date)::INT AS year, station_id, latitude AS north, longitude AS east
+  FROM station_days WHERE {_ON_GLOBE} AND prcp::TEXT NOT LIKE '%nan')
+SELECT year, latitude, longitude, station_id,
+  2 * 6371 * asin(sqrt(sin(radians(north - latitude) / 2) ^ 2
+    + cos(radians(north)) * cos(radians(latitude)) * sin(radians(east - longitude) / 2) ^ 2))
+    AS distance_km
+FROM cells LEFT JOIN gauges USING (year)
+QUALIFY row_number() OVER (
+  PARTITION BY year, latitude, longitude ORDER BY round(distance_km, 6), station_id) = 1"""

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from isohyet.functions.classes import probability_columns
 from isohyet.functions.randomness import SEED
-from isohyet.jobs import training
+from isohyet.jobs import forecasting, training
 from isohyet.models.bundle import load_bundle, save_bundle
 from isohyet.models.classifier import Balance, Trainer
-from isohyet.models.learners import BoostedTrees
+from isohyet.models.learners import BoostedTrees, Forest
 from isohyet.models.loss_curve import loss_curve
 from isohyet.models.validation import cross_validate, fold_table
 from isohyet.operators import examples, neighbours
@@ -176,6 +176,21 @@ def training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _flat(result.predictions, *DAY_KEY)
 
 
+def training_documented_job(
+    spark: SparkSession, data_dir: str, setup: training.Setup = training.LASTING_BY_REGION
+) -> DataFrame:
+    """Train the forest on calendar-day windows and the region, for three-day heat and cold."""
+    output, forest = scratch_folder(spark, "training"), Forest(seed=setup.seed)
+    result = training.train_from_archive(spark, data_dir, output, forest=forest, setup=setup)
+    return _flat(result.predictions, *DAY_KEY, *(["region"] if setup.with_region else []))
+
+
+def forecast_next_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast every station's next day with a forest that knows only the first 80% of the days."""
+    result = forecasting.forecast_next_day(spark, data_dir, scratch_folder(spark, "forecast"))
+    return _flat(result.predictions, *DAY_KEY)
+
+
 def training_balanced_job(
     spark: SparkSession, data_dir: str, learner: BoostedTrees = BoostedTrees()
 ) -> DataFrame:

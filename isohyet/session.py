@@ -15,6 +15,9 @@ from isohyet.sources.filesystem import scratch_root
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# With this setting the last of a repeated JSON key counts, as it does in JSON libraries.
+REPEATED_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 
 def build_session(name: str, settings: dict[str, str] | None = None) -> SparkSession:
     """A session in UTC. The master and resources come from ``settings`` or ``spark-submit``."""
@@ -22,6 +25,7 @@ def build_session(name: str, settings: dict[str, str] | None = None) -> SparkSes
         "spark.sql.session.timeZone": "UTC",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.ui.enabled": "false",
+        REPEATED_JSON_KEYS: "true",
     }
     return SparkSession.builder.appName(name).config(map=defaults | (settings or {})).getOrCreate()
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from isohyet.operators import examples
-from isohyet.operators.neighbours import same_class_neighbours
+from isohyet.operators.neighbours import Search, _draw_pivots, same_class_neighbours
 from isohyet.operators.oversampling import COPIES_PER_CHUNK, oversample
 from isohyet.operators.scaling import fit_scaler, standardize
 from isohyet.plans import inputs, training
@@ -101,13 +101,13 @@ def test_neighbours_are_exact_in_small_classes(spark, tables):
 def test_neighbours_are_near_and_repeatable_across_many_blocks(spark, data_dir, settings):
     usable = inputs.examples(spark, data_dir)
     events = standardize(usable, fit_scaler(usable)).where("label > 0")
-    found = same_class_neighbours(events, block_rows=32)
+    found = same_class_neighbours(events, search=Search(32))
     table = by_id(usable)
     check_neighbours(found, table, scaled_matrix(table), slack=1.1)
 
     first = rows_of(found)
     settings("spark.sql.shuffle.partitions", "3")
-    assert rows_of(same_class_neighbours(events.repartition(7), block_rows=32)) == first
+    assert rows_of(same_class_neighbours(events.repartition(7), search=Search(32))) == first
 
 
 def test_a_mass_of_identical_examples_needs_no_large_block(spark):
@@ -115,7 +115,28 @@ def test_a_mass_of_identical_examples_needs_no_large_block(spark):
     points[:600] = points[0]
     labels = [1] * 897 + [2, 2, 3]
     rows = frame(spark, EXAMPLE, list(zip(range(900), labels, points.tolist())))
-    check_neighbours(same_class_neighbours(rows, block_rows=64), by_id(rows), points, slack=1.1)
+    check_neighbours(same_class_neighbours(rows, search=Search(64)), by_id(rows), points, slack=1.1)
+
+
+def test_further_orders_find_nearer_neighbours(spark):
+    points = np.random.default_rng(4).normal(size=(600, 4))
+    rows = frame(spark, EXAMPLE, list(zip(range(600), [1] * 600, points.tolist())))
+    one, six = (same_class_neighbours(rows, search=Search(32, orders)) for orders in (1, 6))
+    assert six.toPandas().distance.sum() < 0.95 * one.toPandas().distance.sum()
+
+
+@pytest.mark.parametrize("partitions", [1, 40])
+def test_drawing_pivots_takes_one_stage_however_many_partitions(spark, partitions):
+    rows = spark.range(0, 50_000, 1, partitions).selectExpr(
+        "id AS example_id", "1 AS label", "array(double(id)) AS features"
+    )
+    context, group = spark.sparkContext, f"pivots-{partitions}"
+    context.setLocalProperty("spark.jobGroup.id", group)
+    pivots = _draw_pivots(rows, {1: 50_000}, 1000, seed=1)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    [job] = context.statusTracker().getJobIdsForGroup(group)
+    assert len(context.statusTracker().getJobInfo(job).stageIds) == 1
+    assert 900 <= len(pivots[1]) <= 1000
 
 
 def test_oversampling_balances_with_points_between_near_neighbours(spark, tables):

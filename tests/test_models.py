@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from isohyet.jobs.labelling import label_series
-from isohyet.models.binning import class_ranges, feature_grids, snap_to_grids
+from isohyet.models.binning import feature_grids, snap_to_grids
 from isohyet.models.bundle import load_bundle, save_bundle
 from isohyet.models.classifier import Balance, Trainer
 from isohyet.models.learners import BoostedTrees, Forest, chain_order
@@ -20,6 +20,7 @@ from isohyet.operators.examples import (
     class_sizes,
     in_split,
     split_random,
+    stratified_sample,
     to_examples,
     with_class_weights,
 )
@@ -72,13 +73,34 @@ def test_values_snap_to_the_nearest_point_of_a_class_aware_grid(spark):
     rows = frame(spark, "label int, features array<double>", zip(labels.tolist(), values.tolist()))
     rows = rows.withColumn(SCALED_VECTOR, array_to_vector("features"))
 
-    grid, constant = grids = feature_grids(rows, 500, class_ranges(rows), bins=16, seed=1)
+    grid, constant = grids = feature_grids(rows, [0, 1], bins=16)[0]
     assert constant == [0] and len(grid) <= 16
     assert grid.index(values[labels == 1, 0].min()) == grid.index(values[labels == 0, 0].max()) + 1
     for _, (value, _), snapped in snap_to_grids(rows, grids).collect():
         assert list(snapped) == [min(grid, key=lambda point: abs(point - value)), 0]
 
 
+@pytest.mark.parametrize("order", ["id", "hash(id)"])
+def test_all_rows_shape_the_grid(spark, order):
+    count, steps = 200_000, 126
+    rows = spark.range(count).orderBy(F.expr(order)).withColumn("label", F.lit(0))
+    rows = rows.withColumn(SCALED_VECTOR, array_to_vector(F.array(F.col("id").cast("double"))))
+    [grid], ranges = feature_grids(rows, [0], bins=steps + 2)
+    assert ranges[0].tolist() == [[0, count - 1]]
+    np.testing.assert_allclose(grid, np.linspace(0, count, steps + 1), atol=count / steps / 19)
+
+
+def test_a_bounded_fit_keeps_rare_classes_whole(spark, data_dir):
+    examples = inputs.examples(spark, data_dir)
+    sizes = class_sizes(examples)
+    bound = sum(sizes.values()) - sizes[0] + 500
+    sampled = class_sizes(stratified_sample(examples, sizes, bound))
+    assert sampled == sizes | {0: pytest.approx(500, abs=70)}
+    model = Trainer(Forest(trees=20), max_fit_rows=bound).fit(examples)
+    assert_halves_the_errors(model.score(examples).toPandas())
+    assert list(model.scaler.mean) != list(SMALL_FOREST.fit(examples).scaler.mean)
+
+
 def test_sharp_limits_need_one_split_per_event(spark, small_data_dir, folder):
     days = read_station_days(spark, small_data_dir)
     examples = to_examples(label_series(days, folder, COLD_FIRST))
@@ -132,10 +154,11 @@ def test_the_defining_features_matter_most(spark, data_dir):
     assert 20 / 34 <= top.importance.sum() <= 1 + 1e-9
 
 
-def test_a_fit_does_not_depend_on_row_order(spark, small_data_dir):
+@pytest.mark.parametrize("trainer", [SMALL_FOREST, SMALL_BOOSTER], ids=["forest", "boosted"])
+def test_a_fit_does_not_depend_on_row_order(spark, small_data_dir, trainer):
     examples = inputs.examples(spark, small_data_dir)
     shuffled = examples.orderBy(F.desc("example_id")).repartition(5)
-    first, second = SMALL_FOREST.fit(examples), SMALL_FOREST.fit(shuffled)
+    first, second = trainer.fit(examples), trainer.fit(shuffled)
     assert_rows(probabilities(first, examples), probabilities(second, examples))
 
 

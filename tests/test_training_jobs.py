@@ -1,21 +1,27 @@
 """The training jobs from stored data to bundles and reports."""
 
+import csv
 import json
+import re
+from datetime import timedelta
 from pathlib import Path
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from isohyet.cli import main
 from isohyet.functions.classes import probability_columns
-from isohyet.jobs import labelling, scoring, training
+from isohyet.jobs import forecasting, labelling, scoring, training
 from isohyet.models.bundle import load_bundle
 from isohyet.models.learners import BoostedTrees, Forest
-from isohyet.models.scoring import score_days
+from isohyet.models.scoring import answer, score_days
 from isohyet.plans import archive, series, series_sql
 from isohyet.plans import training as queries
 from isohyet.schemas import FEATURES
 from isohyet.sources.tables import read_station_days
 from tests.predictions import assert_halves_the_errors, check_predictions, class_recalls
-from tests.support import assert_matches_sql, assert_rows, json_lines, run_sql
+from tests.support import NAN, assert_matches_sql, assert_rows, json_lines, physical_plan, run_sql
 
 COMPLETE = " AND ".join(f"{name} IS NOT NULL" for name in FEATURES)
 SHORT_BOOSTING = BoostedTrees(rounds=3)
@@ -62,6 +68,8 @@ def test_balanced_job(spark, small_data_dir, folder):
     assert_rows(labels, run_sql(small_data_dir, expected))
     test = held_out(result)
     assert class_recalls(test).mean() >= 0.85
+    class_rows = labels.toPandas().label.value_counts()
+    assert ((test.label.value_counts() - 0.2 * class_rows).abs() <= 1).all()
 
     [report] = json_lines(f"{folder}/reports/evaluation")
     assert report["model_performance"]["scored_rows"] == len(test)
@@ -78,7 +86,8 @@ def test_balanced_job(spark, small_data_dir, folder):
     )
 
 
-def test_compare_job(spark, data_dir):
+def test_compare_job(spark, data_dir, folder, monkeypatch):
+    monkeypatch.setattr(queries, "scratch_folder", lambda *_: folder)
     rows = queries.training_compare_job(spark, data_dir, SHORT_BOOSTING).collect()
     assert sorted(row.model for row in rows) == ["boosted", "forest"]
     assert rows[0][1:4] == rows[1][1:4]
@@ -86,6 +95,94 @@ def test_compare_job(spark, data_dir):
         assert row.total_rows == row.train_rows + row.test_rows and row.training_seconds > 0
         assert row.recall == pytest.approx(row.accuracy) and min(row.accuracy, row.auc) >= 0.9
 
+    [comparison] = Path(folder, "reports", "comparison.csv").glob("part-*.csv")
+    lines = csv.DictReader(comparison.read_text().splitlines())
+    assert {x["model_name"]: float(x["f1"]) for x in lines} == {row.model: row.f1 for row in rows}
+    reports = {report["model_name"]: report for report in json_lines(f"{folder}/reports")}
+    assert len(reports["boosted"]["cross_validation"]["fold_scores"]) == 5
+    tested = stored(spark, folder, "predictions").where("split = 'test'").toPandas()
+    for name in ("boosted", "forest"):
+        assert load_bundle(spark, f"{folder}/models/{name}").feature_names == FEATURES
+        assert_halves_the_errors(tested[tested.model_name == name])
+
+
+def test_lasting_events_by_region(spark, data_dir, folder, monkeypatch):
+    monkeypatch.setattr(queries, "scratch_folder", lambda *_: folder)
+    predictions = queries.training_documented_job(spark, data_dir)
+    # The job has stored the area's series, so its output folder serves as the data folder here.
+    expected = f"""
+        SELECT station_id, date, {series_sql.REGION} AS region, extreme_event AS label
+        FROM ({series_sql.LABEL_LASTING_EVENTS}) JOIN station_days USING (station_id, date)
+        JOIN ({series_sql.ROLLING_CALENDAR_DAYS}) USING (station_id, date)
+        WHERE {" AND ".join(f"{name} IS NOT NULL" for name in FEATURES[:-5])}"""
+    assert_matches_sql(predictions.select("station_id", "date", "region", "label"), folder, expected)
+
+    test = check_predictions(predictions)
+    assert (test.prediction != test.label).sum() <= 0.7 * (test.label != 0).sum()
+    for label, own in test.groupby("label"):
+        ranks = test.iloc[:, label - 5].rank()[own.index]
+        assert (ranks.mean() - (len(own) + 1) / 2) / (len(test) - len(own)) >= 0.95
+
+    model = load_bundle(spark, f"{folder}/models/forest")
+    assert model.feature_names == (*FEATURES, "region") and model.frame.name == "PRIOR_DAYS"
+    rescored = score_days(read_station_days(spark, folder), model)
+    columns = ["station_id", "date", *predictions.columns[-5:]]
+    assert_rows(rescored.select(columns), predictions.select(columns))
+    sent = F.map_from_arrays(F.lit(list(FEATURES)), F.array(*FEATURES)).alias("features")
+    requests = stored(spark, folder, "labelled").where(COMPLETE).select("station_id", "date", sent)
+    answered = answer(requests, model).select("*", *probability_columns())
+    assert_rows(answered.select(columns), predictions.select(columns))
+
+
+def test_each_training_option_has_its_effect_and_is_recorded(spark, small_data_dir, folder):
+    def train(options):
+        main(f"train forest {small_data_dir} {folder} --trees 1 {options}".split())
+        manifest = json.loads(Path(folder, "models", "forest", "manifest.json").read_text())
+        rows = stored(spark, folder, "predictions").toPandas().set_index("example_id").sort_index()
+        return rows, manifest
+
+    usual, _ = train("")
+    rows, manifest = train("--percentiles 10 95 40 5 --test-share 0.5 --seed 7 --with-region")
+    assert (rows.label == 3).sum() > 3 * (usual.label == 3).sum()
+    assert (rows.split == "test").mean() == pytest.approx(0.5, abs=0.06)
+    assert (rows.split[usual.split == "test"] == "train").any()
+    recorded = manifest["training"]
+    assert recorded["rules"]["events"] == {"Drought": 10, "Flood": 95, "Heatwave": 40, "Cold": 5}
+    assert (recorded["test_share"], recorded["seed"], manifest["n_features"]) == (0.5, 7, 35)
+
+    rows, manifest = train("--rules lasting")
+    assert (rows.label >= 3).mean() < (usual.label >= 3).mean()
+    assert (manifest["frame"], manifest["training"]["rules"]["min_days"]) == ("PRIOR_DAYS", 3)
+
+
+def test_forecasts_beat_the_class_shares_on_later_days(spark, data_dir, folder):
+    rows = forecasting.forecast_next_day(spark, data_dir, folder).predictions.toPandas()
+    dates = sorted(run_sql(data_dir, "SELECT date FROM station_days")["date"].to_pylist())
+    cut = dates[-(-4 * len(dates) // 5) - 1]
+    verified = rows.dropna(subset="label")
+    assert set(rows.split[rows.label.isna()]) == {"unverified"}
+    assert (verified.split == np.where(verified.date < cut, "train", "test")).all()
+
+    read_station_days(spark, data_dir).where(F.col("date") <= cut).write.parquet(
+        f"{folder}/early/station_days.parquet"
+    )
+    thresholds = json.loads(Path(folder, "labels.json").read_text())["thresholds"]
+    assert_rows([thresholds.values()], run_sql(f"{folder}/early", series_sql.THRESHOLDS_EXACT))
+    days = stored(spark, folder, "labelled").toPandas()
+    classes = dict(zip(zip(days.station_id, days.date - timedelta(1)), days.extreme_event))
+    assert rows.label.fillna(-1).tolist() == [classes.get(k, -1) for k in zip(rows.station_id, rows.date)]
+
+    test, shares = rows[rows.split == "test"], rows.label[rows.split == "train"].value_counts(True)
+    truth = np.eye(5)[test.label.astype(int)]
+    brier = ((np.stack(test.probability) - truth) ** 2).sum(axis=1).mean()
+    naive = ((shares.sort_index().to_numpy() - truth) ** 2).sum(axis=1).mean()
+    assert brier <= 0.8 * naive
+    [report] = json_lines(f"{folder}/reports")
+    assert report["model_performance"]["brier_score"] == pytest.approx(brier)
+    assert report["model_performance"]["brier_score_of_class_shares"] == pytest.approx(naive)
+    latest = stored(spark, folder, "latest_forecasts").select("station_id", "forecast_date")
+    assert_rows(latest, (rows.groupby("station_id").date.max() + timedelta(1)).items())
+
 
 def test_multi_source_job_covers_what_gauges_miss(spark, small_data_dir):
     test = check_predictions(queries.multi_source_training_job(spark, small_data_dir))
@@ -111,3 +208,33 @@ def test_labelling_takes_enriched_or_wide_input(spark, odd_dir, folder, form):
     table.write.parquet(f"{folder}/in/observations.parquet")
     labelled = labelling.label_archive(spark, f"{folder}/in", f"{folder}/out")
     assert_matches_sql(labelled, odd_dir, series_sql.FEATURE_LABEL_JOB)
+
+
+def test_wide_input_is_reduced_to_one_row_per_day(spark, odd_dir, folder):
+    wide = series.pivot_elements(spark, odd_dir)
+    worse = wide.withColumns({"tmax": F.col("tmax") + 1, "prcp": F.lit(NAN)})
+    undated = wide.where("latitude BETWEEN 0 AND 37 AND longitude BETWEEN 0 AND 52").limit(2)
+    table = wide.union(wide).union(worse).union(undated.withColumn("date", F.lit(None)))
+    table.write.parquet(f"{folder}/in/observations.parquet")
+    labelled = labelling.label_archive(spark, f"{folder}/in", folder)
+    assert_matches_sql(labelled, odd_dir, series_sql.FEATURE_LABEL_JOB)
+    assert json.loads(Path(folder, "input_rows.json").read_text())["set_aside"] == 2
+
+
+def test_input_without_any_valid_date_is_an_error(spark, odd_dir, folder):
+    wide = series.pivot_elements(spark, odd_dir).withColumn("date", F.col("date").cast("string"))
+    wide.write.parquet(f"{folder}/in/observations.parquet")
+    with pytest.raises(ValueError, match="20230131"):
+        labelling.label_archive(spark, f"{folder}/in", folder)
+
+
+def test_the_area_is_cut_out_before_the_pivot(spark, small_data_dir, folder, monkeypatch):
+    plans, write = [], labelling.write_table
+
+    def explaining(rows, path):
+        plans.append(physical_plan(rows))
+        return write(rows, path)
+
+    monkeypatch.setattr(labelling, "write_table", explaining)
+    labelling.store_area_days(spark, small_data_dir, folder)
+    assert re.search(r"Exchange hashpartitioning.*octet_length.*LeftSemi", plans[0], re.DOTALL)
