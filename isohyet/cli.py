@@ -136,7 +136,8 @@ def _stream(spark: SparkSession, options: Options) -> DataFrame:
     match options.table:
         case "observations":
             stations = text_files.read_station_file(spark, f"{source}/{text_files.STATION_FILE}")
-            landed = text_files.stream_observation_files(spark, source, options.output, options.form)
+            folders = source, options.output
+            landed = text_files.stream_observation_files(spark, *folders, options.form)
             live = [readings.start_ingest(landed, stations, *target)]
         case "monthly-summary":
             arriving = stream_table(spark, source, "observations")

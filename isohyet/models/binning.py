@@ -37,7 +37,7 @@ def feature_grids(
     found = rows.select("label", values).groupBy("feature").agg(quantiles, class_ends).collect()
 
     _, points, ends = map(np.array, zip(*sorted(found)))
-    grids = [np.union1d(own_points, own_ends).tolist() for own_points, own_ends in zip(points, ends)]
+    grids = [grid.tolist() for grid in map(np.union1d, points, ends)]
     return grids, {label: ends[:, place] for place, label in enumerate(labels)}
 
 

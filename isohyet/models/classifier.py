@@ -75,7 +75,7 @@ class Trainer:
     """Everything that is learned from train rows: scaling, class balance and trees.
 
     ``feature_names`` and ``frame`` describe the features, so that scoring can build the same ones.
-    All train rows are used, unless ``max_fit_rows`` asks for a stratified sample of about that many.
+    All train rows are used, unless ``max_fit_rows`` asks for a stratified sample of that size.
     Without a ``balance``, its rows are weighted back to the true class sizes.
     """
 

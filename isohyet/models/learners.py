@@ -25,7 +25,7 @@ from isohyet.functions.randomness import SEED
 from isohyet.models.binning import ClassRanges, feature_grids, snap_to_grids
 from isohyet.operators.examples import ClassSizes
 from isohyet.operators.scaling import SCALED_VECTOR
-from isohyet.session import cached, concurrently
+from isohyet.session import checkpointed, concurrently
 
 MAX_ROWS_PER_TASK = 500_000
 # Gains below this are rounding noise. Splitting on them would cost a pass and change nothing.
@@ -103,7 +103,9 @@ class BoostedTrees:
 
     def fit(self, rows: DataFrame, sizes: ClassSizes) -> FittedTrees:
         grids, ranges = feature_grids(rows, list(sizes), self.bins)
-        classes, snapped = chain_order(ranges, sizes), snap_to_grids(rows, grids)
+        classes = chain_order(ranges, sizes)
+        # Each of the thousands of tasks of a fit is sent the lineage of its rows, so that is cut.
+        snapped = checkpointed(snap_to_grids(rows, grids))
 
         def fit_link(position: int) -> Model:
             reached = classes[position:]
@@ -125,8 +127,7 @@ class BoostedTrees:
             )
             return _only_probability(booster.fit(remaining), f"_link_{position}")
 
-        with cached(snapped):
-            links = concurrently(rows.sparkSession, fit_link, range(len(classes) - 1))
+        links = concurrently(rows.sparkSession, fit_link, range(len(classes) - 1))
         return FittedTrees(links, classes)
 
 

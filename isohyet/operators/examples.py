@@ -79,7 +79,7 @@ def with_class_weights(examples: DataFrame, sizes: ClassSizes | None = None) ->
 def stratified_sample(
     examples: DataFrame, sizes: ClassSizes, rows: int, seed: int = SEED
 ) -> DataFrame:
-    """About ``rows`` examples, shared equally. What a small class leaves goes to the larger ones."""
+    """About ``rows`` examples, shared equally. What a small class leaves goes to larger ones."""
     shares = {}
     for place, label in enumerate(sorted(sizes, key=sizes.get)):
         taken = min(sizes[label], rows / (len(sizes) - place))

@@ -45,8 +45,9 @@ def nearest_gauges(grid: DataFrame, days: DataFrame) -> DataFrame:
 
     distance = _great_circle_km()
     choice = F.struct(F.round(distance, DECIMALS), "gauge_station_id", distance.alias("km"))
+    points = (side.withColumn("parent", _tile(LEVELS)) for side in (cells, gauges))
     nearest = (
-        _children(pairs, *(points.withColumn("parent", _tile(LEVELS)) for points in (cells, gauges)))
+        _children(pairs, *points)
         .groupBy("year", *(F.col(f"cell_{name}").alias(name) for name in COORDINATES))
         .agg(F.min(choice).alias("nearest"))
     )

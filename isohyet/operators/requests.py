@@ -117,7 +117,7 @@ def _json_number(value: Column) -> Column:
 
 
 def regroup_batches(items: DataFrame, *answer: str) -> DataFrame:
-    """The ``answers`` of each batch in order. Groups are bounded, as no oversized one is unpacked."""
+    """The ``answers`` of each batch in order. No oversized batch is ever unpacked."""
     answers = F.array_sort(
         F.collect_list(F.struct("position", *answer)), lambda a, b: a["position"] - b["position"]
     )

@@ -77,7 +77,7 @@ def with_waiting_changes(stored: DataFrame, path: str) -> DataFrame:
 def _merged(
     stored: DataFrame, path: str, state: dict[str, Any], newest: DataFrame | None = None
 ) -> DataFrame:
-    """Apply the waiting updates in order. The last one is ``newest``, if that is not written yet."""
+    """Apply the waiting updates in order. The last is ``newest``, if that is not written yet."""
     if not state["waiting"]:
         return stored
     partition, key = _partition_name(state["partition_by"]), state["key"]
@@ -101,7 +101,8 @@ def _merged(
     else:
         is_last = F.col("update") == F.max("update").over(Window.partitionBy(key))
         last = changes.withColumn("stays", is_last & ~F.col("removed")).where("stays")
-        current = without_keys(stored.where(touched), changes, key).union(last.select(stored.columns))
+        unchanged = without_keys(stored.where(touched), changes, key)
+        current = unchanged.union(last.select(stored.columns))
     return stored.where(~touched).unionByName(current)
 
 

@@ -144,7 +144,8 @@ def test_waiting_changes_read_like_rewritten_ones(spark, folder, monkeypatch):
     table.overwrite(rows)
 
     for value, size in enumerate([3, 4, 2, 3, 30, 2, 3], start=1):
-        changes = [(key, value, key % 3, draw.random() < 0.2) for key in draw.sample(range(70), size)]
+        keys = draw.sample(range(70), size)
+        changes = [(key, value, key % 3, draw.random() < 0.2) for key in keys]
         changes.append((71, value, 2, value % 3 == 0))
         with rows_written(folder) as written:
             table.upsert(frame(spark, "key int, value int, part int, removed boolean", changes))
@@ -170,7 +171,7 @@ def before_delivery(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("table", ["observations", "stations", "features"])
-def test_a_job_stopped_at_any_write_resumes_with_the_same_log(spark, before_delivery, folder, table):
+def test_a_job_stopped_at_any_write_resumes_with_its_log(spark, before_delivery, folder, table):
     sent = text_files.read_observation_files(spark, [f"{before_delivery}/2023.csv"])
     lines = text_files.read_station_lines(spark, f"{before_delivery}/stations.txt")
     job = {
@@ -225,7 +226,8 @@ def test_a_small_correction_reads_and_writes_little(spark, folder):
     for file, content in far.items():
         file.write_bytes(content)
 
-    across_gaps = frame(spark, "observations", readings("sparse", [-355], 0) + readings("A", [9], 0))
+    two_stations = readings("sparse", [-355], 0) + readings("A", [9], 0)
+    across_gaps = frame(spark, "observations", two_stations)
     delivery.merge_delivery(across_gaps, folder)
     assert delivery.refresh_features(across_gaps, stations, folder).count() == 62
     merged = read_table(spark, folder, "observations")

@@ -115,7 +115,8 @@ def test_lasting_events_by_region(spark, data_dir, folder, monkeypatch):
         FROM ({series_sql.LABEL_LASTING_EVENTS}) JOIN station_days USING (station_id, date)
         JOIN ({series_sql.ROLLING_CALENDAR_DAYS}) USING (station_id, date)
         WHERE {" AND ".join(f"{name} IS NOT NULL" for name in FEATURES[:-5])}"""
-    assert_matches_sql(predictions.select("station_id", "date", "region", "label"), folder, expected)
+    labels = predictions.select("station_id", "date", "region", "label")
+    assert_matches_sql(labels, folder, expected)
 
     test = check_predictions(predictions)
     assert (test.prediction != test.label).sum() <= 0.7 * (test.label != 0).sum()
@@ -170,7 +171,8 @@ def test_forecasts_beat_the_class_shares_on_later_days(spark, data_dir, folder):
     assert_rows([thresholds.values()], run_sql(f"{folder}/early", series_sql.THRESHOLDS_EXACT))
     days = stored(spark, folder, "labelled").toPandas()
     classes = dict(zip(zip(days.station_id, days.date - timedelta(1)), days.extreme_event))
-    assert rows.label.fillna(-1).tolist() == [classes.get(k, -1) for k in zip(rows.station_id, rows.date)]
+    next_classes = [classes.get(key, -1) for key in zip(rows.station_id, rows.date)]
+    assert rows.label.fillna(-1).tolist() == next_classes
 
     test, shares = rows[rows.split == "test"], rows.label[rows.split == "train"].value_counts(True)
     truth = np.eye(5)[test.label.astype(int)]
