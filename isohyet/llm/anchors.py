@@ -17,7 +17,7 @@ _BLOCK_WINDOWS = 2**15
 
 
 class Pieces(NamedTuple):
-    """For each piece: its text, where it begins and ends in the bytes, and where its anchor begins."""
+    """For each piece: its text, where it begins and ends in the bytes, and where its anchor is."""
 
     rows: np.ndarray
     begins: np.ndarray

@@ -52,10 +52,11 @@ class OrderMinHash:
 
     def _kmers(self, symbols: Column) -> Column:
         """The hash of the k-mer at each symbol. Those at the end of the text are shorter."""
-        return F.transform(
-            symbols,
-            lambda first, at: F.xxhash64(first, *(F.get(symbols, at + n) for n in range(1, self.k))),
-        )
+
+        def kmer(first: Column, at: Column) -> Column:
+            return F.xxhash64(first, *(F.get(symbols, at + n) for n in range(1, self.k)))
+
+        return F.transform(symbols, kmer)
 
     def _select(self, kmers: Column, ring: Column, strides: Column) -> Column:
         def in_text_order(first: Column) -> Column:

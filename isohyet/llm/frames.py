@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from isohyet.session import small_frame
 from isohyet.sources import filesystem
-from isohyet.sources.parquet import read_stored
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -71,7 +70,7 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     path = filesystem.scratch_folder(frame.sparkSession, name)
     options = {"parquet.compression.codec.zstd.level": 1, "parquet.block.size": 16 * 2**20}
     frame.write.options(**options).parquet(path, compression="zstd")
-    return read_stored(frame.sparkSession, path, frame.schema)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def broadcast_if_small(table: DataFrame, entries: Column | None = None) -> DataFrame:
@@ -80,8 +79,18 @@ def broadcast_if_small(table: DataFrame, entries: Column | None = None) -> DataF
     return F.broadcast(table) if total <= BROADCAST_ENTRIES else table
 
 
+def once_each(keyed: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Reduce the rows whose ``row_key`` is in ``repeated`` to one each. No other row is shuffled."""
+    if repeated.isEmpty():
+        return keyed
+    keys, whole = broadcast_if_small(repeated.select("row_key")), F.struct("*")
+    copies = keyed.join(keys, "row_key", "left_semi").select("row_key", whole.alias("whole"))
+    first = copies.groupBy("row_key").agg(F.min_by("whole", F.to_json("whole")).alias("first"))
+    return keyed.join(keys, "row_key", "left_anti").unionByName(first.select("first.*"))
+
+
 def with_global_start(table: DataFrame) -> DataFrame:
-    """Add ``global_start``: a row's ``offset`` in its ``shard``, plus all earlier shards' ``length``.
+    """Add ``global_start``: the ``offset`` in a row's ``shard``, plus earlier shards' ``length``.
 
     This is the second pass of a prefix sum. It gathers one total per shard and shuffles no rows.
     """

@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A notice whose mandatory key phrases stand in [brackets]. The other words add to its score."""
+    """A notice whose mandatory key phrases stand in [brackets]. Other words add to its score."""
 
     name: str
     label: str

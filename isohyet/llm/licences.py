@@ -176,4 +176,5 @@ def scan(
             )
 
     match = "struct<template: string, label: string, word: long, score: double>"
-    return frames.map_batches(texts, scan_texts, f"doc_id long, n_words long, matches array<{match}>")
+    schema = f"doc_id long, n_words long, matches array<{match}>"
+    return frames.map_batches(texts, scan_texts, schema)

@@ -39,7 +39,7 @@ def _ending_classes(words: pa.Array) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The most frequent words by falling count. The first ``own_symbols`` are symbols themselves."""
+    """The most frequent words by falling count. The first ``own_symbols`` are symbols too."""
 
     words: pa.Array
     counts: np.ndarray
@@ -72,8 +72,8 @@ class HiddenMarkovModel:
 class MarkovTrainer:
     """How the model is fitted. Each Baum-Welch iteration covers every token of every text.
 
-    The table of ``lexicon_words`` is broadcast. Of those, up to ``symbol_words`` that occur at least
-    ``min_count`` times become symbols. Training, but not scoring, restarts the chain after
+    The table of ``lexicon_words`` is broadcast. Of those, up to ``symbol_words`` that occur at
+    least ``min_count`` times become symbols. Training, but not scoring, restarts the chain after
     ``segment_tokens`` tokens, which bounds the memory of the backward recursion.
     """
 
@@ -108,7 +108,8 @@ class MarkovTrainer:
         words, counts = head["word"].combine_chunks(), head["count"].to_numpy()
         own = min(self.symbol_words, int((counts >= self.min_count).sum()))
 
-        partial = frames.map_batches(word_counts, _tally_classes, "ending int, tokens long, words long")
+        schema = "ending int, tokens long, words long"
+        partial = frames.map_batches(word_counts, _tally_classes, schema)
         totals = -_class_totals(words[:own], counts[:own])
         for ending, *sums in partial.groupBy("ending").sum("tokens", "words").collect():
             totals[:, ending] += sums
@@ -122,8 +123,8 @@ class MarkovTrainer:
                 words, offsets = split_words(batch["text"])
                 symbols = shared.value.symbols(words, places_in(words, shared.value.words))
                 _, lengths = ragged.cut_lengths(np.diff(offsets) + 1, self.segment_tokens)
-                ended = np.insert(symbols, offsets[1:], END)
-                yield pa.record_batch({"symbols": ragged.binaries(ended, ragged.offsets_of(lengths))})
+                ended, bounds = np.insert(symbols, offsets[1:], END), ragged.offsets_of(lengths)
+                yield pa.record_batch({"symbols": ragged.binaries(ended, bounds)})
 
         return frames.map_batches(texts, to_segments, "symbols binary")
 

@@ -17,7 +17,7 @@ def _normalised(weights: np.ndarray, axis: int) -> np.ndarray:
 
 
 class Chain(NamedTuple):
-    """The probabilities of the first state, of each state given the last, and of symbol by state."""
+    """The probabilities of the first state, of a state given the last, and of symbol by state."""
 
     start: np.ndarray
     transition: np.ndarray
@@ -44,7 +44,7 @@ class Chain(NamedTuple):
     def _forward(
         self, symbols: np.ndarray, lengths: np.ndarray, longest_first: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Per step: the symbols read, the state probabilities so far, and each symbol's probability."""
+        """Per step: the symbols read, the belief in each state, and each symbol's probability."""
         starts, ones = offsets_of(lengths)[longest_first], np.ones(len(self.start))
         running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
         expected = np.tile(self.start, (len(lengths), 1))

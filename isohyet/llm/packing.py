@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.llm import frames, ragged
+from isohyet.llm.expressions import let
 from isohyet.llm.tokens import Encoder
 
 SEQUENCE_TOKENS = 2048
@@ -28,25 +29,31 @@ def pack(docs: DataFrame, encoder: Encoder, sequence_tokens: int = SEQUENCE_TOKE
     full. Documents follow each other in the order of the input's partitions and rows.
 
     A null or empty text is the end id alone, and a long one spans many sequences. Rows with a null
-    or repeated id are packed like any other, further columns are ignored, and no rows give no pieces.
+    or repeated id are packed like any other, further columns are ignored, and no rows give none.
     """
     placed = frames.with_global_start(frames.stored(_tokenise(docs, encoder), "tokens"))
     doc_start, doc_tokens = F.col("global_start"), F.col("length")
     first = F.expr(f"global_start div {sequence_tokens:d}")
     last = F.expr(f"(global_start + length - 1) div {sequence_tokens:d}")
-    window_start = F.col("sequence_id") * sequence_tokens
-    begin = F.greatest(doc_start, window_start)
-    length = F.least(doc_start + doc_tokens, window_start + sequence_tokens) - begin
-    skipped_bytes = ((begin - doc_start) * ID_BYTES).cast("int")
-    return placed.withColumn("sequence_id", F.explode(F.sequence(first, last))).select(
-        "doc_id",
-        (begin - doc_start).alias("start"),
-        length.alias("length"),
-        F.substring("ids", skipped_bytes + 1, (length * ID_BYTES).cast("int")).alias("ids"),
-        doc_tokens.alias("doc_tokens"),
-        "sequence_id",
-        (begin - window_start).alias("offset"),
-    )
+
+    def piece(ids: Column, sequence_id: Column) -> Column:
+        window_start = sequence_id * sequence_tokens
+        begin = F.greatest(doc_start, window_start)
+        length = F.least(doc_start + doc_tokens, window_start + sequence_tokens) - begin
+        skipped_bytes = ((begin - doc_start) * ID_BYTES).cast("int")
+        return F.struct(
+            (begin - doc_start).alias("start"),
+            length.alias("length"),
+            F.substring(ids, skipped_bytes + 1, (length * ID_BYTES).cast("int")).alias("ids"),
+            doc_tokens.alias("doc_tokens"),
+            sequence_id.alias("sequence_id"),
+            (begin - window_start).alias("offset"),
+        )
+
+    def pieces(ids: Column) -> Column:
+        return F.transform(F.sequence(first, last), lambda number: piece(ids, number))
+
+    return placed.select("doc_id", F.inline(let(F.col("ids"), pieces)))
 
 
 def _tokenise(docs: DataFrame, encoder: Encoder) -> DataFrame:

@@ -39,7 +39,7 @@ def score_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(docs: DataFrame) -> DataFrame:
-    """The pieces of ``docs`` in sequences of 2,048 tokens, with a checksum in place of their ids."""
+    """The pieces of ``docs`` in sequences of 2,048 tokens, with a checksum for their ids."""
     encoder = Encoder.from_file(tokenizer_file("word_bpe_49k.json"), end_id=1)
     pieces = packing.pack(docs, encoder)
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")

@@ -80,7 +80,8 @@ def cut_repeats(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
 def _without(content: Column, spans: Column) -> Column:
     begins = F.array_prepend(spans["end"], 0)
     ends = F.array_append(spans["begin"], F.length(content))
-    return join_bytes(F.zip_with(begins, ends, lambda at, end: F.substring(content, at + 1, end - at)))
+    parts = F.zip_with(begins, ends, lambda at, end: F.substring(content, at + 1, end - at))
+    return join_bytes(parts)
 
 
 def _whole_characters(content: Column, span: Column) -> Column:
@@ -105,7 +106,9 @@ def _with_spans(docs: DataFrame, window: int) -> DataFrame:
     kinds = places.groupBy("key", "digest").agg(F.count("*").alias("weight"), example)
     kinds = _contested(kinds.select("key", "digest", "weight", "example.*"), window)
     slack = window - anchors.anchor_size(window) + 1
-    found = _search(_fetch_bytes(kinds, texts), kinds, window, slack)
+    repeated_rows = places.where("start = 0").groupBy("row_key").count().where("count > 1")
+    pieces = _fetch_bytes(kinds, frames.once_each(texts, repeated_rows))
+    found = _search(pieces, kinds, window, slack)
 
     span = F.struct(*((F.col("start") + F.col(edge)).alias(edge) for edge in ("begin", "end")))
     spans = places.select("digest", "row_key", "start").join(found, "digest").groupBy("row_key")
@@ -151,7 +154,8 @@ def _places_with_shared_anchors(texts: DataFrame, window: int) -> DataFrame:
     schema = "row_key binary, start int, size int, anchor int, key long, digest binary"
     places = frames.stored(frames.map_batches(texts, locate_pieces, schema), "places")
     shared = frames.stored(places.groupBy("key").count().where("count > 1").select("key"), "keys")
-    return frames.stored(places.join(frames.broadcast_if_small(shared), "key", "left_semi"), "places")
+    kept = places.join(frames.broadcast_if_small(shared), "key", "left_semi")
+    return frames.stored(kept, "places")
 
 
 def _contested(kinds: DataFrame, window: int) -> DataFrame:
@@ -199,7 +203,7 @@ def _search(pieces: DataFrame, kinds: DataFrame, window: int, slack: int) -> Dat
 
 
 def _split(pieces: DataFrame, window: int, slack: int) -> DataFrame:
-    """Part each piece into cells of ``slack`` anchor offsets, keyed by all that a cell's windows share.
+    """Part each piece into cells of ``slack`` anchor offsets, keyed by what their windows share.
 
     Equal windows hold their anchor at the same offset, so they still get the same key.
     """
@@ -231,7 +235,7 @@ def _merge_transforms(pieces: DataFrame, window: int) -> DataFrame:
 
 
 def _whole_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Regroup rows that are sorted by key into batches of about one merge, without parting a key."""
+    """Regroup rows in key order into batches of about one merge, without parting a key."""
     waiting = []
     for batch in batches:
         rows = pa.concat_batches([*waiting, batch])
@@ -249,7 +253,8 @@ def _repeated_spans(pieces: pa.RecordBatch, window: int) -> pa.RecordBatch:
     text = np.insert(data.astype(np.uint16) + 1, offsets[1:], bwt.END)
     offsets = offsets + np.arange(len(offsets))
     owners = ragged.owners_of(np.diff(offsets))
-    bases = [offsets[shard.start] for shard in ragged.within_budget(np.diff(offsets), SHARD_SYMBOLS)]
+    shards = ragged.within_budget(np.diff(offsets), SHARD_SYMBOLS)
+    bases = [offsets[shard.start] for shard in shards]
     transforms = [bwt.transform(shard) for shard in np.split(text, bases[1:])]
 
     merged = bwt.merge(transforms, window)

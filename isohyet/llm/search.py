@@ -136,7 +136,7 @@ class Shard:
         return self.vec_ids[rows[best]], scores[best]
 
     def _first_threshold(self, query: np.ndarray, own_id: int) -> int:
-        """A score that k rows reach: the k-th best among those that lead one of the query's terms."""
+        """A score that k rows reach: the k-th best of those that lead one of the query's terms."""
         leaders = np.union1d(self.highest_rows[query > 0], self.lowest_rows[query < 0])
         leaders = leaders[self.vec_ids[leaders] != own_id]
         if len(leaders) < self.k:

@@ -28,7 +28,7 @@ def _hash_words(words: pa.Array) -> np.ndarray:
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all sets, and the offset of each. Fewer than ``width`` words are one shingle."""
+    """The hashes of all sets, and their offsets. Fewer than ``width`` words are one shingle."""
     words, offsets = split_words(texts)
     spaced = np.insert(_hash_words(words), np.repeat(offsets[1:], width - 1), 0)
     combined = np.zeros(len(spaced) - width + 1, np.uint64)

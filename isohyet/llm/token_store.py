@@ -53,9 +53,14 @@ def _fingerprints(doc_ids: np.ndarray) -> np.ndarray:
     return ragged.scramble(doc_ids.view(np.uint64))
 
 
+def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
+    """The same store goes by ``s3a`` in Spark and by ``s3`` in PyArrow."""
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
 @contextmanager
 def _publishing(uri: str) -> Iterator[pa.NativeFile]:
-    files, path = fs.FileSystem.from_uri(uri)
+    files, path = _resolve(uri)
     files.create_dir(posixpath.dirname(path))
     unfinished = f"{path}.{uuid.uuid4().hex}.unfinished"
     with files.open_output_stream(unfinished) as stream:
@@ -64,7 +69,7 @@ def _publishing(uri: str) -> Iterator[pa.NativeFile]:
 
 
 def _open(uri: str) -> pa.NativeFile:
-    files, path = fs.FileSystem.from_uri(uri)
+    files, path = _resolve(uri)
     return files.open_input_file(path)
 
 
@@ -206,9 +211,9 @@ class TokenStore:
                     )
 
         stretch = F.floor(F.col("global_start") / ragged.SLICE_BYTES)
-        ordered = places.repartition(shuffle_partitions(places.sparkSession), "shard", stretch)
+        dealt = places.repartition(shuffle_partitions(places.sparkSession), "shard", stretch)
         schema = "doc_id long, start long, n_tokens long, ids binary"
-        return frames.map_batches(ordered.sortWithinPartitions("global_start"), read_payloads, schema)
+        return frames.map_batches(dealt.sortWithinPartitions("global_start"), read_payloads, schema)
 
 
 def _neighbouring(shard: np.ndarray, offset: np.ndarray, length: np.ndarray) -> Iterator[slice]:

@@ -62,7 +62,8 @@ def without_repeats(rows, window: int) -> list[tuple]:
         for at in range(len(content) - window + 1):
             if seen[content[at : at + window]] > 1:
                 covered[at : at + window] = b"\1" * window
-        runs = [list(run) for gone, run in groupby(range(len(content)), covered.__getitem__) if gone]
+        stretches = groupby(range(len(content)), covered.__getitem__)
+        runs = [list(run) for gone, run in stretches if gone]
         kept = bytes(byte for byte, gone in zip(content, covered) if not gone)
         results.append((doc_id, len(content), [(run[0], run[-1] + 1) for run in runs], kept))
     return results

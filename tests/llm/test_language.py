@@ -72,7 +72,7 @@ def test_the_filter_keeps_clear_rows_unchanged(spark, model):
 
 
 def test_the_sample_is_bounded_and_does_not_depend_on_partitioning(spark):
-    rows = [(n, prose(n, 30, lang), lang) for lang, n in zip(["en"] * 400 + ["de"] * 20, range(420))]
+    rows = [(n, prose(n, 30, lang), lang) for n, lang in enumerate(["en"] * 400 + ["de"] * 20)]
     trainer = LanguageTrainer(sample_rows=40, sample_chars=50)
     sample = trainer._sample(documents(spark, rows))
     assert len(sample) <= 40 and sample["lang"].to_pylist().count("de") >= 12

@@ -75,10 +75,10 @@ def plain_scores(rows, train, model):
 
 @pytest.mark.parametrize("lexicon_words", [2**18, 40])
 def test_scores_equal_a_plain_computation_with_odd_rows(spark, lexicon_words):
-    rows = odd_rows()
-    model = MarkovTrainer(iterations=2, lexicon_words=lexicon_words).fit(documents(spark, rows[::2]))
+    rows, train = odd_rows(), odd_rows()[::2]
+    model = MarkovTrainer(iterations=2, lexicon_words=lexicon_words).fit(documents(spark, train))
     assert len(model.lexicon.words) <= lexicon_words
-    assert_rows(likelihood.score(documents(spark, rows), model), plain_scores(rows, rows[::2], model))
+    assert_rows(likelihood.score(documents(spark, rows), model), plain_scores(rows, train, model))
 
 
 def test_counts_from_many_partitions_give_the_same_model(spark):

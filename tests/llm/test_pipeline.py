@@ -37,4 +37,5 @@ def test_the_whole_pipeline_on_unlabelled_odd_rows_and_on_none(spark, folder, ro
     packed = [row.doc_id for row in starts]
     assert bool(packed) == bool(rows)
     if rows:
-        assert [packed.count(doc_id) for doc_id in (0, 1, 21, 44, 50, 60, None)] == [0, 0, 2, 1, 1, 0, 1]
+        expected = {0: 0, 1: 0, 21: 2, 44: 1, 50: 1, 60: 0, None: 1}
+        assert {doc_id: packed.count(doc_id) for doc_id in expected} == expected

@@ -42,7 +42,8 @@ def test_query_matches_sql(spark, data_dir, query):
             database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
         expected = database.sql(getattr(queries_sql, query.__name__.upper())).to_arrow_table()
     found = query(spark, data_dir).toArrow()
-    assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types)
+    assert found.schema.names == expected.schema.names
+    assert found.schema.types == expected.schema.types
     assert_rows(found, expected)
 
 
@@ -65,7 +66,8 @@ def test_piece_checksums(spark, data_dir, docs):
     )
     ids = dict(zip(docs.doc_id, naive.token_ids("word_bpe_49k.json", docs.text, 1)))
     for piece in found.itertuples():
-        assert piece.ids_crc32 == zlib.crc32(packed(ids[piece.doc_id][piece.start :][: piece.length]))
+        own = ids[piece.doc_id][piece.start : piece.start + piece.length]
+        assert piece.ids_crc32 == zlib.crc32(packed(own))
     assert found.length.sum() == sum(map(len, ids.values()))
     assert set(found.groupby("sequence_id").length.sum().iloc[:-1]) == {2048}
 

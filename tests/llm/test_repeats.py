@@ -18,7 +18,7 @@ STRINGS = st.lists(st.lists(st.sampled_from([1, 2, 256]), max_size=25), min_size
 @examples(max_examples=200, deadline=None, database=None)
 @given(st.lists(STRINGS, min_size=1, max_size=4), st.integers(1, 30))
 def test_merging_equals_sorting_all_suffixes(shards, depth):
-    texts = [np.array([s for string in shard for s in (*string, bwt.END)], "u2") for shard in shards]
+    texts = [np.array([s for each in shard for s in (*each, bwt.END)], "u2") for shard in shards]
     whole, bases = np.concatenate(texts).tolist(), ragged.offsets_of([len(t) for t in texts])
 
     def suffix(at):
@@ -61,7 +61,7 @@ def test_passages_equal_brute_force_with_odd_rows(spark):
     rows = odd_rows()
     for n in range(100, 140):
         begin = draw.randrange(len(shared))
-        rows.append((n, prose(n, 80) + shared[begin : begin + draw.randint(300, 900)] + prose(-n, 9)))
+        rows.append((n, prose(n, 80) + shared[begin:][: draw.randint(300, 900)] + prose(-n, 9)))
     for size in (399, 400, 401):
         passage = prose(size, 200)[:size]
         rows += [(size, f"<{passage}>"), (-size, f"[{passage}]")]
@@ -98,6 +98,12 @@ def test_a_passage_in_many_contexts_is_split_without_broadcasts(spark, monkeypat
     assert len(largest) == 4 and max(largest) <= 4
 
 
+def test_thousands_of_identical_rows_travel_as_one(spark):
+    text = prose("copied", 100)
+    found = repeats.remove_repeats(documents(spark, [(1, text)] * 6000 + [(2, f"{text[:450]}!")]))
+    assert_rows(found.groupBy("doc_id", "kept").count(), [(1, b"", 6000), (2, b"!", 1)])
+
+
 def test_cutting_keeps_whole_characters_and_other_columns(spark):
     shared = prose("shared", 100)
     untouched = [(3, None, "en"), (4, " "), (None, prose(1, 100))]
