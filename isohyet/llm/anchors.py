@@ -10,11 +10,12 @@ from typing import NamedTuple
 
 import numpy as np
 
-from isohyet.llm.ragged import run_starts
-
 # Windows are examined in blocks that stay in the processor's cache.
 _BLOCK_WINDOWS = 2**15
 
+# A text that repeats one byte has a run for every window, so runs are handed on in portions.
+_RUNS_AT_ONCE = 2**16
+
 
 class Pieces(NamedTuple):
     """For each piece: its text, where it begins and ends in the bytes, and where its anchor is."""
@@ -45,22 +46,27 @@ def _anchor_of_each_window(data: np.ndarray, window: int) -> np.ndarray:
     return lowest & 2**31 - 1
 
 
-def _runs(data: np.ndarray, window: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The first window and the anchor of each run, as if all texts were one."""
-    yield np.empty(0, np.int64), np.empty(0, np.int64)
-    for base in range(0, len(data) - window + 1, _BLOCK_WINDOWS):
-        anchors = _anchor_of_each_window(data[base : base + _BLOCK_WINDOWS + window - 1], window)
-        firsts = np.flatnonzero(run_starts(anchors))
-        yield base + firsts, base + anchors[firsts]
-
-
-def cut_pieces(data: np.ndarray, offsets: np.ndarray, window: int) -> Pieces:
-    """The pieces of the texts that lie in ``data`` between ``offsets``."""
-    firsts, anchors = map(np.concatenate, zip(*_runs(data, window)))
-    firsts, anchors = firsts[run_starts(anchors)], anchors[run_starts(anchors)]
-    begins = np.union1d(firsts, offsets[offsets < len(data)])
-    rows = np.searchsorted(offsets, begins, "right") - 1
-    ends = np.minimum(np.append(begins[1:], len(data)) + window - 1, offsets[rows + 1])
-    whole = np.flatnonzero(ends - begins >= window)
-    own_anchors = anchors[np.searchsorted(firsts, begins[whole], "right") - 1]
-    return Pieces(rows[whole], begins[whole], ends[whole], own_anchors)
+def _runs(data: np.ndarray, window: int) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """The first windows and anchors of some runs, and the next window, as if all texts were one."""
+    windows, runs = len(data) - window + 1, np.empty((2, 0), np.int64)
+    for base in range(0, windows, _BLOCK_WINDOWS):
+        block = data[base : base + _BLOCK_WINDOWS + window - 1]
+        anchors = base + _anchor_of_each_window(block, window)
+        firsts = np.flatnonzero(np.diff(anchors, prepend=runs[1, -1] if base else -1))
+        runs = np.hstack([runs, [base + firsts, anchors[firsts]]])
+        if runs.shape[1] > _RUNS_AT_ONCE:
+            yield *runs[:, :-1], runs[0, -1]
+            runs = runs[:, -1:]
+    if runs.size:
+        yield *runs, windows
+
+
+def cut_pieces(data: np.ndarray, offsets: np.ndarray, window: int) -> Iterator[Pieces]:
+    """The pieces of the texts in ``data`` between ``offsets``, a bounded number at a time."""
+    for firsts, anchors, stop in _runs(data, window):
+        begins = np.union1d(firsts, offsets[(offsets > firsts[0]) & (offsets < stop)])
+        rows = np.searchsorted(offsets, begins, "right") - 1
+        ends = np.minimum(np.append(begins[1:], stop) + window - 1, offsets[rows + 1])
+        whole = np.flatnonzero(ends - begins >= window)
+        own_anchors = anchors[np.searchsorted(firsts, begins[whole], "right") - 1]
+        yield Pieces(rows[whole], begins[whole], ends[whole], own_anchors)

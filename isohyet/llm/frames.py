@@ -80,7 +80,7 @@ def broadcast_if_small(table: DataFrame, entries: Column | None = None) -> DataF
 
 
 def once_each(keyed: DataFrame, repeated: DataFrame) -> DataFrame:
-    """Reduce the rows whose ``row_key`` is in ``repeated`` to one each. No other row is shuffled."""
+    """Reduce the rows whose ``row_key`` is in ``repeated`` to one each, shuffling no other."""
     if repeated.isEmpty():
         return keyed
     keys, whole = broadcast_if_small(repeated.select("row_key")), F.struct("*")

@@ -133,23 +133,8 @@ def _places_with_shared_anchors(texts: DataFrame, window: int) -> DataFrame:
     """A row per piece whose anchor occurs more than once. It has hashes in place of the bytes."""
 
     def locate_pieces(batches):
-        size = anchors.anchor_size(window)
         for batch in ragged.sliced(batches):
-            data, offsets = ragged.bytes_of(batch["text"])
-            pieces, content = anchors.cut_pieces(data, offsets, window), memoryview(data)
-            keys = (xxh3_64_intdigest(content[at : at + size]) for at in pieces.anchors.tolist())
-            edges = zip(pieces.begins.tolist(), pieces.ends.tolist())
-            digests = (xxh3_128_digest(content[begin:end]) for begin, end in edges)
-            yield pa.record_batch(
-                {
-                    "row_key": batch["row_key"].take(pieces.rows),
-                    "start": (pieces.begins - offsets[pieces.rows]).astype(np.int32),
-                    "size": (pieces.ends - pieces.begins).astype(np.int32),
-                    "anchor": (pieces.anchors - pieces.begins).astype(np.int32),
-                    "key": np.fromiter(keys, np.uint64).view(np.int64),
-                    "digest": pa.array(digests, pa.binary()),
-                }
-            )
+            yield from _locate_pieces(batch, window)
 
     schema = "row_key binary, start int, size int, anchor int, key long, digest binary"
     places = frames.stored(frames.map_batches(texts, locate_pieces, schema), "places")
@@ -158,6 +143,25 @@ def _places_with_shared_anchors(texts: DataFrame, window: int) -> DataFrame:
     return frames.stored(kept, "places")
 
 
+def _locate_pieces(batch: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
+    data, offsets = ragged.bytes_of(batch["text"])
+    content, size = memoryview(data), anchors.anchor_size(window)
+    for pieces in anchors.cut_pieces(data, offsets, window):
+        keys = (xxh3_64_intdigest(content[at : at + size]) for at in pieces.anchors.tolist())
+        edges = zip(pieces.begins.tolist(), pieces.ends.tolist())
+        digests = (xxh3_128_digest(content[begin:end]) for begin, end in edges)
+        yield pa.record_batch(
+            {
+                "row_key": batch["row_key"].take(pieces.rows),
+                "start": (pieces.begins - offsets[pieces.rows]).astype(np.int32),
+                "size": (pieces.ends - pieces.begins).astype(np.int32),
+                "anchor": (pieces.anchors - pieces.begins).astype(np.int32),
+                "key": np.fromiter(keys, np.uint64).view(np.int64),
+                "digest": pa.array(digests, pa.binary()),
+            }
+        )
+
+
 def _contested(kinds: DataFrame, window: int) -> DataFrame:
     """The distinct pieces whose key has two occurrences or more, and whether it is ``crowded``."""
     kinds = frames.stored(kinds, "kinds")

@@ -40,11 +40,12 @@ def test_merging_equals_sorting_all_suffixes(shards, depth):
 
 
 @pytest.mark.parametrize("window", [1, 2, 7, 400])
-def test_every_window_lies_in_one_piece_with_its_anchor(window):
+def test_every_window_lies_in_one_piece_with_its_anchor(window, monkeypatch):
+    monkeypatch.setattr(anchors, "_RUNS_AT_ONCE", 100)
     lengths = np.array([0, 70_000, 0, window, window - 1, 900, 0])
     data = np.random.default_rng(1).integers(0, 3, lengths.sum(), np.uint8)
     offsets = ragged.offsets_of(lengths)
-    pieces = anchors.cut_pieces(data, offsets, window)
+    pieces = anchors.Pieces(*np.hstack(list(anchors.cut_pieces(data, offsets, window))))
     starts = ragged.ranges(pieces.begins, pieces.ends - pieces.begins - window + 1)
     assert starts.tolist() == ragged.ranges(offsets[:-1], (lengths - window + 1).clip(0)).tolist()
     assert all(pieces.anchors >= pieces.ends - window)
