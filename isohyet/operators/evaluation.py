@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from isohyet.functions.classes import class_name, has_all_probabilities, likeliest_class
 from isohyet.functions.numeric import ratio_or_zero
-from isohyet.operators.running import BUCKET, running_totals, with_quantile_buckets
+from isohyet.operators.running import running_totals, with_quantile_buckets
 from isohyet.operators.tallies import tally
+from isohyet.session import checkpointed
 
 MEASURES = ("precision", "recall", "f1")
 MACRO_AVERAGE = "macro avg"
@@ -127,18 +128,19 @@ def brier_score(probability: Column) -> Column:
 def roc_steps(cases: DataFrame) -> DataFrame:
     """Per model, class and distinct score: the cases at that score, and those at or above it.
 
-    A model's scores are summed up in many tasks at once, however many of them are distinct.
+    The cases are scanned once, into counts per score. A model's counts are then summed up in many
+    tasks at once, however many scores are distinct.
     """
     scores = cases.select(
         "model_name", "label", F.posexplode("probability").alias("class_index", "score")
     )
     # Running totals rise along their order, and the curve starts at the highest score.
     scores = scores.withColumn("falling", 0.0 - F.col("score")).where("falling IS NOT NULL")
-    falling = with_quantile_buckets(scores, "falling")
     is_positive = F.col("label") == F.col("class_index")
-    steps = falling.groupBy("model_name", "class_index", BUCKET, "falling").agg(
+    counts = scores.groupBy("model_name", "class_index", "falling").agg(
         F.count_if(is_positive).alias("positives"), F.count_if(~is_positive).alias("negatives")
     )
+    steps = with_quantile_buckets(checkpointed(counts), "falling")
     amounts = {"point": F.lit(1), "tp": F.col("positives"), "fp": F.col("negatives")}
     totals = running_totals(steps, ["model_name", "class_index"], ["falling"], amounts)
     return totals.withColumn("threshold", 0.0 - F.col("falling")).drop("falling", "point_total")
