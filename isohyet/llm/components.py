@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from isohyet.llm import frames
 
+_OFFERED_ENDS = (["right"], ["left"], ["left", "right"])
+
 
 def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their components. A node without one stands for itself."""
@@ -18,12 +20,13 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     In each round a node takes the name that comes first, in a fresh random order, among its own
     and its neighbours'. Nodes with the same name merge, so the graph shrinks by a steady factor.
-    A hub is no burden, since its neighbours are reduced before they are shuffled.
+    Two rounds in three offer only the names at one end of the links, which collapses a star at
+    once. A hub is no burden, since its neighbours are reduced before they are shuffled.
     """
     links, rounds = frames.stored(links.select("left", "right"), "links"), []
     while not links.isEmpty():
-        ends = F.array("left", "right")
-        choices = links.select(F.explode(ends).alias("node"), F.explode(ends).alias("name"))
+        ends, offered = F.array("left", "right"), F.array(*_OFFERED_ENDS[len(rounds) % 3])
+        choices = links.select(F.explode(ends).alias("node"), F.explode(offered).alias("name"))
         first = F.min_by("name", F.xxhash64(F.lit(len(rounds)), "name")).alias("component")
         rounds.append(frames.stored(choices.groupBy("node").agg(first), "names"))
         merged = relabel(relabel(links, "left", rounds[-1]), "right", rounds[-1])

@@ -6,8 +6,8 @@ prefixes in that order share a shingle. The join works through ever fewer rows:
 1. Documents with the same set collapse into one.
 2. A set whose prefix holds only shingles that no other set has is linked with nothing.
 3. The other sets form groups of equal size and prefix, and only groups are posted and filtered.
-4. Each set is verified against its group's leader, and each leader against one central group per
-   prefix shingle. That connects a crowd of near copies in linear time.
+4. Each set is verified against its group's leader, and against the leader of one central group
+   per prefix shingle. That connects a crowd of near copies in linear time.
 5. Every remaining pair of groups from different components is filtered, expanded and verified.
 
 Pairs within a component are never formed, since they cannot change it. Shingles are compared by
@@ -235,17 +235,23 @@ def _group_by_prefix(sets: DataFrame, similarity: Similarity) -> tuple[DataFrame
     prefixes = prefixes.select("node", shape.alias("shape"))
     prefixes = frames.stored(prefixes.withColumn("group", F.md5(F.to_json("shape"))), "prefixes")
 
-    leaders = frames.stored(prefixes.groupBy("group").agg(F.min("node").alias("leader")), "leaders")
-    members = prefixes.select("node", "group").join(leaders, "group").drop("group")
-    groups = prefixes.select(F.col("node").alias("leader"), "shape.*")
-    return members, frames.stored(groups.join(leaders, "leader", "left_semi"), "groups")
+    leader, shape = F.min("node").alias("leader"), F.any_value("shape").alias("shape")
+    groups = frames.stored(prefixes.groupBy("group").agg(leader, shape), "groups")
+    members = prefixes.select("node", "group").join(groups, "group").select("node", "leader")
+    return members, groups.select("leader", "shape.*")
 
 
 def _postings(groups: DataFrame) -> DataFrame:
-    """A row per group and prefix ``token``. ``rest`` counts the group's shingles from it on."""
-    exploded = groups.select("*", F.posexplode("prefix").alias("position", "token"))
+    """A row per group and prefix ``token``. ``rest`` counts the group's shingles from it on.
+
+    ``usualness`` is the mean frequency level of the prefix. Among near copies it is highest for the
+    one with the fewest edits, which is the likeliest to link with any other.
+    """
+    levels = F.aggregate("prefix", F.lit(0.0), lambda total, token: total + F.shiftright(token, 57))
+    rated = groups.withColumn("usualness", levels / (F.col("private") + F.size("prefix")))
+    exploded = rated.select("*", F.posexplode("prefix").alias("position", "token"))
     rest = F.col("size") - F.col("private") - F.col("position")
-    return exploded.select("token", "leader", "size", "private", rest.alias("rest"))
+    return exploded.select("token", "leader", "size", "usualness", rest.alias("rest"))
 
 
 def _as_side(frame: DataFrame, side: str) -> DataFrame:
@@ -261,19 +267,21 @@ def _could_link(similarity: Similarity) -> Column:
 def _pairs_with_centres(
     members: DataFrame, postings: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """Members with their leader, and leaders with each token's group of fewest private shingles."""
-    central = F.min(F.struct("private", "leader", "size", "rest")).alias("centre")
+    """Each set with its own leader, and with that of the most usual group of each of its tokens."""
+    central = F.max(F.struct("usualness", "size", "leader", "rest")).alias("centre")
     centres = postings.groupBy("token").agg(central, F.count("*").alias("groups"))
     centres = frames.stored(centres.where("groups > 1").select("token", "centre.*"), "centres")
     met = _as_side(postings, "left").join(_as_side(centres, "right"), "token")
-    between_groups = met.where(_could_link(similarity)).select("left_leader", "right_leader")
-    pairs = members.select("node", "leader").union(between_groups).toDF("left_node", "right_node")
+    near = met.where(_could_link(similarity)).select("left_leader", "right_leader").distinct()
+    expanded = members.join(near.toDF("leader", "centre"), "leader").select("node", "centre")
+    pairs = members.select("node", "leader").union(expanded).toDF("left_node", "right_node")
     return pairs.where(F.col("left_node") != F.col("right_node")).distinct()
 
 
 def _pairs_across(members: DataFrame, postings: DataFrame, similarity: Similarity) -> DataFrame:
     """All pairs of sets from different components whose groups pass the filters."""
-    entries = postings.join(members.select("leader", "component").distinct(), "leader")
+    sides = members.select("leader", "component").distinct()
+    entries = postings.drop("usualness").join(sides, "leader")
     tokens = entries.groupBy("token", "component").count().groupBy("token")
     tokens = tokens.agg(F.max_by("component", "count").alias("main"), F.count("*").alias("sides"))
     tokens = frames.stored(tokens.where("sides > 1").drop("sides"), "tokens")

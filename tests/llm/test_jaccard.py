@@ -50,7 +50,13 @@ def test_a_crowd_of_near_copies_takes_linear_work_without_broadcasts(spark, monk
     monkeypatch.setattr(jaccard, "_verified", counting)
     words = prose(1, 150).split()
     near = [" ".join([*words[: n % 150], f"edit{n}", *words[n % 150 + 1 :]]) for n in range(2000)]
-    texts = near + [prose(2, 150)] * 2000
+    # Texts with three edits link with the original, but hardly ever with each other.
+    near[1:1000] = (
+        " ".join(f"edit{n}" if at in places else word for at, word in enumerate(words))
+        for n in range(999)
+        for places in [random.Random(n).sample(range(150), 3)]
+    )
+    texts = [" ".join(words), *near[1:]] + [prose(2, 150)] * 2000
     found = jaccard.near_duplicate_groups(documents(spark, enumerate(texts)))
     assert_rows(found.groupBy("component_id").count(), [(0, 2000), (2000, 2000)])
     assert sum(verified) < 4 * 2000
