@@ -10,13 +10,14 @@ prefixes in that order share a shingle. The join works through ever fewer rows:
    per prefix shingle. That connects a crowd of near copies in linear time.
 5. Every remaining pair of groups from different components is filtered, expanded and verified.
 
-Pairs within a component are never formed, since they cannot change it. Shingles are compared by
+Pairs within a component are never needed, since they cannot change it. Shingles are compared by
 64-bit hashes and sets by 128-bit ones. Frequent keys are counted before they are shuffled, and
 joins on them read stored tables, which lets adaptive execution split their partitions.
 """
 
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,9 @@ _BUCKET_SHINGLES = 2**20
 
 _NO_OWNER = 0
 
+# A token orders a shingle by the magnitude of its frequency, and then by this much of its hash.
+_HASH_BITS = 57
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -63,6 +67,13 @@ class Similarity:
         return F.call_function("div", size * (whole - part), F.lit(whole)) + 1
 
 
+class SimilarPairs(NamedTuple):
+    """The ``links`` ``left_id, right_id, jaccard``, and each ``doc_id``'s ``representative_id``."""
+
+    links: DataFrame
+    members: DataFrame
+
+
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable by links, per row.
 
@@ -90,21 +101,44 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     surplus = judged.where(F.col("stays").isNull() | (F.col("count") > 1))
     surplus = frames.stored(surplus.select("row_key", "stays"), "surplus")
 
-    keyed = frames.keyed_rows(docs)
-    single = keyed.join(frames.broadcast_if_small(surplus), "row_key", "left_anti")
-    repeated = keyed.join(frames.broadcast_if_small(surplus.where("stays")), "row_key", "left_semi")
-    one_each = repeated.groupBy("row_key").agg(F.min_by("row", F.to_json("row")).alias("row"))
-    return single.unionByName(one_each).select("row.*")
+    losers = frames.broadcast_if_small(surplus.where("stays IS NULL"))
+    kept = frames.keyed_rows(docs).join(losers, "row_key", "left_anti")
+    return frames.once_each(kept, surplus.where("stays")).select("row.*")
 
 
-def _rows_with_components(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """``row_key, doc_id, size`` and some bytes that stand for the row's ``component``."""
+def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> SimilarPairs:
+    """Every link between different sets, each set being represented by its smallest ``doc_id``.
+
+    Rows are treated as in ``near_duplicate_groups``, and those without words are no members. A
+    crowd of near copies has as many links as pairs, so ask for groups where they are enough.
+    """
+    rows, sets, members, postings = _prepare(docs, similarity)
+    apart = members.withColumn("component", F.col("node"))
+    links = _verified(_pairs_across(apart, postings, similarity), sets, similarity)
+    names = rows.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("id"))
+    names = frames.stored(names, "names")
+    named = sets.select("node", "digest").join(names, "digest").select("node", "id")
+    for side in ("left", "right"):
+        links = links.join(named.toDF(side, f"{side}_id"), side)
+    ids = F.array_sort(F.array("left_id", "right_id"))
+    return SimilarPairs(
+        links.select(ids[0].alias("left_id"), ids[1].alias("right_id"), "jaccard"),
+        rows.join(names, "digest").select("doc_id", F.col("id").alias("representative_id")),
+    )
+
+
+def _prepare(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, ...]:
+    """Steps 1 to 3: all rows, the sets that may link, the members of their groups, and postings."""
     texts = docs.select(frames.row_key(), frames.doc_id(), frames.whole_text())
     rows = frames.stored(_describe_sets(texts, similarity), "rows")
     sets = frames.stored(_sets_that_may_link(texts, rows, similarity), "sets")
     members, groups = _group_by_prefix(sets, similarity)
-    postings = _postings(groups)
+    return rows, sets, members, _postings(groups)
 
+
+def _rows_with_components(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """``row_key, doc_id, size`` and some bytes that stand for the row's ``component``."""
+    rows, sets, members, postings = _prepare(docs, similarity)
     certain = _verified(_pairs_with_centres(members, postings, similarity), sets, similarity)
     members = members.withColumn("component", F.col("node"))
     members = frames.stored(relabel(members, "component", connected_components(certain)), "members")
@@ -210,8 +244,10 @@ def _sets_that_may_link(texts: DataFrame, rows: DataFrame, similarity: Similarit
                 {"digest": batch["digest"], "size": np.diff(offsets), "shingles": shingles}
             )
 
-    wanted = texts.join(frames.broadcast_if_small(chosen), "row_key").select("digest", "text")
-    sets = frames.map_batches(wanted, list_shingles, "digest binary, size long, shingles array<long>")
+    wanted = texts.join(frames.broadcast_if_small(chosen), "row_key")
+    wanted = frames.once_each(wanted, rows.groupBy("row_key").count().where("count > 1"))
+    schema = "digest binary, size long, shingles array<long>"
+    sets = frames.map_batches(wanted.select("digest", "text"), list_shingles, schema)
     return sets.withColumn("node", F.monotonically_increasing_id())
 
 
@@ -222,9 +258,8 @@ def _group_by_prefix(sets: DataFrame, similarity: Similarity) -> tuple[DataFrame
     """
     held = sets.select("node", F.explode("shingles").alias("shingle"))
     shared = held.groupBy("shingle").count().where(F.col("count") > 1)
-    levels = shared.select("shingle", F.log2("count").cast("byte").alias("level"))
-    # One number orders shingles by the magnitude of their frequency, and then by their hash.
-    token = F.shiftleft(F.col("level").cast("long"), 57) + F.shiftrightunsigned("shingle", 7)
+    levels = shared.select("shingle", F.floor(F.log2("count")).alias("level"))
+    token = F.shiftleft("level", _HASH_BITS) + F.shiftrightunsigned("shingle", 64 - _HASH_BITS)
     ordered = held.join(frames.stored(levels, "levels"), "shingle").groupBy("node")
     ordered = ordered.agg(F.sort_array(F.collect_list(token)).alias("tokens"))
 
@@ -247,7 +282,7 @@ def _postings(groups: DataFrame) -> DataFrame:
     ``usualness`` is the mean frequency level of the prefix. Among near copies it is highest for the
     one with the fewest edits, which is the likeliest to link with any other.
     """
-    levels = F.aggregate("prefix", F.lit(0.0), lambda total, token: total + F.shiftright(token, 57))
+    levels = F.aggregate("prefix", F.lit(0.0), lambda n, token: n + F.shiftright(token, _HASH_BITS))
     rated = groups.withColumn("usualness", levels / (F.col("private") + F.size("prefix")))
     exploded = rated.select("*", F.posexplode("prefix").alias("position", "token"))
     rest = F.col("size") - F.col("private") - F.col("position")
@@ -318,4 +353,5 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
     both = both.join(_as_side(needed, "right"), "right_node")
     overlap = F.size(F.array_intersect("left_shingles", "right_shingles"))
     links = both.where(similarity.reached(overlap, F.col("left_size"), F.col("right_size")))
+    links = links.withColumn("jaccard", overlap / (F.expr("left_size + right_size") - overlap))
     return links.withColumnsRenamed({"left_node": "left", "right_node": "right"})

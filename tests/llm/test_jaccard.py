@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 
 import pytest
 
@@ -18,7 +19,8 @@ def variants(seed, count: int, length: int, vocabulary: int) -> list[str]:
         words = list(draw.choice(made))
         for _ in range(draw.randint(0, 3)):
             at = draw.randint(0, len(words))
-            words[at : at + draw.randint(0, 2)] = draw.choices(range(vocabulary), k=draw.randint(0, 2))
+            inserted = draw.choices(range(vocabulary), k=draw.randint(0, 2))
+            words[at : at + draw.randint(0, 2)] = inserted
         made.append(words)
     return [" ".join(f"w{word}" for word in words) for words in made]
 
@@ -32,6 +34,19 @@ def test_groups_equal_brute_force_with_odd_rows(spark, width, threshold):
     assert_rows(found, naive.near_duplicate_groups(rows, width, threshold))
 
 
+def test_all_links_between_representatives_equal_brute_force(spark):
+    texts = [text for n in range(4) for text in variants(n, 40, 3 + 20 * n, 30)]
+    rows = [*enumerate([*texts, None]), (0, texts[0])]
+    sets = [(doc_id, frozenset(naive.shingles(text, 2))) for doc_id, text in rows]
+    names = {own: doc_id for doc_id, own in sorted(sets, key=lambda row: -row[0]) if own}
+    pairs = combinations(sorted(names, key=names.get), 2)
+    rated = [(names[a], names[b], len(a & b) / len(a | b)) for a, b in pairs]
+
+    found = jaccard.similar_pairs(documents(spark, rows), Similarity(2, 0.75))
+    assert_rows(found.links, [pair for pair in rated if pair[2] >= 0.75])
+    assert_rows(found.members, [(doc_id, names[own]) for doc_id, own in sets if own])
+
+
 def test_a_pair_exactly_at_the_threshold_links(spark):
     rows = [(1, "a b c d e f g h i j"), (2, "a b c d e f g h i"), (3, "b c d e f g h j")]
     found = jaccard.near_duplicate_groups(documents(spark, rows), Similarity(1, 0.9))
