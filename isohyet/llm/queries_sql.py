@@ -2,8 +2,8 @@
 
 NEAREST_VECTORS = """
 WITH rows AS (
-  SELECT vec_id, list_transform(embedding, x -> floor(256 * x::DOUBLE)) AS weights FROM embeddings
-  WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding)),
+  SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS weights FROM embeddings
+  WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)),
 scores AS (
   SELECT asked.vec_id AS query_id, other.vec_id,
     list_dot_product(asked.weights, other.weights)::BIGINT AS score
@@ -21,7 +21,7 @@ WITH RECURSIVE texts AS (
 sets AS (
   SELECT doc_id, list_distinct(list_transform(
     range(greatest(len(words) - 2, least(len(words), 1))),
-    n -> concat_ws(' ', words[n + 1], words[n + 2], words[n + 3]))) AS shingles
+    lambda n: concat_ws(' ', words[n + 1], words[n + 2], words[n + 3]))) AS shingles
   FROM texts),
 held AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
 links AS MATERIALIZED (
