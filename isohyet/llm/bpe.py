@@ -8,9 +8,11 @@ the texts into words and copies ids out of the table.
 
 import base64
 import json
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,6 @@ import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from isohyet.llm import frames, ragged
 from isohyet.llm.expressions import join_bytes, let
@@ -32,8 +33,13 @@ WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 # The fold takes time in the square of a word's length. Longer words are merged by tiktoken.
 LONGEST_FOLDED_WORD = 512
 
-# Spark searches a map key by key, so the rank map is held as this many small maps.
-_RANK_MAPS = 8192
+# The fold keeps each part of a word in one number. From the top: the rank of its merge with the
+# part before it, its position, and its id. So the least number is the next merge.
+_BITS = 20
+_NO_RANK = _ID_MASK = 2**_BITS - 1
+
+# Spark searches a map key by key, so a rank map is held as this many small maps.
+_SMALL_MAPS = 16381
 
 
 def _literal(value, data_type: str) -> Column:
@@ -41,6 +47,13 @@ def _literal(value, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
 
 
+def _small_maps(ranks: dict, hash_of: Callable) -> Column:
+    maps = [{} for _ in range(_SMALL_MAPS)]
+    for key, rank in ranks.items():
+        maps[hash_of(key) % _SMALL_MAPS][key] = rank
+    return _literal(maps, "array<map<string,int>>")
+
+
 def _spell(ids: Column, pieces: list[bytes]) -> Column:
     table = _literal([base64.b64encode(piece).decode() for piece in pieces], "array<binary>")
     return join_bytes(F.transform(ids, lambda rank: table.cast("array<string>")[rank]))
@@ -52,6 +65,10 @@ class Vocabulary:
 
     pieces: list[bytes]
 
+    def __post_init__(self) -> None:
+        if len(self.pieces) > _NO_RANK:
+            raise ValueError(f"a vocabulary can have at most {_NO_RANK} pieces")
+
     @classmethod
     def from_file(cls, path: str) -> "Vocabulary":
         """Read lines of a piece in Base64 and its rank. Ranks must run from 0 without gaps."""
@@ -61,11 +78,23 @@ class Vocabulary:
 
     def encode_word(self, word: Column) -> Column:
         """The ids of a word, given as bytes. Of equal pairs, the leftmost merges first."""
-        maps = [{} for _ in range(_RANK_MAPS)]
-        for rank, piece in enumerate(self.pieces):
-            key = piece.hex().upper()
-            maps[xxh64_intdigest(key.encode(), frames.HASH_SEED) % _RANK_MAPS][key] = rank
-        return let(_literal(maps, "array<map<string,int>>"), lambda ranks: _fold(word, ranks))
+        ranks = {piece: rank for rank, piece in enumerate(self.pieces)}
+        merges = {
+            ranks[piece[:cut]] << _BITS | ranks[piece[cut:]]: rank
+            for piece, rank in ranks.items()
+            for cut in range(1, len(piece))
+            if piece[:cut] in ranks and piece[cut:] in ranks
+        }
+        by_pair = _small_maps(merges, int).cast("array<map<long,long>>")
+        spelled = {piece.hex().upper(): rank for piece, rank in ranks.items()}
+        by_hex = _small_maps(spelled, lambda digits: crc32(digits.encode()))
+        by_byte = _literal([ranks.get(bytes([byte])) for byte in range(256)], "array<long>")
+
+        characters = F.split(F.decode(word, "ISO-8859-1"), "")
+        singles = F.transform(characters, lambda character: by_byte[F.ascii(character)])
+        whole = by_hex[(F.crc32(F.hex(word)) % _SMALL_MAPS).cast("int")][F.hex(word)]
+        folded = let(by_pair, lambda pair_ranks: let(singles, lambda ids: _fold(ids, pair_ranks)))
+        return let(whole, lambda own: F.when(own.isNull(), folded).otherwise(F.array(own)))
 
     def decode(self, ids: Column) -> Column:
         """The bytes that an array of ids stands for."""
@@ -76,44 +105,36 @@ class Vocabulary:
         return _spell(ids, [rank.to_bytes(4, "little") for rank in range(len(self.pieces))])
 
 
-def _fold(word: Column, rank_maps: Column) -> Column:
-    """The state is the word's parts in hexadecimal, and the rank of a merge at each of their edges."""
+def _fold(ids: Column, pair_ranks: Column) -> Column:
+    """Merge the ids of a word's bytes, one pair in each step."""
 
-    def rank(part: Column) -> Column:
-        return rank_maps[F.xxhash64(part).bitwiseAND(_RANK_MAPS - 1)][part]
+    def part(left_id: Column, position: Column, own_id: Column) -> Column:
+        pair = F.shiftleft(left_id, _BITS).bitwiseOR(own_id)
+        rank = F.coalesce(pair_ranks[pair % _SMALL_MAPS][pair], F.lit(_NO_RANK))
+        return F.shiftleft(rank, 2 * _BITS).bitwiseOR(position).bitwiseOR(own_id)
 
-    def state(parts: Column, merges: Column) -> Column:
-        return F.struct(parts.alias("parts"), merges.alias("merges"))
+    def merge(parts: Column, absorbed: Column, at: Column) -> Column:
+        merged_id = F.shiftright(absorbed, 2 * _BITS)
 
-    def initial(parts: Column) -> Column:
-        edges = F.sequence(F.lit(0), F.size(parts))
-        merges = F.transform(edges, lambda at: rank(F.concat(F.get(parts, at - 1), F.get(parts, at))))
-        return state(parts, merges)
+        def renew(old: Column, index: Column) -> Column:
+            position = old.bitwiseAND(_ID_MASK << _BITS)
+            merged = part(F.get(parts, index - 1).bitwiseAND(_ID_MASK), position, merged_id)
+            following = part(merged_id, position, old.bitwiseAND(_ID_MASK))
+            return F.when(index == at, merged).when(index == at + 1, following).otherwise(old)
 
-    def merge_at(current: Column, edge: Column) -> Column:
-        parts, merges, size = current["parts"], current["merges"], F.size(current["parts"])
-        before, left, right, after = (F.get(parts, edge + step) for step in (-2, -1, 0, 1))
-        merged = F.array(F.concat(left, right))
-        beside = F.array(rank(F.concat(before, left, right)), rank(F.concat(left, right, after)))
-        return state(
-            F.concat(F.slice(parts, 1, edge - 1), merged, F.slice(parts, edge + 2, size)),
-            F.concat(F.slice(merges, 1, edge - 1), beside, F.slice(merges, edge + 3, size)),
-        )
+        return F.transform(F.array_remove(parts, absorbed), renew)
 
-    def merge_lowest(current: Column, _: Column) -> Column:
-        lowest = F.array_position(current["merges"], F.array_min(current["merges"])).cast("int") - 1
-        return let(lowest, lambda at: F.when(at.isNull(), current).otherwise(merge_at(current, at)))
+    def merge_lowest(parts: Column, _: Column) -> Column:
+        def if_ranked(lowest: Column) -> Column:
+            left = F.array_position(parts, lowest).cast("int") - 2
+            merged = let(left, lambda at: merge(parts, lowest, at))
+            return F.when(lowest < _NO_RANK << 2 * _BITS, merged).otherwise(parts)
 
-    single_bytes = F.transform(
-        F.sequence(F.lit(1), F.length(word)), lambda at: F.hex(F.substring(word, at, 1))
-    )
-    folded = F.aggregate(
-        F.sequence(F.lit(2), F.length(word)),
-        let(single_bytes, initial),
-        merge_lowest,
-        lambda last: F.transform(last["parts"], rank),
-    )
-    return let(rank(F.hex(word)), lambda own: F.when(own.isNull(), folded).otherwise(F.array(own)))
+        return let(F.array_min(parts), if_ranked)
+
+    start = F.transform(ids, lambda own, at: part(F.get(ids, at - 1), F.shiftleft(at, _BITS), own))
+    last = F.aggregate(ids, start, merge_lowest)
+    return F.transform(last, lambda each: each.bitwiseAND(_ID_MASK).cast("int"))
 
 
 def _split(chunks: pa.Array) -> pa.ListArray:
@@ -156,7 +177,7 @@ class _KnownWords:
 
 
 def _around_gaps(rows: ChunkedRows, chunk_ids: pa.ListArray, words: pa.Array) -> pa.RecordBatch:
-    """Per text, the words that are still to be folded, and the runs of ids before and after them."""
+    """Per text, the words that are still to be folded, and the runs of ids around them."""
     ids, offsets = rows.expand(chunk_ids)
     gaps = np.flatnonzero(ids < 0)
     gaps_before = np.searchsorted(gaps, offsets)
@@ -201,4 +222,5 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, table_words: int = 2**19) ->
 
     schema = "doc_id long, runs array<array<int>>, rare array<binary>"
     gapped = frames.map_batches(texts, copy_known_ids, schema)
-    return gapped.select("doc_id", F.flatten(F.zip_with("runs", "rare", with_next_word)).alias("ids"))
+    filled = F.flatten(F.zip_with("runs", "rare", with_next_word))
+    return gapped.select("doc_id", filled.alias("ids"))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once for ``body``. Written into a lambda, it would run for each element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    """Evaluate ``value`` once for ``body``. Inside a lambda, it would run for each element."""
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
 
 
 def halving_strides(size: Column) -> Column:
