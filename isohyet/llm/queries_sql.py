@@ -2,8 +2,8 @@
 
 NEAREST_VECTORS = """
 WITH rows AS (
-  SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS weights FROM embeddings
-  WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)),
+  SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS weights
+  FROM embeddings WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)),
 scores AS (
   SELECT asked.vec_id AS query_id, other.vec_id,
     list_dot_product(asked.weights, other.weights)::BIGINT AS score
