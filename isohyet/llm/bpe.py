@@ -8,11 +8,10 @@ the texts into words and copies ids out of the table.
 
 import base64
 import json
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +37,8 @@ LONGEST_FOLDED_WORD = 512
 _BITS = 20
 _NO_RANK = _ID_MASK = 2**_BITS - 1
 
-# Spark searches a map key by key, so a rank map is held as this many small maps.
-_SMALL_MAPS = 16381
+# Spark searches a map key by key, so the rank map is held as this many small maps.
+_SMALL_MAPS = 8191
 
 
 def _literal(value, data_type: str) -> Column:
@@ -47,11 +46,16 @@ def _literal(value, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
 
 
-def _small_maps(ranks: dict, hash_of: Callable) -> Column:
-    maps = [{} for _ in range(_SMALL_MAPS)]
-    for key, rank in ranks.items():
-        maps[hash_of(key) % _SMALL_MAPS][key] = rank
-    return _literal(maps, "array<map<string,int>>")
+def _before_last_merge(piece: bytes, ranks: dict[bytes, int]) -> list[bytes]:
+    """The two halves from which a piece arises in any word, or more parts if it never does."""
+    parts = [piece[at : at + 1] for at in range(len(piece))]
+    while len(parts) > 2:
+        merges = [ranks.get(left + right, _NO_RANK) for left, right in pairwise(parts)]
+        if min(merges) == _NO_RANK:
+            break
+        at = merges.index(min(merges))
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    return parts
 
 
 def _spell(ids: Column, pieces: list[bytes]) -> Column:
@@ -78,23 +82,30 @@ class Vocabulary:
 
     def encode_word(self, word: Column) -> Column:
         """The ids of a word, given as bytes. Of equal pairs, the leftmost merges first."""
-        ranks = {piece: rank for rank, piece in enumerate(self.pieces)}
-        merges = {
-            ranks[piece[:cut]] << _BITS | ranks[piece[cut:]]: rank
-            for piece, rank in ranks.items()
-            for cut in range(1, len(piece))
-            if piece[:cut] in ranks and piece[cut:] in ranks
-        }
-        by_pair = _small_maps(merges, int).cast("array<map<long,long>>")
-        spelled = {piece.hex().upper(): rank for piece, rank in ranks.items()}
-        by_hex = _small_maps(spelled, lambda digits: crc32(digits.encode()))
-        by_byte = _literal([ranks.get(bytes([byte])) for byte in range(256)], "array<long>")
-
+        by_byte, by_pair, by_word = self._rank_tables
         characters = F.split(F.decode(word, "ISO-8859-1"), "")
         singles = F.transform(characters, lambda character: by_byte[F.ascii(character)])
-        whole = by_hex[(F.crc32(F.hex(word)) % _SMALL_MAPS).cast("int")][F.hex(word)]
         folded = let(by_pair, lambda pair_ranks: let(singles, lambda ids: _fold(ids, pair_ranks)))
-        return let(whole, lambda own: F.when(own.isNull(), folded).otherwise(F.array(own)))
+        whole = by_word[F.hex(word)]
+        return F.when(whole.isNull(), folded).otherwise(F.array(whole))
+
+    @cached_property
+    def _rank_tables(self) -> tuple[Column, Column, Column]:
+        """The ranks of single bytes, of pairs of ids, and of pieces that only a word can be."""
+        ranks = {piece: rank for rank, piece in enumerate(self.pieces)}
+        by_pair, by_word = [{} for _ in range(_SMALL_MAPS)], {}
+        for piece, rank in ranks.items():
+            match _before_last_merge(piece, ranks):
+                case [left, right]:
+                    pair = ranks[left] << _BITS | ranks[right]
+                    by_pair[pair % _SMALL_MAPS][pair] = rank
+                case [_, _, *_]:
+                    by_word[piece.hex().upper()] = rank
+        return (
+            _literal([ranks.get(bytes([byte])) for byte in range(256)], "array<long>"),
+            _literal(by_pair, "array<map<string,long>>").cast("array<map<long,long>>"),
+            _literal(by_word, "map<string,int>"),
+        )
 
     def decode(self, ids: Column) -> Column:
         """The bytes that an array of ids stands for."""
