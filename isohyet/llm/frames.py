@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from isohyet.llm.ragged import SLICE_BYTES
 from isohyet.session import small_frame
 from isohyet.sources import filesystem
 
@@ -40,6 +41,11 @@ def ship_library(spark: SparkSession) -> None:
     _supplied_contexts.add(context)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand texts to Python in about one slice at a time, which saves memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", SLICE_BYTES * 7 // 8)
+
+
 def map_batches(frame: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Run ``work`` on the Arrow batches of each partition."""
     ship_library(frame.sparkSession)

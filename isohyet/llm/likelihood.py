@@ -130,8 +130,8 @@ class MarkovTrainer:
 
 
 def _count_words(batches):
-    for batch in ragged.sliced(batches, budget=5 * _TEXT_BYTES):
-        words = [split_words(part["text"])[0] for part in ragged.sliced([batch])]
+    for slices in ragged.gathered(batches, 5 * _TEXT_BYTES):
+        words = [split_words(part["text"])[0] for part in slices]
         yield pa.record_batch(pa.chunked_array(words).value_counts().flatten(), ["word", "count"])
 
 

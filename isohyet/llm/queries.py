@@ -58,12 +58,14 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of every document, where nine tenths of shared three-word shingles make a link."""
+    frames.use_small_batches(spark)
     similarity = jaccard.Similarity(width=3, threshold=0.9)
     return jaccard.near_duplicate_groups(read(spark, data_dir), similarity)
 
 
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document lies in repeats of 400 bytes or more, and a digest of the rest."""
+    frames.use_small_batches(spark)
     removed = F.aggregate("spans", F.lit(0), lambda total, span: total + (span.end - span.begin))
     return repeats.remove_repeats(read(spark, data_dir), window=400).select(
         "doc_id",

@@ -58,6 +58,19 @@ def sliced(
             yield batch[rows]
 
 
+def gathered(batches: Iterable[pa.RecordBatch], budget: int) -> Iterator[list[pa.RecordBatch]]:
+    """The ``sliced`` rows, in lists that each end once they hold ``budget`` bytes."""
+    waiting, size = [], 0
+    for batch in sliced(batches):
+        waiting.append(batch)
+        size += batch.nbytes
+        if size >= budget:
+            yield waiting
+            waiting, size = [], 0
+    if waiting:
+        yield waiting
+
+
 def bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes and the offsets of a string or binary array without nulls."""
     strings = strings.cast(pa.binary())

@@ -14,13 +14,14 @@ Equal pieces are recognised by a 128-bit hash, and windows are compared byte for
 """
 
 from collections.abc import Iterator
+from hashlib import md5
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest, xxh3_128_digest
+from xxhash import xxh64_intdigest
 
 from isohyet.llm import anchors, bwt, frames, ragged
 from isohyet.llm.expressions import join_bytes, let
@@ -36,8 +37,6 @@ MERGE_SYMBOLS = 4 * SHARD_SYMBOLS
 # A split of a crowded key leaves this fraction of the bytes outside its anchor.
 _SPLIT_WAYS = 8
 
-_PIECE = ("key", "digest", "weight", "anchor", "crowded")
-
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
     """Remove each byte covered by a string of ``window`` bytes that also starts anywhere else.
@@ -107,7 +106,7 @@ def _with_spans(docs: DataFrame, window: int) -> DataFrame:
     kinds = _contested(kinds.select("key", "digest", "weight", "example.*"), window)
     slack = window - anchors.anchor_size(window) + 1
     repeated_rows = places.where("start = 0").groupBy("row_key").count().where("count > 1")
-    pieces = _fetch_bytes(kinds, frames.once_each(texts, repeated_rows))
+    pieces = _fetch_bytes(kinds, frames.once_each(texts, repeated_rows), window)
     found = _search(pieces, kinds, window, slack)
 
     span = F.struct(*((F.col("start") + F.col(edge)).alias(edge) for edge in ("begin", "end")))
@@ -147,9 +146,10 @@ def _locate_pieces(batch: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatc
     data, offsets = ragged.bytes_of(batch["text"])
     content, size = memoryview(data), anchors.anchor_size(window)
     for pieces in anchors.cut_pieces(data, offsets, window):
-        keys = (xxh3_64_intdigest(content[at : at + size]) for at in pieces.anchors.tolist())
+        cores = (content[at : at + size] for at in pieces.anchors.tolist())
+        keys = (xxh64_intdigest(core, frames.HASH_SEED) for core in cores)
         edges = zip(pieces.begins.tolist(), pieces.ends.tolist())
-        digests = (xxh3_128_digest(content[begin:end]) for begin, end in edges)
+        digests = (md5(content[begin:end], usedforsecurity=False).digest() for begin, end in edges)
         yield pa.record_batch(
             {
                 "row_key": batch["row_key"].take(pieces.rows),
@@ -171,20 +171,30 @@ def _contested(kinds: DataFrame, window: int) -> DataFrame:
     return frames.stored(kinds.join(keys, "key"), "kinds")
 
 
-def _fetch_bytes(kinds: DataFrame, texts: DataFrame) -> DataFrame:
-    """Cut the bytes of each distinct piece out of one text that has it."""
+def _fetch_bytes(kinds: DataFrame, texts: DataFrame, window: int) -> DataFrame:
+    """Cut the bytes of each distinct piece out of one text that has it.
+
+    Only lists of small numbers are sent to the texts, and the hashes are computed there again.
+    """
+    fields = ("start", "size", "weight", "anchor", "crowded")
 
     def cut_out(content: Column) -> Column:
         return F.transform(
-            "wanted",
+            F.arrays_zip(*fields),
             lambda each: each.withField("text", F.substring(content, each.start + 1, each.size)),
         )
 
-    wanted = F.collect_list(F.struct(*_PIECE, "start", "size")).alias("wanted")
-    wanted = frames.stored(kinds.groupBy("row_key").agg(wanted), "wanted")
-    joined = texts.join(frames.broadcast_if_small(wanted, F.size("wanted")), "row_key")
+    wanted = kinds.groupBy("row_key").agg(F.collect_list(F.struct(*fields)).alias("wanted"))
+    wanted = frames.stored(wanted.select("row_key", *(f"wanted.{f}" for f in fields)), "wanted")
+    joined = texts.join(frames.broadcast_if_small(wanted, F.size("start")), "row_key")
     pieces = joined.select(F.inline(let(F.col("text").cast("binary"), cut_out)))
-    return pieces.select(*_PIECE, "text")
+    core = F.substring("text", F.col("anchor") + 1, anchors.anchor_size(window))
+    return pieces.select(*_hashes(core, F.col("text")), "weight", "anchor", "crowded", "text")
+
+
+def _hashes(core: Column, text: Column) -> tuple[Column, Column]:
+    """A piece's ``key`` and ``digest``, equal to those of ``_locate_pieces``."""
+    return F.xxhash64(core).alias("key"), F.unhex(F.md5(text)).alias("digest")
 
 
 def _search(pieces: DataFrame, kinds: DataFrame, window: int, slack: int) -> DataFrame:
@@ -220,8 +230,7 @@ def _split(pieces: DataFrame, window: int, slack: int) -> DataFrame:
     return pieces.withColumn("cell", F.explode(cells)).select(
         F.col("digest").alias("parent"),
         (anchor - highest).alias("start"),
-        F.xxhash64(core).alias("key"),
-        F.unhex(F.md5(text)).alias("digest"),
+        *_hashes(core, text),
         "weight",
         highest.alias("anchor"),
         text.alias("text"),

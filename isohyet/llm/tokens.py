@@ -60,15 +60,7 @@ def distinct_chunks(
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[tuple[pa.Array, list[ChunkedRows]]]:
     """Cut texts into word-sized chunks, and yield dictionaries with the rows that use them."""
-    waiting, size = [], 0
-    for batch in ragged.sliced(batches):
-        waiting.append(batch)
-        size += batch.nbytes
-        if size >= DICTIONARY_BYTES:
-            yield _share_dictionary(waiting)
-            waiting, size = [], 0
-    if waiting:
-        yield _share_dictionary(waiting)
+    return map(_share_dictionary, ragged.gathered(batches, DICTIONARY_BYTES))
 
 
 def _share_dictionary(batches: list[pa.RecordBatch]) -> tuple[pa.Array, list[ChunkedRows]]:
