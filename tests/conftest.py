@@ -12,7 +12,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "isohyet-tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "8g",
             "spark.sql.shuffle.partitions": "8",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
