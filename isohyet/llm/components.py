@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isohyet.llm import frames
+from isohyet.llm import frames, skew
 
 _OFFERED_ENDS = (["right"], ["left"], ["left", "right"])
 
@@ -11,7 +11,7 @@ _OFFERED_ENDS = (["right"], ["left"], ["left", "right"])
 def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their components. A node without one stands for itself."""
     renamed = labels.select(F.col("node").alias(column), F.col("component").alias("new_label"))
-    joined = rows.join(renamed, column, "left")
+    joined = skew.join_lookup(rows, renamed, column, "left")
     return joined.withColumn(column, F.coalesce("new_label", column)).drop("new_label")
 
 

@@ -79,10 +79,14 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def broadcast_if_small(table: DataFrame, entries: Column | None = None) -> DataFrame:
-    """Mark a stored table for broadcast after counting it. A row with a list has ``entries``."""
+def is_small(table: DataFrame, entries: Column | None = None) -> bool:
+    """Whether a stored table may be broadcast, by a count. A row with a list has ``entries``."""
     total = table.count() if entries is None else table.agg(F.sum(entries)).first()[0] or 0
-    return F.broadcast(table) if total <= BROADCAST_ENTRIES else table
+    return total <= BROADCAST_ENTRIES
+
+
+def broadcast_if_small(table: DataFrame, entries: Column | None = None) -> DataFrame:
+    return F.broadcast(table) if is_small(table, entries) else table
 
 
 def once_each(keyed: DataFrame, repeated: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ prefixes in that order share a shingle. The join works through ever fewer rows:
 
 Pairs within a component are never needed, since they cannot change it. Shingles are compared by
 64-bit hashes and sets by 128-bit ones. Frequent keys are counted before they are shuffled, and
-joins on them read stored tables, which lets adaptive execution split their partitions.
+joins on them are salted.
 """
 
 from dataclasses import dataclass
@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from isohyet.llm import frames, ragged
+from isohyet.llm import frames, ragged, skew
 from isohyet.llm.components import connected_components, relabel
 from isohyet.llm.shingles import shingle_sets
 from isohyet.session import shuffle_partitions
@@ -42,6 +42,9 @@ _NO_OWNER = 0
 # A token orders a shingle by the magnitude of its frequency, and then by this much of its hash.
 _HASH_BITS = 57
 
+# The columns on which two postings meet. They keep their names on both sides of a pair.
+_MEETING_KEYS = ("token", "outside")
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -83,8 +86,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     component only if all its ids are null. Further columns are ignored, and no rows give no rows.
     """
     rows = _rows_with_components(docs, similarity)
-    names = rows.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = rows.join(frames.stored(names, "names"), "component")
+    names = _names(rows, "component", "component_id")
+    named = skew.join_lookup(rows, names.drop("count"), "component", counts=names)
     return named.select("doc_id", F.col("size").alias("n_shingles"), "component_id")
 
 
@@ -115,18 +118,26 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Sim
     rows, sets, members, postings = _prepare(docs, similarity)
     apart = members.withColumn("component", F.col("node"))
     links = _verified(_pairs_across(apart, postings, similarity), sets, similarity)
-    names = rows.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("id"))
-    names = frames.stored(names, "names")
+    names = _names(rows.where("size > 0"), "digest", "id")
     named = sets.select("node", "digest").join(names, "digest").select("node", "id")
+    named = frames.stored(named, "names")
+    links = frames.stored(links.select("left", "right", "jaccard"), "links")
     for side in ("left", "right"):
-        links = links.join(named.toDF(side, f"{side}_id"), side)
+        links = skew.join_lookup(links, named.toDF(side, f"{side}_id"), side)
     ids = F.array_sort(F.array("left_id", "right_id"))
+    represented = skew.join_lookup(rows, names.drop("count"), "digest", counts=names)
     return SimilarPairs(
         links.select(ids[0].alias("left_id"), ids[1].alias("right_id"), "jaccard"),
-        rows.join(names, "digest").select("doc_id", F.col("id").alias("representative_id")),
+        represented.select("doc_id", F.col("id").alias("representative_id")),
     )
 
 
+def _names(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """Per ``key``, its smallest id as ``name``, and the ``count`` of its rows."""
+    names = rows.groupBy(key).agg(F.min("doc_id").alias(name), F.count("*").alias("count"))
+    return frames.stored(names, "names")
+
+
 def _prepare(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, ...]:
     """Steps 1 to 3: all rows, the sets that may link, the members of their groups, and postings."""
     texts = docs.select(frames.row_key(), frames.doc_id(), frames.whole_text())
@@ -148,7 +159,7 @@ def _rows_with_components(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     linked = members.join(sets.select("node", "digest"), "node").select("digest", "component")
     filled = rows.where(F.col("size") > 0)
-    filled = filled.join(frames.stored(linked.distinct(), "linked"), "digest", "left")
+    filled = skew.join_lookup(filled, frames.stored(linked.distinct(), "linked"), "digest", "left")
     component = F.coalesce(F.col("component").cast("string").cast("binary"), "digest")
     empty = rows.where(F.col("size") == 0).withColumn("component", F.col("row_key"))
     together = filled.withColumn("component", component).unionByName(empty)
@@ -257,10 +268,10 @@ def _group_by_prefix(sets: DataFrame, similarity: Similarity) -> tuple[DataFrame
     Private shingles come first and match nothing, so a prefix only states how many they are.
     """
     held = sets.select("node", F.explode("shingles").alias("shingle"))
-    shared = held.groupBy("shingle").count().where(F.col("count") > 1)
-    levels = shared.select("shingle", F.floor(F.log2("count")).alias("level"))
-    token = F.shiftleft("level", _HASH_BITS) + F.shiftrightunsigned("shingle", 64 - _HASH_BITS)
-    ordered = held.join(frames.stored(levels, "levels"), "shingle").groupBy("node")
+    shared = frames.stored(held.groupBy("shingle").count().where("count > 1"), "shingles")
+    level = F.floor(F.log2("count"))
+    token = F.shiftleft(level, _HASH_BITS) + F.shiftrightunsigned("shingle", 64 - _HASH_BITS)
+    ordered = skew.join_lookup(held, shared, "shingle", counts=shared).groupBy("node")
     ordered = ordered.agg(F.sort_array(F.collect_list(token)).alias("tokens"))
 
     private = F.col("size") - F.size("tokens")
@@ -272,8 +283,8 @@ def _group_by_prefix(sets: DataFrame, similarity: Similarity) -> tuple[DataFrame
 
     leader, shape = F.min("node").alias("leader"), F.any_value("shape").alias("shape")
     groups = frames.stored(prefixes.groupBy("group").agg(leader, shape), "groups")
-    members = prefixes.select("node", "group").join(groups, "group").select("node", "leader")
-    return members, groups.select("leader", "shape.*")
+    members = skew.join_lookup(prefixes.drop("shape"), groups.drop("shape"), "group")
+    return frames.stored(members.drop("group"), "members"), groups.select("leader", "shape.*")
 
 
 def _postings(groups: DataFrame) -> DataFrame:
@@ -290,7 +301,8 @@ def _postings(groups: DataFrame) -> DataFrame:
 
 
 def _as_side(frame: DataFrame, side: str) -> DataFrame:
-    return frame.withColumnsRenamed({c: f"{side}_{c}" for c in frame.columns if c != "token"})
+    own = (name for name in frame.columns if name not in _MEETING_KEYS)
+    return frame.withColumnsRenamed({name: f"{side}_{name}" for name in own})
 
 
 def _could_link(similarity: Similarity) -> Column:
@@ -304,11 +316,12 @@ def _pairs_with_centres(
 ) -> DataFrame:
     """Each set with its own leader, and with that of the most usual group of each of its tokens."""
     central = F.max(F.struct("usualness", "size", "leader", "rest")).alias("centre")
-    centres = postings.groupBy("token").agg(central, F.count("*").alias("groups"))
-    centres = frames.stored(centres.where("groups > 1").select("token", "centre.*"), "centres")
-    met = _as_side(postings, "left").join(_as_side(centres, "right"), "token")
+    tokens = postings.groupBy("token").agg(central, F.count("*").alias("count"))
+    tokens = frames.stored(tokens.where("count > 1"), "centres")
+    centres = _as_side(tokens.select("token", "centre.*"), "right")
+    met = skew.join_lookup(_as_side(postings, "left"), centres, "token", counts=tokens)
     near = met.where(_could_link(similarity)).select("left_leader", "right_leader").distinct()
-    expanded = members.join(near.toDF("leader", "centre"), "leader").select("node", "centre")
+    expanded = skew.join_lookup(members, near.toDF("leader", "centre"), "leader").drop("leader")
     pairs = members.select("node", "leader").union(expanded).toDF("left_node", "right_node")
     return pairs.where(F.col("left_node") != F.col("right_node")).distinct()
 
@@ -318,9 +331,11 @@ def _pairs_across(members: DataFrame, postings: DataFrame, similarity: Similarit
     sides = members.select("leader", "component").distinct()
     entries = postings.drop("usualness").join(sides, "leader")
     tokens = entries.groupBy("token", "component").count().groupBy("token")
-    tokens = tokens.agg(F.max_by("component", "count").alias("main"), F.count("*").alias("sides"))
+    main = F.max_by("component", "count").alias("main")
+    tokens = tokens.agg(main, F.sum("count").alias("count"), F.count("*").alias("sides"))
     tokens = frames.stored(tokens.where("sides > 1").drop("sides"), "tokens")
-    entries = frames.stored(entries.join(tokens, "token"), "entries")
+    entries = skew.join_lookup(entries, tokens.drop("count"), "token", counts=tokens)
+    entries = frames.stored(entries, "entries")
 
     # The smaller set of a pair holds the first shared token early enough to link with its own size.
     early = entries.where(similarity.reached(F.col("rest"), F.col("size"), F.col("size")))
@@ -333,24 +348,26 @@ def _pairs_across(members: DataFrame, postings: DataFrame, similarity: Similarit
     def rank(side: str) -> Column:
         return F.array(*(f"{side}_{name}" for name in ("size", "leader", "component")))
 
-    met = smaller.join(larger, "token").where(
-        (F.col("left_outside") == F.col("right_outside"))
-        & (F.col("left_component") != F.col("right_component"))
+    met = skew.join_crowds(smaller, larger, _MEETING_KEYS).where(
+        (F.col("left_component") != F.col("right_component"))
         & _could_link(similarity)
         & (rank("left") < rank("right"))
     )
     left, right = ["left_leader", "left_component"], ["right_leader", "right_component"]
-    group_pairs = met.select(*left, *right).distinct()
-    return group_pairs.join(_as_side(members, "left"), left).join(_as_side(members, "right"), right)
+    group_pairs = frames.stored(met.select(*left, *right).distinct(), "pairs")
+    one_expanded = skew.join_crowds(group_pairs, _as_side(members, "left"), left)
+    return skew.join_crowds(one_expanded, _as_side(members, "right"), right)
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs ``left_node, right_node`` whose whole sets link, also as ``left, right``."""
     pairs = frames.stored(pairs, "pairs")
-    nodes = pairs.select(F.explode(F.array("left_node", "right_node")).alias("node"))
+    nodes = pairs.select(F.explode(F.array("left_node", "right_node")).alias("node")).distinct()
     needed = sets.drop("digest").join(frames.broadcast_if_small(nodes), "node", "left_semi")
-    both = pairs.join(_as_side(needed, "left"), "left_node")
-    both = both.join(_as_side(needed, "right"), "right_node")
+    both = pairs
+    for side in ("left", "right"):
+        counts = pairs.groupBy(f"{side}_node").count()
+        both = skew.join_lookup(both, _as_side(needed, side), f"{side}_node", counts=counts)
     overlap = F.size(F.array_intersect("left_shingles", "right_shingles"))
     links = both.where(similarity.reached(overlap, F.col("left_size"), F.col("right_size")))
     links = links.withColumn("jaccard", overlap / (F.expr("left_size + right_size") - overlap))

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isohyet.llm import frames, ragged
+from isohyet.llm import frames, ragged, skew
 from isohyet.llm.markov import Chain
 from isohyet.llm.words import frequent_words, places_in, split_words
 
@@ -217,7 +217,9 @@ def score(docs: DataFrame, model: HiddenMarkovModel) -> DataFrame:
         "rare array<string>",
     )
     first = frames.stored(first.withColumn("row", F.monotonically_increasing_id()), "scores")
-    seen = first.select("row", F.explode("rare").alias("word")).join(model.word_counts, "word")
+    # A word that is rare in training can still be the most frequent one in these texts.
+    rare = first.select("row", F.posexplode("rare").alias("place", "word"))
+    seen = skew.join_lookup(rare, model.word_counts, "word")
     corrections = seen.groupBy("row").agg(
         F.count("*").alias("seen"), F.sum(F.log10(F.col("count") / SMOOTHING + 1)).alias("gain")
     )

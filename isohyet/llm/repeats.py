@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from isohyet.llm import anchors, bwt, frames, ragged
+from isohyet.llm import anchors, bwt, frames, ragged, skew
 from isohyet.llm.expressions import join_bytes, let
 from isohyet.session import shuffle_partitions
 
@@ -110,8 +110,9 @@ def _with_spans(docs: DataFrame, window: int) -> DataFrame:
     found = _search(pieces, kinds, window, slack)
 
     span = F.struct(*((F.col("start") + F.col(edge)).alias(edge) for edge in ("begin", "end")))
-    spans = places.select("digest", "row_key", "start").join(found, "digest").groupBy("row_key")
-    spans = spans.agg(let(F.sort_array(F.collect_set(span)), _maximal).alias("spans"))
+    spans = skew.join_lookup(places.select("digest", "row_key", "start"), found, "digest")
+    maximal = let(F.sort_array(F.collect_set(span)), _maximal)
+    spans = spans.groupBy("row_key").agg(maximal.alias("spans"))
     spans = frames.broadcast_if_small(frames.stored(spans, "spans"), F.size("spans"))
     joined = frames.keyed_rows(docs).join(spans, "row_key", "left")
     return joined.select("row", F.coalesce("spans", F.array()).alias("spans"))
@@ -137,8 +138,11 @@ def _places_with_shared_anchors(texts: DataFrame, window: int) -> DataFrame:
 
     schema = "row_key binary, start int, size int, anchor int, key long, digest binary"
     places = frames.stored(frames.map_batches(texts, locate_pieces, schema), "places")
-    shared = frames.stored(places.groupBy("key").count().where("count > 1").select("key"), "keys")
-    kept = places.join(frames.broadcast_if_small(shared), "key", "left_semi")
+    shared = frames.stored(places.groupBy("key").count().where("count > 1"), "keys")
+    if frames.is_small(shared):
+        kept = places.join(F.broadcast(shared.select("key")), "key", "left_semi")
+    else:
+        kept = skew.join_lookup(places, shared.select("key"), "key", "left_semi", shared)
     return frames.stored(kept, "places")
 
 
@@ -168,7 +172,7 @@ def _contested(kinds: DataFrame, window: int) -> DataFrame:
     crowded = F.count("*") * 2 * window > MERGE_SYMBOLS
     keys = kinds.groupBy("key").agg(F.sum("weight").alias("total"), crowded.alias("crowded"))
     keys = frames.stored(keys.where("total > 1").drop("total"), "keys")
-    return frames.stored(kinds.join(keys, "key"), "kinds")
+    return frames.stored(skew.join_lookup(kinds, keys, "key"), "kinds")
 
 
 def _fetch_bytes(kinds: DataFrame, texts: DataFrame, window: int) -> DataFrame:
@@ -208,8 +212,8 @@ def _search(pieces: DataFrame, kinds: DataFrame, window: int, slack: int) -> Dat
     parts = frames.stored(_split(pieces.where("crowded"), window, slack), "parts")
     finer = parts.groupBy("key", "digest", "anchor", "text").agg(F.sum("weight").alias("weight"))
     finer = _contested(finer, window)
-    in_parts = parts.select("digest", "parent", "start").join(
-        _search(finer, finer, window, slack), "digest"
+    in_parts = skew.join_lookup(
+        parts.select("digest", "parent", "start"), _search(finer, finer, window, slack), "digest"
     )
     shifted = (F.col("start") + F.col(edge) for edge in ("begin", "end"))
     found = _merge_transforms(pieces.where("not crowded"), window)

@@ -3,7 +3,7 @@ from itertools import combinations
 
 import pytest
 
-from isohyet.llm import frames, jaccard
+from isohyet.llm import frames, jaccard, skew
 from isohyet.llm.components import connected_components
 from isohyet.llm.jaccard import Similarity
 from tests.llm import naive
@@ -34,6 +34,14 @@ def test_groups_equal_brute_force_with_odd_rows(spark, width, threshold):
     assert_rows(found, naive.near_duplicate_groups(rows, width, threshold))
 
 
+def test_groups_equal_brute_force_when_every_join_is_salted(spark, monkeypatch, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 1)
+    rows = list(enumerate(text for n in range(4) for text in variants(n, 30, 5 + 15 * n, 30)))
+    found = jaccard.near_duplicate_groups(documents(spark, rows), Similarity(2, 0.8))
+    assert_rows(found, naive.near_duplicate_groups(rows, 2, 0.8))
+
+
 def test_all_links_between_representatives_equal_brute_force(spark):
     texts = [text for n in range(4) for text in variants(n, 40, 3 + 20 * n, 30)]
     rows = [*enumerate([*texts, None]), (0, texts[0])]

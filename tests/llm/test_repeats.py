@@ -7,7 +7,7 @@ from hypothesis import given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
 
-from isohyet.llm import anchors, bwt, frames, ragged, repeats
+from isohyet.llm import anchors, bwt, frames, ragged, repeats, skew
 from tests.llm import naive
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import assert_rows
@@ -82,6 +82,7 @@ def test_a_passage_in_many_contexts_is_split_without_broadcasts(spark, monkeypat
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(frames, "BROADCAST_ENTRIES", -1)
     monkeypatch.setattr(repeats, "MERGE_SYMBOLS", 4 * 2 * 100)
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 2)
     largest, merge = [], repeats._merge_transforms
 
     def measuring(pieces, window):
