@@ -11,7 +11,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from isohyet.session import shuffle_partitions
+from isohyet.session import checkpointed, shuffle_partitions
 
 BUCKET = "_bucket"
 BUCKETS_PER_TASK = 8
@@ -38,6 +38,16 @@ def with_quantile_buckets(rows: DataFrame, column: str) -> DataFrame:
     return Bucketizer(splits=splits, inputCol=column, outputCol=BUCKET).transform(rows)
 
 
+def with_range_buckets(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Cut an order over columns of any type into about equal buckets.
+
+    Spark draws the cuts anew for each reader of the rows, so the buckets are checkpointed.
+    """
+    count = min(shuffle_partitions(rows.sparkSession), MAX_BUCKETS)
+    ranges = rows.repartitionByRange(count, *order)
+    return checkpointed(ranges.withColumn(BUCKET, F.spark_partition_id()))
+
+
 def running_totals(
     bucketed: DataFrame,
     group: Sequence[str],

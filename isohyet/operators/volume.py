@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.functions.dates import month_start
+from isohyet.operators.running import running_rank, with_range_buckets
 from isohyet.operators.tallies import ranked, tally
 from isohyet.schemas import MONTH
 
@@ -71,7 +72,10 @@ def monthly_station_estimates(readings: DataFrame) -> DataFrame:
 
 
 def element_counts(readings: DataFrame) -> DataFrame:
-    return ranked(tally(readings, "element"), "row_count", "element")
+    """Readings per element, largest first. Damaged lines add elements, so no task ranks all."""
+    order = [F.desc("row_count"), F.asc_nulls_first("element")]
+    counts = running_rank(with_range_buckets(tally(readings, "element"), order), [], order)
+    return counts.select(F.col("rank").cast("int"), "element", "row_count")
 
 
 def monthly_counts(readings: DataFrame) -> DataFrame:

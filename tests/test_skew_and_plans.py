@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from isohyet.operators import running
+from isohyet.operators import running, volume
 from isohyet.operators.joins import join_stations
 from isohyet.plans import archive_sql, ingest_sql, study_area_sql
 from isohyet.plans.catalog import QUERIES
@@ -98,6 +98,19 @@ def test_busy_and_unknown_stations_are_spread_over_tasks(spark, no_broadcast, se
     assert largest_share(joined, "task") < 0.3
 
 
+def test_many_tied_elements_are_ranked_by_many_tasks(spark):
+    element = F.when(F.col("id") % 3 == 0, "TMAX").when(F.col("id") > 1, F.hex("id"))
+    readings = spark.range(6000).select(element.alias("element"))
+    counts = readings.groupBy("element").count()
+    order = [F.desc("count"), F.asc_nulls_first("element")]
+    assert largest_share(running.with_range_buckets(counts, order), running.BUCKET) < 0.2
+
+    found = volume.element_counts(readings)
+    by_bucket = rf"windowspecdefinition\({running.BUCKET}#\d+, row_count"
+    assert re.search(by_bucket, physical_plan(found))
+    assert_rows(found, counts.select(F.row_number().over(Window.orderBy(*order)), "*"))
+
+
 def test_running_totals_equal_those_of_a_single_window(spark):
     number = F.col("id")
     crowded = F.when(number % 10 > 0, 0.5 + number * 1e-13).otherwise(number % 7 - 3.0)
