@@ -20,6 +20,16 @@ from isohyet.operators.scaling import SCALED_VECTOR
 ClassRanges = dict[int, np.ndarray]
 
 
+def class_ranges(rows: DataFrame, features: Column) -> ClassRanges:
+    """Per class the lowest and the highest value of each feature, from one scan of all rows."""
+    values = rows.select("label", F.posexplode(features).alias("feature", "value"))
+    found = values.groupBy("label", "feature").agg(F.min("value"), F.max("value")).collect()
+    ends: dict[int, list] = {}
+    for label, _, *pair in sorted(found):
+        ends.setdefault(label, []).append(pair)
+    return {label: np.array(pairs) for label, pairs in ends.items()}
+
+
 def feature_grids(
     rows: DataFrame, labels: Sequence[int], bins: int
 ) -> tuple[list[list[float]], ClassRanges]:

@@ -16,16 +16,16 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isohyet.functions.classes import CLASS_COUNT
 from isohyet.functions.randomness import SEED
-from isohyet.models.binning import ClassRanges, feature_grids, snap_to_grids
+from isohyet.models.binning import ClassRanges, class_ranges, feature_grids, snap_to_grids
 from isohyet.operators.examples import ClassSizes
 from isohyet.operators.scaling import SCALED_VECTOR
-from isohyet.session import checkpointed, concurrently
+from isohyet.session import checkpointed, concurrently, small_frame
 
 MAX_ROWS_PER_TASK = 500_000
 # Gains below this are rounding noise. Splitting on them would cost a pass and change nothing.
@@ -90,6 +90,10 @@ class BoostedTrees:
     later ones, and is fitted on the rows of just those classes. A class's probability is that of
     passing all earlier links and stopping at its own, so the losses of the links add up to the
     multiclass log loss.
+
+    Where one split sets a link's class apart, it is the best split of every round, and its pure
+    leaves do not depend on how many rows they hold. The ends of the classes' ranges over all rows
+    then give the same trees as the rows themselves, without a pass over them in every round.
     """
 
     name: ClassVar[str] = "boosted"
@@ -102,19 +106,22 @@ class BoostedTrees:
     seed: int = SEED
 
     def fit(self, rows: DataFrame, sizes: ClassSizes) -> FittedTrees:
-        grids, ranges = feature_grids(rows, list(sizes), self.bins)
+        ranges = class_ranges(rows, vector_to_array(SCALED_VECTOR))
         classes = chain_order(ranges, sizes)
-        # Each of the thousands of tasks of a fit is sent the lineage of its rows, so that is cut.
-        snapped = checkpointed(snap_to_grids(rows, grids))
+        if not _all_stand_apart(ranges, classes):
+            grids, _ = feature_grids(rows, list(sizes), self.bins)
+            # Each of a fit's thousands of tasks is sent the lineage of its rows, so that is cut.
+            rows = checkpointed(snap_to_grids(rows, grids))
 
         def fit_link(position: int) -> Model:
             reached = classes[position:]
-            size = sum(sizes[label] for label in reached)
-            remaining = (
-                snapped.where(F.col("label").isin(reached))
-                .withColumn("label", (F.col("label") != reached[0]).cast("double"))
-                .coalesce(training_tasks(size, self.rows_for_one_task))
-            )
+            if _stands_apart(ranges, reached[0], reached):
+                members = _range_ends(rows.sparkSession, ranges, reached)
+            else:
+                size = sum(sizes[label] for label in reached)
+                tasks = training_tasks(size, self.rows_for_one_task)
+                members = rows.where(F.col("label").isin(reached)).coalesce(tasks)
+            remaining = members.withColumn("label", (F.col("label") != reached[0]).cast("double"))
             booster = GBTClassifier(
                 featuresCol=SCALED_VECTOR,
                 weightCol="weight",
@@ -131,6 +138,24 @@ class BoostedTrees:
         return FittedTrees(links, classes)
 
 
+def _stands_apart(ranges: ClassRanges, label: int, among: Sequence[int]) -> bool:
+    low, high = ranges[label].T
+    others = np.hstack([ranges[other] for other in among if other != label])
+    return bool(((high < others.min(axis=1)) | (low > others.max(axis=1))).any())
+
+
+def _all_stand_apart(ranges: ClassRanges, chain: Sequence[int]) -> bool:
+    return all(_stands_apart(ranges, label, chain[at:]) for at, label in enumerate(chain[:-1]))
+
+
+def _range_ends(spark: SparkSession, ranges: ClassRanges, labels: Sequence[int]) -> DataFrame:
+    """Two rows per class: the lowest values of all features, and the highest."""
+    ends = [(label, end) for label in labels for end in ranges[label].T.tolist()]
+    rows = small_frame(spark, ends, "label int, features array<double>")
+    columns = {"weight": F.lit(1.0), SCALED_VECTOR: array_to_vector("features")}
+    return rows.withColumns(columns).coalesce(1)
+
+
 def chain_order(ranges: ClassRanges, sizes: ClassSizes) -> list[int]:
     """The order of classes that makes a chain cheap to fit.
 
@@ -138,14 +163,9 @@ def chain_order(ranges: ClassRanges, sizes: ClassSizes) -> list[int]:
     single pass. Failing that the largest does, which spares the later links its rows.
     """
     remaining, order = sorted(sizes, key=lambda label: (-sizes[label], label)), []
-
-    def stands_apart(label: int) -> bool:
-        low, high = ranges[label].T
-        others = np.hstack([ranges[other] for other in remaining if other != label])
-        return bool(((high < others.min(axis=1)) | (low > others.max(axis=1))).any())
-
     while len(remaining) > 1:
-        order.append(next(filter(stands_apart, remaining), remaining[0]))
+        apart = (label for label in remaining if _stands_apart(ranges, label, remaining))
+        order.append(next(apart, remaining[0]))
         remaining.remove(order[-1])
     return order + remaining
 

@@ -2,10 +2,12 @@
 
 import json
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pytest
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from isohyet.jobs.labelling import label_series
@@ -218,3 +220,27 @@ def test_damaged_bundles(spark, odd_dir, folder):
 def test_training_without_examples_is_an_error(spark, empty_dir):
     with pytest.raises(ValueError, match="no usable examples"):
         training.train_random_forest(spark, empty_dir)
+
+
+def cut_by_a_limit(spark):
+    return spark.range(2000).selectExpr(
+        "id AS example_id",
+        "int(id % 50 > 44) AS label",
+        "array(double(id % 7), double(id % 50)) AS features",
+    )
+
+
+def test_a_class_that_stands_apart_gets_the_same_trees_without_a_pass_per_round(spark):
+    columns = {"weight": F.col("label") * 8 + 1.0, SCALED_VECTOR: array_to_vector("features")}
+    rows = cut_by_a_limit(spark).withColumns(columns)
+    watched = mock.patch.object(GBTClassifier, "fit", autospec=True, side_effect=GBTClassifier.fit)
+    with watched as fit:
+        [link] = BoostedTrees(rounds=4).fit(rows, {0: 1800, 1: 200}).stages
+    booster, boosted_rows = fit.call_args.args
+    assert boosted_rows.count() == 4
+
+    def answers(model):
+        probability = vector_to_array(model.getProbabilityCol())
+        return model.transform(rows).select("example_id", probability)
+
+    assert_rows(answers(link), answers(booster.fit(rows)))
