@@ -244,3 +244,13 @@ def test_a_class_that_stands_apart_gets_the_same_trees_without_a_pass_per_round(
         return model.transform(rows).select("example_id", probability)
 
     assert_rows(answers(link), answers(booster.fit(rows)))
+
+
+@pytest.mark.parametrize("order", ["example_id", "hash(example_id)"])
+def test_oversampled_classes_that_stand_apart_are_not_stored(spark, order):
+    examples = cut_by_a_limit(spark).orderBy(F.expr(order))
+    kind = type(examples)
+    with mock.patch.object(kind, "checkpoint", autospec=True, side_effect=kind.checkpoint) as store:
+        model = Trainer(BoostedTrees(rounds=2), Balance.SMOTE).fit(examples)
+    assert max(call.args[0].count() for call in store.call_args_list) == 200
+    assert model.score(examples).where("label <> prediction").isEmpty()
