@@ -1,4 +1,4 @@
-"""Missing values, rounding and ratios."""
+"""Missing values, rounding, ratios and bits."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +21,11 @@ def rounded(value: Column) -> Column:
     return F.rint(value * scale) / scale + 0.0
 
 
+def one_bit(number: Column) -> Column:
+    """A long in which only the bit at ``number`` modulo 64 is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))
+
+
 def ratio_or_zero(part: Column | str, whole: Column | str) -> Column:
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 

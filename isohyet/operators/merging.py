@@ -9,6 +9,7 @@ from isohyet.functions.numeric import nan_to_null
 from isohyet.operators.cleaning import keep_dated, parse_dates, with_real_date
 from isohyet.operators.features import feature_table, in_date_order
 from isohyet.operators.quality import deduplicate
+from isohyet.operators.shuffles import sift
 from isohyet.schemas import (
     COORDINATES,
     DAY_KEY,
@@ -49,9 +50,16 @@ def winning_readings(observations: DataFrame) -> DataFrame:
     return parse_dates(deduplicate(keyed_readings(observations)))
 
 
+def _sift_by_month(stored: DataFrame, delivered: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored values that may lie in a station-month of the delivery, and all others."""
+    values = parse_dates(stored.select(*READING_KEY, "value"))
+    return sift(values, parse_dates(delivered.select(*DAY_KEY)), STATION_MONTH)
+
+
 def reading_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """Each delivered reading with ``previous_value`` and ``action``. Keys must be unique."""
-    previous = stored.select(*READING_KEY, F.col("value").alias("previous_value"))
+    near, _ = _sift_by_month(stored, delivered)
+    previous = near.select(*READING_KEY, F.col("value").alias("previous_value"))
     action = _action(F.col("previous_value").isNull(), F.col("value") != F.col("previous_value"))
     return delivered.join(previous, list(READING_KEY), "left").withColumn("action", action)
 
@@ -60,7 +68,9 @@ def with_change_history(merged: DataFrame, changes: DataFrame) -> DataFrame:
     """Every merged reading with its value before ``changes`` and what they did to it."""
     logged = changes.select(*READING_KEY, "previous_value", "action")
     previous = F.when(F.col("action").isNull(), F.col("value")).otherwise(F.col("previous_value"))
-    return merged.join(logged, list(READING_KEY), "left").select(
+    near, far = _sift_by_month(merged, changes)
+    joined = near.join(logged, list(READING_KEY), "left")
+    return joined.unionByName(far, allowMissingColumns=True).select(
         *READING_KEY,
         "value",
         previous.alias("previous_value"),

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from isohyet.operators.joins import fits_broadcast
+from isohyet.operators.shuffles import sift
 from isohyet.session import cached
 from isohyet.sources import filesystem
 
@@ -62,6 +64,16 @@ def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> Data
     return rows.join(renamed, same_key, "left_anti")
 
 
+def _unchanged(
+    stored: DataFrame, changes: DataFrame, key: Sequence[str], partition_by: Sequence[str]
+) -> DataFrame:
+    """``without_keys``, shuffling only rows with the partition and first key column of a change."""
+    if fits_broadcast(changes.select(*key)):
+        return without_keys(stored, changes, key)
+    near, far = sift(stored, changes, [key[0], *partition_by])
+    return far.union(without_keys(near, changes, key))
+
+
 def _read_state(spark: SparkSession, path: str) -> dict[str, Any]:
     """A keyed table's state is written to two files in turn, so a stop leaves one of them whole."""
     states = (filesystem.read_json(spark, f"{path}.updates/state-{turn}.json") for turn in (0, 1))
@@ -101,7 +113,7 @@ def _merged(
     else:
         is_last = F.col("update") == F.max("update").over(Window.partitionBy(key))
         last = changes.withColumn("stays", is_last & ~F.col("removed")).where("stays")
-        unchanged = without_keys(stored.where(touched), changes, key)
+        unchanged = _unchanged(stored.where(touched), changes, key, state["partition_by"])
         current = unchanged.union(last.select(stored.columns))
     return stored.where(~touched).unionByName(current)
 
