@@ -13,6 +13,7 @@ from isohyet.functions.readings import (
 )
 from isohyet.operators.cleaning import keep_failed
 from isohyet.operators.joins import join_stations
+from isohyet.operators.shuffles import reduce_in_small_tasks
 from isohyet.operators.tallies import count_rows, ranked, shares, tally
 from isohyet.schemas import READING_KEY
 
@@ -49,6 +50,11 @@ def duplicate_keys(readings: DataFrame) -> DataFrame:
 
 def deduplicate(readings: DataFrame) -> DataFrame:
     """One reading per station, date and element: the lowest known value, with its own flags."""
+    candidates = readings.select(*READING_KEY, *READING_DETAILS)
+    return reduce_in_small_tasks(candidates, READING_KEY, _lowest_readings)
+
+
+def _lowest_readings(readings: DataFrame) -> DataFrame:
     candidate = F.struct(F.col("value").isNull().alias("unknown"), *READING_DETAILS)
     winners = readings.groupBy(*READING_KEY).agg(F.min(candidate).alias("winner"))
     return winners.select(*READING_KEY, *(f"winner.{name}" for name in READING_DETAILS))

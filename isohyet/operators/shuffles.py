@@ -1,15 +1,21 @@
-"""Keeping rows out of a shuffle."""
+"""Keeping rows out of a shuffle, and keeping its tasks small."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.functions.numeric import one_bit
+from isohyet.functions.randomness import SEED
 
 # A sieve has at most this many words of 64 bits, so it can always be broadcast.
 SIEVE_WORDS = 2**20
 
+ROWS_PER_TASK = 500_000
+# The share of the rows that is looked at to size a shuffle. All rows are reduced.
+PROBED_SHARE = 0.01
+
 
 def sift(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The rows whose ``key`` may occur in ``others``, and the rest, whose key surely does not.
@@ -23,3 +29,23 @@ def sift(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> tuple[DataFr
     marked = rows.join(F.broadcast(sieve), word == F.col("_word"), "left")
     passes = F.zeroifnull("_bits").bitwiseAND(one_bit(code)) != 0
     return marked.where(passes).select(rows.columns), marked.where(~passes).select(rows.columns)
+
+
+def reduce_in_small_tasks(
+    rows: DataFrame, key: Sequence[str], reduce: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply ``reduce``, which keeps one row per ``key``, to about ``ROWS_PER_TASK`` rows a task.
+
+    Where few keys repeat, reducing before the shuffle holds a whole input split in memory and saves
+    nothing. So that is done only for the keys that would fill a tenth of a task by themselves.
+    """
+    if rows.isStreaming:
+        return reduce(rows)
+    code, estimate = F.xxhash64(*key), F.col("count") / PROBED_SHARE
+    probe = rows.select(*key).sample(fraction=PROBED_SHARE, seed=SEED)
+    crowded = F.collect_list(F.when(estimate > ROWS_PER_TASK / 10, F.col("code")))
+    total, busy = probe.groupBy(code.alias("code")).count().agg(F.sum(estimate), crowded).first()
+    if busy:
+        rows = rows.where(~code.isin(busy)).unionByName(reduce(rows.where(code.isin(busy))))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return reduce(rows.repartition(max(cores, math.ceil((total or 0) / ROWS_PER_TASK)), *key))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from isohyet.jobs import delivery
-from isohyet.operators import shuffles
+from isohyet.operators import cleaning, quality, shuffles
 from tests.support import assert_rows, day, frame
 
 STATIONS, DAYS = 200, 50
@@ -53,3 +53,21 @@ def test_merging_shuffles_only_the_delivered_station_months(spark, archive, fold
     changed = [row for row in merged if row.action != "unchanged"]
     assert_rows(changed, [("S1", day(5), "TMAX", 7, 100, "updated")])
     assert 0 < max(written) <= DAYS
+
+
+def test_deduplication_takes_more_tasks_for_more_rows(archive, monkeypatch):
+    monkeypatch.setattr(shuffles, "ROWS_PER_TASK", 250)
+    winners = quality.deduplicate(cleaning.clean_readings(archive))
+    sizes = [row["count"] for row in winners.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == STATIONS * DAYS and max(sizes) < 500
+
+
+def test_the_copies_of_a_busy_key_are_reduced_before_the_shuffle(spark, archive):
+    copies = spark.range(200_000).selectExpr(
+        "string(NULL) AS station_id", "'TMAX' AS element", "int(id + 3) AS value"
+    )
+    readings = cleaning.clean_readings(archive.unionByName(copies, allowMissingColumns=True))
+    with shuffled_rows(spark) as written:
+        winners = quality.deduplicate(readings).collect()
+    assert [row.value for row in winners if row.station_id is None] == [3]
+    assert max(written) == len(winners) == STATIONS * DAYS + 1
