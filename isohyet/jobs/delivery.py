@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from isohyet.operators import merging
 from isohyet.operators.cleaning import parse_dates
 from isohyet.operators.features import feature_table
+from isohyet.operators.shuffles import sift
 from isohyet.operators.station_days import pivot_elements, to_station_days
 from isohyet.operators.tallies import stacked
 from isohyet.schemas import COORDINATES, DAY_KEY, MONTH, READING_KEY, STATIONS
@@ -155,13 +156,17 @@ def _refresh(
     months = checkpointed(merging.months_to_recompute(index.read(), delivered, stations))
     needed, key = table.touched_by(months), list(merging.STATION_MONTH)
 
-    stored = table.read().where(needed).join(months, key)
+    def read_near_months() -> DataFrame:
+        near, _ = sift(table.read().where(needed), months, key)
+        return near
+
+    stored = read_near_months().join(months, key)
     fresh = merging.recomputed_features(stored, delivered, stations)
     changes = merging.feature_changes(stored, fresh)
     sources = stacked([delivered, stations.select("station_id", *COORDINATES)])
     changes = log_changes(changes, sources, "feature_changes.parquet")
     table.upsert(_with_year(changes))
-    changed = table.read().where(needed).join(_with_year(changes), key, "left_semi")
+    changed = read_near_months().join(_with_year(changes), key, "left_semi")
     index.upsert(merging.station_month_index(changed))
     return changes
 

@@ -71,3 +71,13 @@ def test_the_copies_of_a_busy_key_are_reduced_before_the_shuffle(spark, archive)
         winners = quality.deduplicate(readings).collect()
     assert [row.value for row in winners if row.station_id is None] == [3]
     assert max(written) == len(winners) == STATIONS * DAYS + 1
+
+
+def test_refreshing_shuffles_only_the_features_of_delivered_stations(spark, archive, folder):
+    stations = frame(spark, "stations", [("S1", 1.0, 2.0)])
+    delivery.store_features(archive, stations, folder)
+    sent = frame(spark, "observations", [("S1", "20230105", "TMAX", 7)])
+    with shuffled_rows(spark) as written:
+        assert delivery.refresh_features(sent, stations, folder).count() == 31
+    station_months = 2 * STATIONS
+    assert 0 < max(written) <= station_months
