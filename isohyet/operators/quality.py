@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isohyet.functions.numeric import percentage
+from isohyet.functions.numeric import one_bit, percentage
 from isohyet.functions.readings import (
     AREA_TEMPERATURE_RANGE,
     GLOBAL_TEMPERATURE_RANGE,
@@ -26,20 +26,23 @@ READING_DETAILS = ("value", "mflag", "qflag", "sflag", "obs_time")
 def quality_metrics(readings: DataFrame) -> DataFrame:
     """One row that counts the records and five kinds of defect, in one scan and one shuffle.
 
-    ``duplicate_records`` counts surplus rows: a key that occurs three times adds two.
+    ``duplicate_records`` counts surplus rows: a key that occurs three times adds two. The days
+    of a station and element are noted as bits, so tasks keep one entry per span of 64 days.
     """
-    per_key = readings.groupBy(*READING_KEY).agg(
+    day = F.unix_date("date")
+    spans = readings.groupBy("station_id", "element", F.shiftright(day, 6).alias("span")).agg(
         F.count("*").alias("row_count"),
+        F.bit_or(one_bit(F.zeroifnull(day))).alias("days"),
         F.count_if(temperature_outside(GLOBAL_TEMPERATURE_RANGE)).alias("out_of_range"),
         F.count_if(~F.col("quality_passed")).alias("failed"),
     )
-    return per_key.agg(
-        count_rows(per_key).alias("total_records"),
-        count_rows(per_key, F.col("station_id").isNull()).alias("null_station_ids"),
-        count_rows(per_key, F.col("date").isNull()).alias("null_dates"),
+    return spans.agg(
+        count_rows(spans).alias("total_records"),
+        count_rows(spans, F.col("station_id").isNull()).alias("null_station_ids"),
+        count_rows(spans, F.col("span").isNull()).alias("null_dates"),
         F.zeroifnull(F.sum("out_of_range")).alias("temp_out_of_range"),
         F.zeroifnull(F.sum("failed")).alias("failed_quality_checks"),
-        (count_rows(per_key) - F.count("*")).alias("duplicate_records"),
+        (count_rows(spans) - F.zeroifnull(F.sum(F.bit_count("days")))).alias("duplicate_records"),
     )
 
 

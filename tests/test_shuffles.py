@@ -81,3 +81,17 @@ def test_refreshing_shuffles_only_the_features_of_delivered_stations(spark, arch
         assert delivery.refresh_features(sent, stations, folder).count() == 31
     station_months = 2 * STATIONS
     assert 0 < max(written) <= station_months
+
+
+def test_quality_metrics_keep_one_entry_per_span_of_days(spark):
+    around_the_epoch = spark.range(-640, 640, 1, 1).selectExpr(
+        "'A' AS station_id",
+        "IF(id < 637, date_from_unix_date(int(floor(id / 2))), NULL) AS date",
+        "'TMAX' AS element",
+        "1 AS value",
+        "'' AS qflag",
+    )
+    metrics = quality.quality_metrics(cleaning.clean_readings(around_the_epoch))
+    with shuffled_rows(spark) as written:
+        assert_rows(metrics, [(1280, 0, 3, 0, 0, 640)])
+    assert max(written) == 11
