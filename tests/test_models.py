@@ -1,6 +1,7 @@
 """Fitting, validating, saving and loading classifiers, judged on held-out rows."""
 
 import json
+import threading
 from pathlib import Path
 from unittest import mock
 
@@ -11,6 +12,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from isohyet.jobs.labelling import label_series
+from isohyet.models import validation
 from isohyet.models.binning import feature_grids, snap_to_grids
 from isohyet.models.bundle import load_bundle, save_bundle
 from isohyet.models.classifier import Balance, Trainer
@@ -254,3 +256,17 @@ def test_oversampled_classes_that_stand_apart_are_not_stored(spark, order):
         model = Trainer(BoostedTrees(rounds=2), Balance.SMOTE).fit(examples)
     assert max(call.args[0].count() for call in store.call_args_list) == 200
     assert model.score(examples).where("label <> prediction").isEmpty()
+
+
+def test_large_folds_are_fitted_one_after_another(spark, monkeypatch):
+    examples, threads, fit = cut_by_a_limit(spark), set(), Trainer.fit
+    side_by_side = cross_validate(examples, SMALL_FOREST, folds=2)
+
+    def noting_the_thread(trainer, rows):
+        threads.add(threading.get_ident())
+        return fit(trainer, rows)
+
+    monkeypatch.setattr(Trainer, "fit", noting_the_thread)
+    monkeypatch.setattr(validation, "FITTED_ROWS_PER_CORE", 1)
+    assert cross_validate(examples, SMALL_FOREST, folds=2) == side_by_side
+    assert len(threads) == 1
