@@ -84,7 +84,7 @@ def test_refreshing_shuffles_only_the_features_of_delivered_stations(spark, arch
 
 
 def test_quality_metrics_keep_one_entry_per_span_of_days(spark):
-    around_the_epoch = spark.range(-640, 640, 1, 1).selectExpr(
+    around_the_epoch = spark.range(-640, 640, 1, 2).selectExpr(
         "'A' AS station_id",
         "IF(id < 637, date_from_unix_date(int(floor(id / 2))), NULL) AS date",
         "'TMAX' AS element",
