@@ -16,6 +16,8 @@ from isohyet.jobs import forecasting, labelling, scoring, training
 from isohyet.models.bundle import load_bundle
 from isohyet.models.learners import BoostedTrees, Forest
 from isohyet.models.scoring import answer, score_days
+from isohyet.operators.examples import in_split
+from isohyet.operators.rain_grid import BLENDED_FEATURES, fill_temperatures
 from isohyet.plans import archive, series, series_sql
 from isohyet.plans import training as queries
 from isohyet.schemas import FEATURES
@@ -240,3 +242,22 @@ def test_the_area_is_cut_out_before_the_pivot(spark, small_data_dir, folder, mon
     monkeypatch.setattr(labelling, "write_table", explaining)
     labelling.store_area_days(spark, small_data_dir, folder)
     assert re.search(r"Exchange hashpartitioning.*octet_length.*LeftSemi", plans[0], re.DOTALL)
+
+
+def test_blended_examples_are_built_by_code_that_the_jvm_compiles(spark, folder, capsys):
+    # Made-up days, in which every feature has the same value.
+    spark.range(50).selectExpr(
+        "string(id) AS station_id",
+        "date_from_unix_date(int(id)) AS date",
+        *(f"double(id) AS {name}" for name in FEATURES),
+        "'gauge' AS rain_source",
+        "int(id % 5) AS extreme_event",
+    ).write.parquet(f"{folder}/labelled.parquet")
+    setup = training.Setup()
+    trainer = setup.trainer(Forest(trees=1), features=BLENDED_FEATURES)
+    train = in_split(
+        setup.examples(fill_temperatures(stored(spark, folder, "labelled")), trainer), "train"
+    )
+    trainer.fit(train).score(train).explain("codegen")
+    method_bytes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert 0 < max(map(int, method_bytes)) < 8000
