@@ -33,7 +33,7 @@ from isohyet.plans import inputs, scoring, training
 from isohyet.schemas import FEATURES
 from isohyet.sources.tables import read_station_days
 from tests.predictions import assert_halves_the_errors, check_predictions, class_recalls
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, physical_plan
 
 SMALL_FOREST = Trainer(Forest(trees=5))
 SMALL_BOOSTER = Trainer(BoostedTrees(rounds=2), Balance.WEIGHTS)
@@ -270,3 +270,21 @@ def test_large_folds_are_fitted_one_after_another(spark, monkeypatch):
     monkeypatch.setattr(validation, "FITTED_ROWS_PER_CORE", 1)
     assert cross_validate(examples, SMALL_FOREST, folds=2) == side_by_side
     assert len(threads) == 1
+
+
+@pytest.mark.parametrize("label", ["int(pmod(hash(id), 3) + id % 50 DIV 45)", "2"])
+def test_a_forest_gives_exactly_the_same_answers_in_bulk(spark, settings, label):
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", "97")
+    examples = spark.range(2000).selectExpr(
+        "id AS example_id", f"{label} AS label", "array(sin(id), 7, id % 50, id % 3) AS features"
+    )
+    model = Trainer(Forest(trees=9, depth=7)).fit(examples.where("example_id % 2 = 0"))
+    extremes = F.array(*map(F.lit, (np.inf, np.inf, np.nan, -np.inf)))
+    rows = examples.withColumn(
+        "features", F.when(F.col("example_id") == 1, extremes).otherwise(F.col("features"))
+    )
+    in_bulk, one_by_one = model.score(rows, in_bulk=True), model.score(rows)
+    assert physical_plan(in_bulk).count("ArrowEvalPython") == 1
+    assert in_bulk.dtypes == one_by_one.dtypes
+    found, expected = (sorted(x.drop("features").collect()) for x in (in_bulk, one_by_one))
+    assert found == expected
