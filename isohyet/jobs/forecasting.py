@@ -26,7 +26,6 @@ from isohyet.operators.examples import (
     feature_array,
     in_split,
 )
-from isohyet.operators.features import in_date_order
 from isohyet.schemas import DAY_KEY
 from isohyet.sources.parquet import write_table
 from isohyet.sources.reports import save_figures
@@ -56,8 +55,8 @@ def forecast_next_day(
         raise ValueError("lasting events are known only afterwards, which would leak the future")
     days, reports = read_station_days(spark, data_dir), f"{output}/reports"
     cut = _cut_date(days, test_share)
-    examples = _with_next_class(label_series(days, output, rules, known_until=cut), cut)
-    examples = write_table(examples, table_path(output, "examples"))
+    labelled = label_series(days, output, rules, known_until=cut, with_next_event=True)
+    examples = write_table(_with_next_class(labelled, cut), table_path(output, "examples"))
     split_rows = dict(sorted(examples.groupBy("split").count().collect()))
     save_figures(spark, reports, "split_rows", {"cut": str(cut)} | split_rows)
 
@@ -65,8 +64,8 @@ def forecast_next_day(
     model = Trainer(forest, frame=rules.frame).fit(train)
     record = {"rules": rules.describe(), "cut": str(cut), "days_ahead": 1}
     save_bundle(spark, model, f"{output}/models/{NAME}", record)
-    scored = model.score(examples).drop("features").withColumn("model_name", F.lit(NAME))
-    predictions = write_table(scored, table_path(output, "predictions"))
+    scored = model.score(examples, in_bulk=True).withColumn("model_name", F.lit(NAME))
+    predictions = write_table(scored.drop("features"), table_path(output, "predictions"))
     write_table(_latest(predictions), table_path(output, "latest_forecasts"))
 
     test, sizes = in_split(predictions, "test"), class_sizes(train)
@@ -91,9 +90,8 @@ def _cut_date(days: DataFrame, test_share: float) -> date:
 
 
 def _with_next_class(labelled: DataFrame, cut: date) -> DataFrame:
-    label = F.max("extreme_event").over(in_date_order().rangeBetween(1, 1))
     split = F.when(F.col("label").isNull(), "unverified").when(F.col("date") < cut, "train")
-    return complete_rows(labelled.withColumn("label", label)).select(
+    return complete_rows(labelled.withColumnRenamed("next_event", "label")).select(
         *DAY_KEY,
         F.concat_ws("/", *DAY_KEY).alias("example_id"),
         split.otherwise("test").alias("split"),

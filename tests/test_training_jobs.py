@@ -261,3 +261,16 @@ def test_blended_examples_are_built_by_code_that_the_jvm_compiles(spark, folder,
     trainer.fit(train).score(train).explain("codegen")
     method_bytes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert 0 < max(map(int, method_bytes)) < 8000
+
+
+def test_forecast_examples_cost_one_shuffle_of_the_days(spark, odd_dir, folder, monkeypatch):
+    shuffles, write = {}, labelling.write_table
+
+    def explaining(rows, path):
+        shuffles[Path(path).stem] = physical_plan(rows).count("Exchange ")
+        return write(rows, path)
+
+    for module in (labelling, forecasting):
+        monkeypatch.setattr(module, "write_table", explaining)
+    forecasting.forecast_next_day(spark, odd_dir, folder, Forest(trees=1, depth=1))
+    assert (shuffles["labelled"], shuffles["examples"]) == (1, 0)
