@@ -5,6 +5,7 @@ import json
 import re
 from datetime import timedelta
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -13,10 +14,11 @@ from pyspark.sql import functions as F
 from isohyet.cli import main
 from isohyet.functions.classes import probability_columns
 from isohyet.jobs import forecasting, labelling, scoring, training
+from isohyet.models import classifier
 from isohyet.models.bundle import load_bundle
 from isohyet.models.learners import BoostedTrees, Forest
 from isohyet.models.scoring import answer, score_days
-from isohyet.operators.examples import in_split
+from isohyet.operators.examples import class_sizes, in_split
 from isohyet.operators.rain_grid import BLENDED_FEATURES, fill_temperatures
 from isohyet.plans import archive, series, series_sql
 from isohyet.plans import training as queries
@@ -274,3 +276,20 @@ def test_forecast_examples_cost_one_shuffle_of_the_days(spark, odd_dir, folder,
         monkeypatch.setattr(module, "write_table", explaining)
     forecasting.forecast_next_day(spark, odd_dir, folder, Forest(trees=1, depth=1))
     assert (shuffles["labelled"], shuffles["examples"]) == (1, 0)
+
+
+def test_one_scan_counts_both_splits_and_classes(spark, folder):
+    examples = spark.range(200).selectExpr(
+        "id AS example_id",
+        "int(id % 3) AS label",
+        "array(double(id % 3)) AS features",
+        "if(id < 160, 'train', 'test') AS split",
+    )
+    candidate = training.Candidate(classifier.Trainer(Forest(trees=1), feature_names=["tmax"]))
+    with (
+        mock.patch.object(classifier, "class_sizes", side_effect=class_sizes) as recount,
+        mock.patch.object(Forest, "fit", autospec=True, side_effect=Forest.fit) as fit,
+    ):
+        result = training.train_and_evaluate(examples, [candidate], folder, {})
+    assert result.split_rows == {"train": 160, "test": 40}
+    assert fit.call_args.args[-1] == {0: 54, 1: 53, 2: 53} and not recount.called
