@@ -7,10 +7,10 @@ ends of each class's range as well as the quantiles. MLlib then splits halfway b
 which meets such a limit exactly, and the fitted trees apply to unmoved values just the same.
 """
 
-import json
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,37 +31,41 @@ def class_ranges(rows: DataFrame, features: Column) -> ClassRanges:
 
 
 def feature_grids(
-    rows: DataFrame, labels: Sequence[int], bins: int
+    rows: DataFrame, labels: Sequence[int], bins: int, ranges: ClassRanges | None = None
 ) -> tuple[list[list[float]], ClassRanges]:
     """Per feature at most ``bins`` rising points, and per class the two ends of each feature.
 
-    Both come from one scan of all rows. A quantile's rank is off by a twentieth of a bin at most.
+    Both come from all rows, and giving their class ``ranges`` saves a scan. A quantile's rank is
+    off by a twentieth of a bin at most.
     """
     steps = bins - 2 * len(labels)
     if steps < 2:
         raise ValueError(f"{bins} bins are too few for {len(labels)} classes")
+    features = vector_to_array(SCALED_VECTOR)
+    ranges = ranges or class_ranges(rows, features)
     quantiles = F.percentile_approx("value", [step / steps for step in range(1, steps)], 20 * steps)
-    in_classes = (F.when(F.col("label") == label, F.col("value")) for label in labels)
-    class_ends = F.array(*(F.array(F.min(value), F.max(value)) for value in in_classes))
-    values = F.posexplode(vector_to_array(SCALED_VECTOR)).alias("feature", "value")
-    found = rows.select("label", values).groupBy("feature").agg(quantiles, class_ends).collect()
+    values = F.posexplode(features).alias("feature", "value")
+    found = rows.select(values).groupBy("feature").agg(quantiles).collect()
 
-    _, points, ends = map(np.array, zip(*sorted(found)))
+    points = [of_feature for _, of_feature in sorted(found)]
+    ends = np.hstack([ranges[label] for label in labels])
     grids = [grid.tolist() for grid in map(np.union1d, points, ends)]
-    return grids, {label: ends[:, place] for place, label in enumerate(labels)}
+    return grids, {label: ranges[label] for label in labels}
 
 
 def snap_to_grids(rows: DataFrame, grids: list[list[float]]) -> DataFrame:
-    """Move each part of the scaled vector to the nearest point of its grid, by binary search."""
-    strides = [2**power for power in reversed(range(max(map(len, grids)).bit_length()))]
+    """Move each part of the scaled vector to the nearest point of its grid, the lower on a tie.
 
-    def nearest(value: Column, grid: Column) -> Column:
-        def advance(index: Column, stride: Column) -> Column:
-            halfway = (F.get(grid, index + stride - 1) + F.get(grid, index + stride)) / 2
-            return F.when(value > halfway, index + stride).otherwise(index)
+    Whole batches are searched at once, as Spark would interpret each step for each value.
+    """
+    points = [np.array(grid, dtype=float) for grid in grids]
+    halfways = [(grid[:-1] + grid[1:]) / 2 for grid in points]
 
-        return F.get(grid, F.aggregate(F.lit(strides), F.lit(0), advance))
+    @F.arrow_udf("array<double>")
+    def nearest(vectors: pa.Array) -> pa.Array:
+        values = vectors.flatten().to_numpy().reshape(len(vectors), len(points))
+        places = map(np.searchsorted, halfways, values.T)
+        moved = np.column_stack([grid[place] for grid, place in zip(points, places)])
+        return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * len(points), moved.ravel())
 
-    points = F.from_json(F.lit(json.dumps(grids)), "array<array<double>>")
-    snapped = F.zip_with(vector_to_array(SCALED_VECTOR), points, nearest)
-    return rows.withColumn(SCALED_VECTOR, array_to_vector(snapped))
+    return rows.withColumn(SCALED_VECTOR, array_to_vector(nearest(vector_to_array(SCALED_VECTOR))))

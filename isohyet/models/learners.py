@@ -121,7 +121,7 @@ class BoostedTrees:
         ranges = class_ranges(rows, vector_to_array(SCALED_VECTOR))
         classes = chain_order(ranges, sizes)
         if not _all_stand_apart(ranges, classes):
-            grids, _ = feature_grids(rows, list(sizes), self.bins)
+            grids, _ = feature_grids(rows, list(sizes), self.bins, ranges)
             # Each of a fit's thousands of tasks is sent the lineage of its rows, so that is cut.
             rows = checkpointed(snap_to_grids(rows, grids))
 

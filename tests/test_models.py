@@ -288,3 +288,25 @@ def test_a_forest_gives_exactly_the_same_answers_in_bulk(spark, settings, label)
     assert in_bulk.dtypes == one_by_one.dtypes
     found, expected = (sorted(x.drop("features").collect()) for x in (in_bulk, one_by_one))
     assert found == expected
+
+
+def test_values_snap_a_batch_at_a_time_and_ties_go_down(spark, settings):
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    values = [-np.inf, -3.0, 0.0, 5e-324, 1.0, 2.5, 2.6, np.inf, np.nan]
+    rows = frame(spark, "features array<double>", [([value, value],) for value in values])
+    rows = rows.coalesce(1).select(array_to_vector("features").alias(SCALED_VECTOR))
+    snapped = snap_to_grids(rows, [[-1.0, 1.0, 4.0], [7.0]])
+
+    plan = physical_plan(snapped)
+    assert plan.count("ArrowEvalPython") == 1 and "lambdafunction" not in plan
+    expected = [[point, 7] for point in (-1, -1, -1, 1, 1, 1, 4, 4, 4)]
+    assert [list(vector) for [vector] in snapped.collect()] == expected
+
+
+def test_a_boosted_fit_finds_the_ends_of_its_classes_once(spark):
+    columns = {"weight": F.lit(1.0), SCALED_VECTOR: array_to_vector("features")}
+    rows = cut_by_a_limit(spark).withColumns(columns | {"label": F.expr("int(example_id % 2)")})
+    kind = type(rows)
+    with mock.patch.object(kind, "collect", autospec=True, side_effect=kind.collect) as collect:
+        BoostedTrees(rounds=1).fit(rows, {0: 1000, 1: 1000})
+    assert sum("min(" in physical_plan(call.args[0]) for call in collect.call_args_list) == 1
