@@ -30,8 +30,12 @@ def shuffled_rows(spark):
     yield written
     context.listenerBus().waitUntilEmpty()
     jobs = set(tracker.getJobIdsForGroup()) - before
+    store = context.statusStore()
     for stage in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
-        written.append(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords())
+        # A long session soon forgets skipped stages, which write nothing. All that ran must count.
+        if (info := tracker.getStageInfo(stage)) and info.numCompletedTasks:
+            written.append(store.lastStageAttempt(stage).shuffleWriteRecords())
+    assert len(written) >= sum(store.job(job).numCompletedStages() for job in jobs)
 
 
 @pytest.mark.parametrize("words", [1, shuffles.SIEVE_WORDS])
